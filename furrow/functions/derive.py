@@ -50,6 +50,11 @@ def fahrenheit_to_celsius(value: Column | str) -> Column:
     return (col.cast("double") - F.lit(32.0)) * F.lit(5.0) / F.lit(9.0)
 
 
+def with_celsius(df: DataFrame, fahrenheit: str, celsius: str) -> DataFrame:
+    """Append ``celsius`` converted from the Fahrenheit column; null and NaN pass through."""
+    return df.withColumn(celsius, fahrenheit_to_celsius(fahrenheit))
+
+
 def deviation(value: Column | str, baseline: Column | str) -> Column:
     v = F.col(value) if isinstance(value, str) else value
     b = F.col(baseline) if isinstance(baseline, str) else baseline

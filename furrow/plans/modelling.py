@@ -418,3 +418,87 @@ def landed_csv_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     unit = _scoring_unit(spark, data_dir)
     valid = valid_records(_parsed_landing(spark, data_dir)).drop("Yield_tons_per_hectare")
     return score_raw(unit, valid).select("file_name", "line_no", "obs_id", "prediction")
+
+
+# ------------------------------------------------------- arbitrary inputs
+
+
+def train_from_raw(spark: SparkSession, raw: DataFrame, spec: PipelineSpec = CROP_YIELD) -> DataFrame:
+    """Run bronze, silver, gold and train over any raw frame in a fresh run
+    folder and report ``n_train, n_test, rmse, r2`` of the hold-out split."""
+    from furrow.plans.stages import LayeredRun
+
+    run = LayeredRun(spark, raw, new_run_root(spark, "raw-train"), spec)
+    reports = run.run(("bronze", "silver", "gold", "train"))
+    failed = [r for r in reports if r.skipped.startswith("FAILED")]
+    if failed:
+        raise RuntimeError(f"stage {failed[0].stage} failed: {failed[0].skipped}")
+    scored = score(run.model(), run.gold_table()).withColumn("is_test", _test_flag(spec))
+    metrics = regression_metrics(scored.where(F.col("is_test")), n_name="n_test")
+    n_train = scored.agg(F.count(F.when(~F.col("is_test"), 1)).cast("bigint").alias("n_train"))
+    return n_train.crossJoin(metrics).select("n_train", "n_test", "rmse", "r2")
+
+
+def restart_from(spark: SparkSession, raw: DataFrame, root: str, start: str, spec: PipelineSpec = CROP_YIELD) -> DataFrame:
+    """Resume a stopped run persisted under ``root`` at ``start``; returns the predictions."""
+    from furrow.plans.stages import LayeredRun
+
+    run = LayeredRun(spark, raw, root, spec)
+    reports = run.restart(start)
+    failed = [r for r in reports if r.skipped.startswith("FAILED")]
+    if failed:
+        raise RuntimeError(f"stage {failed[0].stage} failed: {failed[0].skipped}")
+    return run.predictions_table()
+
+
+# -------------------------------------------------------------- streaming
+
+
+def stream_landing_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw observations read as a stream and appended to a bronze table."""
+    from furrow.streaming.jobs import stream_to_bronze
+
+    source = single_file_glob(f"{data_dir.rstrip('/')}/{OBSERVATIONS_FILE}")
+    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{OBSERVATIONS_FILE}").schema
+    root = new_run_root(spark, "stream-bronze")
+    query = stream_to_bronze(spark, source, schema, f"{root}/bronze", f"{root}/checkpoint", CROP_YIELD)
+    query.awaitTermination()
+    return read_table(spark, f"{root}/bronze")
+
+
+def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scoring requests read as a stream and scored with the fixed unit."""
+    from furrow.streaming.jobs import stream_scores
+
+    unit = _scoring_unit(spark, data_dir)
+    source = single_file_glob(f"{data_dir.rstrip('/')}/{REQUESTS}.parquet")
+    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{REQUESTS}.parquet").schema
+    root = new_run_root(spark, "stream-scores")
+    query = stream_scores(
+        spark, source, schema, unit, "request_id", ["request_id", "requested_at", "received_at"],
+        f"{root}/scored", f"{root}/checkpoint",
+    )
+    query.awaitTermination()
+    return read_table(spark, f"{root}/scored")
+
+
+def landed_stream_valid(spark: SparkSession, landing: str) -> DataFrame:
+    """Stream every landed CSV file under ``landing`` and return the valid records."""
+    from furrow.sources.landing import OBSERVATION_CSV_SCHEMA
+    from furrow.streaming.jobs import stream_landed_csv
+
+    root = new_run_root(spark, "stream-landing")
+    query = stream_landed_csv(spark, landing, root, f"{root}/checkpoint", max_files_per_trigger=4)
+    query.awaitTermination()
+    parsed = read_table(spark, f"{root}/parsed")
+    return parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *OBSERVATION_CSV_SCHEMA.fieldNames())
+
+
+OBSERVATIONS_FILE = "crop_observations.parquet"
+
+
+def single_file_glob(path: str) -> str:
+    """A glob matching exactly one file, so a file can serve as a stream source
+    (a streaming file source takes a folder or a glob, not a bare file)."""
+    head, _, name = path.rpartition("/")
+    return f"{head}/[{name[0]}]{name[1:]}"

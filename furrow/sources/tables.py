@@ -65,3 +65,12 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
     """
     df = spark.read.schema(schema).parquet(path)
     return df.select(*[F.col(f"`{f.name}`") for f in schema.fields])
+
+
+def inferred_csv_schema(spark: SparkSession, path: str) -> DataFrame:
+    """Load headered CSV files with inferred types, as a quick exploratory
+    read does, and report the inferred schema as rows."""
+    from furrow.operators.profile import describe_schema
+
+    df = read_csv(spark, path, multiLine="true")
+    return describe_schema(df)
