@@ -79,14 +79,18 @@ class FeatureLayout:
 
 
 def fit_levels(df: DataFrame, columns: Sequence[str]) -> tuple[dict[str, list[str]], dict[str, dict]]:
-    """Levels per column by descending row count, ties by ascending code point."""
+    """Levels per column by descending row count, ties by ascending code point.
+
+    Null and empty text are not levels; both map to the unknown bucket.
+    """
     rows = category_counts(df, columns).collect()
     counts: dict[str, dict] = {c: {} for c in columns}
     for r in rows:
         counts[r["column_name"]][r["level"]] = int(r["n_rows"])
     levels = {}
     for c in columns:
-        present = [(lv, n) for lv, n in counts[c].items() if lv is not None]
+        # empty text counts as missing: it lands in the unknown bucket
+        present = [(lv, n) for lv, n in counts[c].items() if lv is not None and lv != ""]
         present.sort(key=lambda t: (-t[1], t[0]))
         levels[c] = [lv for lv, _ in present]
     return levels, counts
@@ -108,7 +112,8 @@ def dictionary_frame(spark: SparkSession, layout: FeatureLayout) -> DataFrame:
     for c in layout.categoricals:
         for i, lv in enumerate(layout.levels[c]):
             rows.append((c, lv, i, layout.counts[c][lv]))
-        rows.append((c, None, len(layout.levels[c]), layout.counts[c].get(None, 0)))
+        unknown = layout.counts[c].get(None, 0) + layout.counts[c].get("", 0)
+        rows.append((c, None, len(layout.levels[c]), unknown))
     return spark.createDataFrame(rows, DICTIONARY_SCHEMA)
 
 

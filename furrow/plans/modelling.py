@@ -8,8 +8,8 @@ and saved; reports re-read it rather than refitting.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, LinearRegressionModel, RandomForestRegressor
@@ -275,17 +275,47 @@ def classify_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     median = train.agg(F.percentile_approx("label", 0.5, 10000).alias("m")).first()["m"]
     label = (F.col("label") > F.lit(float(median))).cast("double")
     train_c, test_c = train.withColumn("high_yield", label), test.withColumn("high_yield", label)
-    model = LogisticRegression(featuresCol="features", labelCol="high_yield").fit(train_c)
-    scored = model.transform(test_c)
-    auc = BinaryClassificationEvaluator(labelCol="high_yield", rawPredictionCol="rawPrediction").evaluate(scored)
+    fitted = LogisticRegression(featuresCol="features", labelCol="high_yield").fit(train_c)
+    # the model is kept; scoring with the loaded copy, which carries no
+    # training summary, keeps the training frame out of the scoring tasks
+    path = f"{new_run_root(spark, 'classifier')}/model"
+    fitted.write().overwrite().save(path)
+    scored = LogisticRegressionModel.load(path).transform(test_c)
+    auc = roc_auc(scored.select(vector_to_array("probability")[1].alias("score"), "high_yield"), "score", "high_yield")
     return scored.agg(
         F.lit(float(median)).alias("threshold"),
         F.count(F.lit(1)).cast("bigint").alias("n_test"),
         F.avg((F.col("prediction") == F.col("high_yield")).cast("double")).alias("accuracy"),
-        F.lit(float(auc)).alias("auc"),
+        F.lit(auc).cast("double").alias("auc"),
     )
 
 
+def roc_auc(df: DataFrame, score: str, label: str, bins: int = 100000) -> float | None:
+    """Area under the ROC curve from a histogram of scores in [0, 1].
+
+    Rows are counted per score bin in one aggregate (at most ``bins + 1``
+    rows reach the driver); scores tied within a bin count as ties, which
+    the trapezoid rule credits by half.
+    """
+    b = F.least(F.floor(F.col(score) * bins), F.lit(bins)).cast("int")
+    hist = (
+        df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
+        .groupBy(b.alias("bin"))
+        .agg(F.sum(F.col(label)).alias("pos"), F.sum(1 - F.col(label)).alias("neg"))
+        .collect()
+    )
+    total_pos = sum(r["pos"] for r in hist)
+    total_neg = sum(r["neg"] for r in hist)
+    if not total_pos or not total_neg:
+        return None
+    area, tp, fp = 0.0, 0.0, 0.0
+    for r in sorted(hist, key=lambda r: -r["bin"]):
+        area += r["neg"] * (tp + r["pos"] / 2.0)
+        tp += r["pos"]
+        fp += r["neg"]
+    return area / (total_pos * total_neg)
+
+
 def reference_train_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The original recipe as written: unseeded nutrients, means fitted on all
     rows (label included), Spark's seeded random split and a plain fit on the
