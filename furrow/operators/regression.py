@@ -12,8 +12,9 @@ Penalised fits minimise, over training rows,
 ``sum((y - w.x - b)^2) / (2n) + lam * (alpha * sum|s_j w_j| + (1 - alpha) / 2 * sum (s_j w_j)^2)``
 with ``s_j`` the population standard deviation of slot ``j`` and an
 unpenalised intercept.  Their sufficient statistics (n, sums, X'X, X'y) come
-from one aggregate; the p x p problem is solved on the driver, exactly for
-ridge and by coordinate descent otherwise.
+from one pass (a numpy block per task, summed by a small aggregate); the
+p x p problem is solved on the driver, exactly for ridge and by coordinate
+descent otherwise.
 """
 
 from __future__ import annotations
@@ -225,34 +226,42 @@ class GramStats:
 
 
 def gram_statistics(df: DataFrame, width: int, features: str = "features", label: str = "label") -> GramStats:
-    """n, sum x, sum y, sum y^2, X'X (upper triangle) and X'y in one aggregate."""
-    x = vector_to_array(F.col(features)).alias("x")
-    base = df.select(x, F.col(label).cast("double").alias("y"))
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum("y").alias("sy"), F.sum(F.col("y") * F.col("y")).alias("syy")]
-    for i in range(width):
-        xi = F.col("x")[i]
-        aggs.append(F.sum(xi).alias(f"sx{i}"))
-        aggs.append(F.sum(xi * F.col("y")).alias(f"xy{i}"))
-        for j in range(i, width):
-            aggs.append(F.sum(xi * F.col("x")[j]).alias(f"xx{i}_{j}"))
-    row = base.agg(*aggs).first().asDict()
-    n = int(row["n"])
-
-    def val(key):
-        v = row[key]
-        return 0.0 if v is None else float(v)
-
-    xtx = np.zeros((width, width))
-    for i in range(width):
-        for j in range(i, width):
-            xtx[i, j] = xtx[j, i] = val(f"xx{i}_{j}")
+    """n, sum x, sum y, sum y^2, X'X and X'y in one pass.
+
+    Every task multiplies its Arrow batches as ``A'A`` with ``A = [x | y | 1]``
+    (numpy, vectorised) and emits one ``(width + 2)^2`` block; the blocks are
+    summed element-wise by a small aggregate.  Only that block reaches the
+    driver, whatever the number of rows.
+    """
+    k = width + 2
+
+    def partial_gram(batches):
+        import numpy as np
+        import pandas as pd
+
+        total = np.zeros((k, k))
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.stack(pdf["x"].to_numpy()) if width else np.zeros((len(pdf), 0))
+            a = np.column_stack([x, pdf["y"].to_numpy(dtype=float), np.ones(len(pdf))])
+            total += a.T @ a
+        yield pd.DataFrame({"pos": np.arange(k * k, dtype="int64"), "value": total.ravel()})
+
+    base = df.select(vector_to_array(F.col(features)).alias("x"), F.col(label).cast("double").alias("y"))
+    blocks = base.mapInPandas(partial_gram, "pos long, value double")
+    summed = blocks.groupBy("pos").agg(F.sum("value").alias("value")).collect()
+    g = np.zeros(k * k)
+    for r in summed:
+        g[int(r["pos"])] = float(r["value"])
+    g = g.reshape(k, k)
     return GramStats(
-        n,
-        np.array([val(f"sx{i}") for i in range(width)]),
-        val("sy"),
-        val("syy"),
-        xtx,
-        np.array([val(f"xy{i}") for i in range(width)]),
+        n=int(round(g[k - 1, k - 1])),
+        sum_x=g[:width, k - 1].copy(),
+        sum_y=float(g[width, k - 1]),
+        sum_yy=float(g[width, width]),
+        xtx=g[:width, :width].copy(),
+        xty=g[:width, width].copy(),
     )
 
 

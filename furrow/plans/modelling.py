@@ -36,7 +36,7 @@ from furrow.plans.jobs import REQUESTS, LINES, layered_run, observations, table
 from furrow.plans.layers import bronze_layer, fit_silver_means, gold_layer, silver_layer
 from furrow.plans.preparation import score_raw
 from furrow.plans.stages import layout_from_preparation
-from furrow.session import checkpoint_dir, new_run_root
+from furrow.session import checkpoint_dir, new_run_root, spread
 from furrow.sources.landing import parse_landed_lines, quarantined_records, valid_records
 from furrow.sources.tables import read_table, write_table
 from furrow.spec import CROP_YIELD, PipelineSpec
@@ -368,15 +368,14 @@ def train_without_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scoring_unit(spark: SparkSession, data_dir: str) -> PipelineModel:
-    run = layered_run(spark, data_dir, "train")
-    return PipelineModel.load(run.paths.unit)
+    return layered_run(spark, data_dir, "train").unit()
 
 
 def score_new_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw requests prepared with the training means and numbering, then scored;
     the scored rows are written and read back."""
     unit = _scoring_unit(spark, data_dir)
-    requests = table(spark, data_dir, REQUESTS)
+    requests = spread(table(spark, data_dir, REQUESTS))
     scored = score_raw(unit, requests, key="request_id").select(
         "request_id", "requested_at", "received_at", "prediction"
     )
@@ -427,7 +426,7 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _parsed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every landed line once and persist the result with its reasons."""
-    parsed = parse_landed_lines(table(spark, data_dir, LINES))
+    parsed = parse_landed_lines(spread(table(spark, data_dir, LINES)))
     root = new_run_root(spark, "landing")
     write_table(parsed, f"{root}/parsed")
     out = read_table(spark, f"{root}/parsed")

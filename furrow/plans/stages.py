@@ -8,9 +8,11 @@ Layout of a run folder::
     gold/          Parquet with the feature vector
     preparation/   PipelineModel: placeholders, means, derivations, encoder
     model/         PipelineModel: full-rank slice and linear regression
-    unit/          PipelineModel: preparation followed by the model
     predictions/   Parquet
 
+The scoring unit (preparation followed by the model) is assembled from the
+two saved models when it is loaded.
+
 Each stage reads only the persisted output of earlier stages, so a stopped
 run restarts from any stage.  A layer counts as complete when its job
 committed (``_SUCCESS``); a restarted stage overwrites whatever a stopped run
@@ -41,7 +43,7 @@ from furrow.plans.layers import (
     write_silver,
 )
 from furrow.plans.preparation import Derivations, MeanFill, PlaceholderColumns
-from furrow.session import is_complete, path_exists
+from furrow.session import is_complete, path_exists, spread
 from furrow.sources.tables import read_table, write_table
 from furrow.spec import PipelineSpec
 
@@ -62,7 +64,7 @@ class RunFolder:
     root: str
 
     def __getattr__(self, name: str) -> str:
-        if name in ("bronze", "silver", "means", "gold", "preparation", "model", "unit", "predictions"):
+        if name in ("bronze", "silver", "means", "gold", "preparation", "model", "predictions"):
             return f"{self.root.rstrip('/')}/{name}"
         raise AttributeError(name)
 
@@ -123,7 +125,7 @@ class LayeredRun:
 
     # ------------------------------------------------------------- stages
     def bronze(self) -> StageReport:
-        df = bronze_layer(self.raw, self.spec)
+        df = bronze_layer(spread(self.raw), self.spec)
         n = _observed_write(df, "bronze", lambda d: write_table(d, self.paths.bronze))
         return StageReport("bronze", n, len(df.columns))
 
@@ -172,13 +174,15 @@ class LayeredRun:
         layout = layout_from_preparation(self.preparation())
         result = train_layer(self.gold_table(), layout, self.spec)
         result.fit.model.write().overwrite().save(self.paths.model)
-        unit = PipelineModel(list(self.preparation().stages) + list(result.fit.model.stages))
-        unit.write().overwrite().save(self.paths.unit)
         return StageReport("train", result.fit.n_train, layout.width), result.metrics
 
     def model(self) -> PipelineModel:
         return PipelineModel.load(self.paths.model)
 
+    def unit(self) -> PipelineModel:
+        """Raw rows in, prediction out: the saved preparation and model together."""
+        return PipelineModel(list(self.preparation().stages) + list(self.model().stages))
+
     def predict(self) -> StageReport:
         preds = predict_layer(self.model(), self.gold_table())
         n = _observed_write(preds, "predictions", lambda d: write_table(d, self.paths.predictions))

@@ -63,3 +63,16 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
 def is_complete(spark: SparkSession, path: str) -> bool:
     """A written table is complete when its job committed a ``_SUCCESS`` marker."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def spread(df):
+    """Round-robin an input with fewer partitions than the session has cores.
+
+    A large input already has enough splits and passes unchanged; a small one
+    (one file, one row group) would otherwise run every later stage in a
+    single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
