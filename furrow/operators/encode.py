@@ -138,7 +138,8 @@ def build_encoder(
 
     Fitting the one-hot encoder reads only the indexer's column metadata.
     """
-    cats = layout.categoricals
+    # a column without any level has a block of width zero and no stages
+    cats = [c for c in layout.categoricals if layout.levels[c]]
     idx = [f"{c}_idx" for c in cats]
     vec = [f"{c}_vec" for c in cats]
     stages = []

@@ -39,6 +39,9 @@ def test_imputation_keeps_present_values_and_is_idempotent(spark, values):
 def test_one_hot_block_sums_to_zero_or_one(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "c string")
     encoder, layout = fit_encoder(df, ["c"], [])
+    if not layout.levels["c"]:
+        assert layout.width == 0
+        return
     sums = [sum(r.c_vec.toArray()) for r in encoder.transform(df).collect()]
     assert all(s in (0.0, 1.0) for s in sums)
     assert sums.count(0.0) == sum(1 for v in values if v is None)
