@@ -175,20 +175,8 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _missing_value_profile(observations(spark, data_dir))
 
 
-# the columns the jobs need and their kinds, in checking order
-EXPECTED_INPUTS = (
-    ("Crop", "string"),
-    ("Region", "string"),
-    ("SoilType", "string"),
-    ("Rainfall_mm", "numeric"),
-    ("Rainfall", "numeric"),
-    ("Temperature_Celsius", "numeric"),
-    ("Yield_tons_per_hectare", "numeric"),
-)
-
-
 def schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _schema_check(observations(spark, data_dir), EXPECTED_INPUTS, CROP_YIELD.required)
+    return _schema_check(observations(spark, data_dir), CROP_YIELD.expected, CROP_YIELD.required)
 
 
 def skipped_steps_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -401,19 +401,24 @@ def unseen_categories_in_requests(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save preparation and model as one unit, load it, and compare scores."""
-    checkpoint_dir(spark)
+    """Save preparation and model as one unit, load it, and compare scores.
+
+    Both units score the same rows in one narrow plan: the raw columns ride
+    along in a struct through the in-memory unit and feed the loaded one, so
+    no join or shuffle is needed.
+    """
     run = layered_run(spark, data_dir, "train")
-    in_memory = PipelineModel(list(run.preparation().stages) + list(run.model().stages))
+    in_memory = run.unit()
     path = f"{new_run_root(spark, 'unit')}/unit"
     in_memory.write().overwrite().save(path)
     loaded = PipelineModel.load(path)
-    raw = observations(spark, data_dir).withColumn("row_id", F.monotonically_increasing_id()).checkpoint()
-    a = in_memory.transform(raw).select("row_id", F.col("prediction").alias("p_memory"))
-    b = loaded.transform(raw).select("row_id", F.col("prediction").alias("p_loaded"), "features")
-    both = a.join(b, "row_id")
-    tol = F.lit(1e-9) * F.greatest(F.abs("p_memory"), F.abs("p_loaded"), F.lit(1.0))
-    differ = ~(F.abs(F.col("p_memory") - F.col("p_loaded")) <= tol)
+    raw = observations(spark, data_dir)
+    carried = raw.withColumn("_raw", F.struct(*[F.col(f"`{c}`") for c in raw.columns]))
+    first = in_memory.transform(carried).select("_raw", F.col("prediction").alias("p_memory"))
+    both = loaded.transform(first.select("_raw.*", "p_memory"))
+    p_memory, p_loaded = F.col("p_memory"), F.col("prediction")
+    tol = F.lit(1e-9) * F.greatest(F.abs(p_memory), F.abs(p_loaded), F.lit(1.0))
+    differ = ~(F.abs(p_memory - p_loaded) <= tol)
     width = layout_from_preparation(PipelineModel(loaded.stages)).width
     return both.agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),

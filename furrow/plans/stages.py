@@ -32,6 +32,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from furrow.functions.columns import missing
 from furrow.operators.encode import FeatureLayout
+from furrow.operators.profile import require_schema
 from furrow.plans.layers import (
     bronze_layer,
     fit_silver_means,
@@ -125,6 +126,7 @@ class LayeredRun:
 
     # ------------------------------------------------------------- stages
     def bronze(self) -> StageReport:
+        require_schema(self.raw, self.spec.expected, self.spec.required)
         df = bronze_layer(spread(self.raw), self.spec)
         n = _observed_write(df, "bronze", lambda d: write_table(d, self.paths.bronze))
         return StageReport("bronze", n, len(df.columns))

@@ -51,6 +51,7 @@ class PipelineSpec:
     label: str = "label"
     features: str = "features"
     required: tuple[str, ...] = field(default=())
+    expected: tuple[tuple[str, str], ...] = field(default=())
 
     @property
     def vector_columns(self) -> tuple[str, ...]:
@@ -90,6 +91,16 @@ CROP_YIELD = PipelineSpec(
     ),
     partition_by=("Crop", "Region"),
     required=("Crop", "Region", "Yield_tons_per_hectare"),
+    # the raw columns the jobs use, with the kind of type each needs
+    expected=(
+        ("Crop", "string"),
+        ("Region", "string"),
+        ("SoilType", "string"),
+        ("Rainfall_mm", "numeric"),
+        ("Rainfall", "numeric"),
+        ("Temperature_Celsius", "numeric"),
+        ("Yield_tons_per_hectare", "numeric"),
+    ),
 )
 
 # The disabled variant of the bronze step: fixed nutrient values.

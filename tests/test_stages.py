@@ -34,8 +34,9 @@ def test_failure_stops_later_stages(spark, small_dir, scratch):
     broken = raw(spark, small_dir).drop("Yield_tons_per_hectare")
     run = LayeredRun(spark, broken, scratch, CROP_YIELD)
     reports = run.run()
-    assert [r.stage for r in reports] == ["bronze", "silver", "gold"]
-    assert reports[-1].skipped.startswith("FAILED")
+    assert [r.stage for r in reports] == ["bronze"]
+    assert reports[-1].skipped.startswith("FAILED: SchemaError")
+    assert run.complete_stages() == []
 
 
 def test_restart_equals_uninterrupted_run(spark, small_dir, scratch):
