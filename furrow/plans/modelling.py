@@ -346,7 +346,11 @@ def train_without_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split first; means and category numbering from training rows only; the
     label never imputed and unlabelled rows left out of fitting and metrics."""
     spec = CROP_YIELD
-    bronze = bronze_layer(observations(spark, data_dir), spec).withColumn("is_test", _test_flag(spec))
+    staged = bronze_layer(spread(observations(spark, data_dir)), spec).withColumn("is_test", _test_flag(spec))
+    # every fit below makes a pass: read a written bronze, not its lineage
+    path = f"{new_run_root(spark, 'no-leakage')}/bronze"
+    write_table(staged, path)
+    bronze = read_table(spark, path)
     train_raw = bronze.where(~F.col("is_test"))
     means = fit_silver_means(train_raw, spec, impute_target=False)
     prepared, _ = silver_layer(bronze, spec, means)
