@@ -79,16 +79,20 @@ def derivation_expr(step: Derivation) -> Column:
     raise ValueError(f"not an expression step: {step.kind}")
 
 
-def apply_derivations(df: DataFrame, spec: PipelineSpec) -> tuple[DataFrame, list[str]]:
+def apply_derivations(df: DataFrame, spec: PipelineSpec, strict: bool = False) -> tuple[DataFrame, list[str]]:
     """Apply the spec's derivations in order.
 
     Returns the frame and the names of steps skipped because an input was
-    missing.  Renames happen in place; new columns are appended.  Catalyst
-    collapses the steps into one projection.
+    missing (with ``strict`` a missing input raises instead).  Renames happen
+    in place; new columns are appended.  Catalyst collapses the steps into one
+    projection.
     """
     skipped = []
     for step in spec.derivations:
         if present(df, step.inputs) != list(step.inputs):
+            if strict:
+                absent = [c for c in step.inputs if c not in df.columns]
+                raise ValueError(f"{step.name} needs {absent}")
             skipped.append(step.name)
             continue
         if step.kind == "rename":

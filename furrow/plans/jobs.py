@@ -45,6 +45,7 @@ from furrow.operators.profile import (
     table_shapes,
 )
 from furrow.plans.layers import bronze_layer as _bronze_layer
+from furrow.plans.layers import training_table as _training_table
 from furrow.plans.layers import fit_silver_means, imputed_columns, silver_layer as _silver_layer
 from furrow.plans.stages import LayeredRun, layout_from_preparation
 from furrow.session import data_files, new_run_root
@@ -270,10 +271,7 @@ def write_gold_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = layered_run(spark, data_dir, "silver").silver_table()
-    s = CROP_YIELD
-    return silver.select(
-        s.key, *present(silver, s.categoricals), *present(silver, s.numerics), F.col(s.target).alias(s.label)
-    )
+    return _training_table(silver, CROP_YIELD)
 
 
 # -------------------------------------------------------------- encoding

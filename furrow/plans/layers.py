@@ -51,10 +51,12 @@ def fit_silver_means(bronze: DataFrame, spec: PipelineSpec, impute_target: bool
     return fit_means(bronze, imputed_columns(bronze, spec, impute_target))
 
 
-def silver_layer(bronze: DataFrame, spec: PipelineSpec, means: dict[str, ColumnMean]) -> tuple[DataFrame, list[str]]:
+def silver_layer(
+    bronze: DataFrame, spec: PipelineSpec, means: dict[str, ColumnMean], strict: bool = False
+) -> tuple[DataFrame, list[str]]:
     """Mean-fill, then derive on the filled values.  Returns the frame and the
-    derivations skipped for missing inputs."""
-    return apply_derivations(impute_mean(bronze, means), spec)
+    derivations skipped for missing inputs; ``strict`` raises instead."""
+    return apply_derivations(impute_mean(bronze, means), spec, strict=strict)
 
 
 def write_silver(silver: DataFrame, path: str, spec: PipelineSpec) -> None:
@@ -117,3 +119,21 @@ def predict_layer(model: PipelineModel, gold: DataFrame) -> DataFrame:
 
 def with_split(df: DataFrame, spec: PipelineSpec) -> DataFrame:
     return df.withColumn("is_test", split_column(spec.key, spec.split_salt, spec.train_fraction))
+
+
+def training_table(silver: DataFrame, spec: PipelineSpec) -> DataFrame:
+    """Key, present categoricals and numerics, and the target as ``label``."""
+    keys = [spec.key] if spec.key in silver.columns else []
+    return silver.select(
+        *keys,
+        *present(silver, spec.categoricals),
+        *present(silver, spec.numerics),
+        F.col(spec.target).alias(spec.label),
+    )
+
+
+def prediction_view(predictions: DataFrame, spec: PipelineSpec) -> DataFrame:
+    """Display projection: key, feature vector, label (when present) and prediction."""
+    keys = [spec.key] if spec.key in predictions.columns else []
+    label = [spec.label] if spec.label in predictions.columns else []
+    return predictions.select(*keys, spec.features, *label, "prediction")

@@ -34,6 +34,7 @@ from furrow.operators.regression import (
 )
 from furrow.plans.jobs import REQUESTS, LINES, layered_run, observations, table
 from furrow.plans.layers import bronze_layer, fit_silver_means, gold_layer, silver_layer
+from furrow.plans.layers import prediction_view as _prediction_view
 from furrow.plans.preparation import score_raw
 from furrow.plans.stages import layout_from_preparation
 from furrow.session import checkpoint_dir, new_run_root, spread
@@ -79,7 +80,7 @@ def predict_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_view(spark: SparkSession, data_dir: str) -> DataFrame:
     preds = layered_run(spark, data_dir, "predict").predictions_table()
-    return preds.select("obs_id", "features", "label", "prediction")
+    return _prediction_view(preds, CROP_YIELD)
 
 
 def evaluate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,9 +123,11 @@ def score_raw(unit: PipelineModel, df: DataFrame, key: str | None = None) -> Dat
     return unit.transform(df)
 
 
-def save_unit(unit: PipelineModel, path: str) -> None:
-    unit.write().overwrite().save(path)
+def save_model(model: PipelineModel, path: str) -> None:
+    """Save a fitted unit or model, replacing an earlier save at ``path``."""
+    model.write().overwrite().save(path)
 
 
-def load_unit(path: str) -> PipelineModel:
+def load_model(path: str) -> PipelineModel:
+    """Load a saved unit or model; nothing is refitted."""
     return PipelineModel.load(path)
