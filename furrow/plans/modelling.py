@@ -541,3 +541,60 @@ def single_file_glob(path: str) -> str:
     (a streaming file source takes a folder or a glob, not a bare file)."""
     head, _, name = path.rpartition("/")
     return f"{head}/[{name[0]}]{name[1:]}"
+
+
+# --------------------------------------------------------- monitoring
+
+# the raw numeric inputs shared by observations and scoring requests
+DRIFT_COLUMNS = ("Rainfall_mm", "Rainfall", "Temperature_Celsius", "Days_to_Harvest")
+
+
+def _moments(df: DataFrame, columns, prefix: str) -> DataFrame:
+    """Per column: usable count, mean and sample standard deviation, one pass, stacked."""
+    aggs = []
+    for i, c in enumerate(columns):
+        v = F.col(c).cast("double")
+        ok = F.when(v.isNotNull() & ~F.isnan(v), v)
+        aggs += [F.count(ok).alias(f"n{i}"), F.avg(ok).alias(f"m{i}"), F.stddev_samp(ok).alias(f"s{i}")]
+    entries = ", ".join(f"'{c}', n{i}, m{i}, s{i}" for i, c in enumerate(columns))
+    return df.agg(*aggs).selectExpr(
+        f"stack({len(columns)}, {entries}) as (column_name, n_{prefix}, mean_{prefix}, std_{prefix})"
+    )
+
+
+def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the scoring requests' numeric inputs sit from the training data:
+    count, mean and standard deviation on both sides and the shift of the
+    request mean in training standard deviations."""
+    obs = observations(spark, data_dir)
+    req = table(spark, data_dir, REQUESTS)
+    cols = [c for c in DRIFT_COLUMNS if c in obs.columns and c in req.columns]
+    joined = _moments(obs, cols, "train").join(_moments(req, cols, "requests"), "column_name")
+    return joined.select(
+        "column_name",
+        F.col("n_train").cast("bigint"),
+        "mean_train",
+        "std_train",
+        F.col("n_requests").cast("bigint"),
+        "mean_requests",
+        "std_requests",
+        F.when(F.col("std_train") > 0, (F.col("mean_requests") - F.col("mean_train")) / F.col("std_train")).alias("shift"),
+    )
+
+
+def request_lateness(spark: SparkSession, data_dir: str, late_after_seconds: int = 3600) -> DataFrame:
+    """Per day of ``requested_at``: requests, those arriving more than an hour
+    late, and the median, 99th percentile and maximum delay in seconds."""
+    req = table(spark, data_dir, REQUESTS)
+    delay = F.unix_micros("received_at") / 1e6 - F.unix_micros("requested_at") / 1e6
+    return (
+        req.select(F.to_date("requested_at").alias("day"), delay.alias("delay"))
+        .groupBy("day")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("n_requests"),
+            F.count(F.when(F.col("delay") > late_after_seconds, 1)).cast("bigint").alias("n_late"),
+            F.percentile_approx("delay", 0.5, 10000).alias("p50_seconds"),
+            F.percentile_approx("delay", 0.99, 10000).alias("p99_seconds"),
+            F.max("delay").alias("max_seconds"),
+        )
+    )

@@ -212,3 +212,24 @@ SELECT * FROM (VALUES
  (19, 'Nitrogen', 'double', true), (20, 'Phosphorus', 'double', true), (21, 'Potassium', 'double', true)
 ) AS t(position, name, spark_type, imputed)
 """
+
+
+def _drift_side(table: str, c: str, side: str) -> str:
+    usable = f"CAST({c} AS DOUBLE)"
+    ok = f"{c} IS NOT NULL AND NOT isnan({usable})"
+    return (
+        f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {ok}) AS n_{side}, "
+        f"avg({usable}) FILTER (WHERE {ok}) AS mean_{side}, stddev_samp({usable}) FILTER (WHERE {ok}) AS std_{side} "
+        f"FROM {table}"
+    )
+
+
+_DRIFT = ("Rainfall_mm", "Rainfall", "Temperature_Celsius", "Days_to_Harvest")
+
+REQUEST_DRIFT = f"""
+WITH t AS ({' UNION ALL '.join(_drift_side('crop_observations', c, 'train') for c in _DRIFT)}),
+     r AS ({' UNION ALL '.join(_drift_side('scoring_requests', c, 'requests') for c in _DRIFT)})
+SELECT t.column_name, n_train, mean_train, std_train, n_requests, mean_requests, std_requests,
+       CASE WHEN std_train > 0 THEN (mean_requests - mean_train) / std_train END AS shift
+FROM t JOIN r USING (column_name)
+"""

@@ -31,6 +31,7 @@ CASES = {
     "skipped_steps_report": (jobs.skipped_steps_report, sql.SKIPPED_STEPS_REPORT),
     "present_columns": (jobs.present_columns, sql.PRESENT_COLUMNS),
     "numeric_columns": (jobs.numeric_columns_report, sql.NUMERIC_COLUMNS),
+    "request_drift": (modelling.request_drift, sql.REQUEST_DRIFT),
 }
 
 
@@ -66,3 +67,15 @@ def test_fahrenheit_matches_reference_sql(spark, small_dir, duck):
     raw = spark.read.parquet(f"{small_dir}/crop_observations.parquet")
     df = with_celsius(raw.select("obs_id", F.col("Temperature_Celsius").alias("Temperature")), "Temperature", "Temperature_C")
     assert rows(df.collect()) == rows(duck.execute(sql.FAHRENHEIT_TO_CELSIUS).fetchall())
+
+
+def test_request_lateness_counts(spark, small_dir, duck):
+    got = {r.day: r for r in modelling.request_lateness(spark, small_dir).collect()}
+    want = duck.execute(
+        "SELECT CAST(timezone('UTC', requested_at) AS DATE) AS day, count(*), "
+        "count(*) FILTER (WHERE epoch(received_at) - epoch(requested_at) > 3600) FROM scoring_requests GROUP BY 1"
+    ).fetchall()
+    assert len(got) == len(want)
+    for day, n, late in want:
+        assert (got[day].n_requests, got[day].n_late) == (n, late)
+        assert got[day].p50_seconds <= got[day].p99_seconds <= got[day].max_seconds
