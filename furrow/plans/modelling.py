@@ -8,7 +8,12 @@ and saved; reports re-read it rather than refitting.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    DecisionTreeClassifier,
+    LogisticRegression,
+    LogisticRegressionModel,
+)
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
@@ -271,24 +276,38 @@ def fit_gradient_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logistic regression of "yield above the training median" on the gold features."""
+    """Classify "yield above the training median" from the gold features with
+    logistic regression and a decision tree; one row per classifier with
+    hold-out accuracy and ROC AUC."""
     train, test = _holdout(layered_run(spark, data_dir, "gold").gold_table())
     median = train.agg(F.percentile_approx("label", 0.5, 10000).alias("m")).first()["m"]
     label = (F.col("label") > F.lit(float(median))).cast("double")
     train_c, test_c = train.withColumn("high_yield", label), test.withColumn("high_yield", label)
-    fitted = LogisticRegression(featuresCol="features", labelCol="high_yield").fit(train_c)
-    # the model is kept; scoring with the loaded copy, which carries no
-    # training summary, keeps the training frame out of the scoring tasks
-    path = f"{new_run_root(spark, 'classifier')}/model"
-    fitted.write().overwrite().save(path)
-    scored = LogisticRegressionModel.load(path).transform(test_c)
-    auc = roc_auc(scored.select(vector_to_array("probability")[1].alias("score"), "high_yield"), "score", "high_yield")
-    return scored.agg(
-        F.lit(float(median)).alias("threshold"),
-        F.count(F.lit(1)).cast("bigint").alias("n_test"),
-        F.avg((F.col("prediction") == F.col("high_yield")).cast("double")).alias("accuracy"),
-        F.lit(auc).cast("double").alias("auc"),
-    )
+    learners = {
+        "logistic_regression": (LogisticRegression(featuresCol="features", labelCol="high_yield"), LogisticRegressionModel),
+        "decision_tree": (
+            DecisionTreeClassifier(featuresCol="features", labelCol="high_yield", maxDepth=6, seed=42),
+            DecisionTreeClassificationModel,
+        ),
+    }
+    root = new_run_root(spark, "classifiers")
+    out = None
+    for name, (learner, model_class) in learners.items():
+        fitted = learner.fit(train_c)
+        # the model is kept; scoring with the loaded copy, which carries no
+        # training summary, keeps the training frame out of the scoring tasks
+        fitted.write().overwrite().save(f"{root}/{name}")
+        scored = model_class.load(f"{root}/{name}").transform(test_c)
+        auc = roc_auc(scored.select(vector_to_array("probability")[1].alias("score"), "high_yield"), "score", "high_yield")
+        row = scored.agg(
+            F.lit(name).alias("model"),
+            F.lit(float(median)).alias("threshold"),
+            F.count(F.lit(1)).cast("bigint").alias("n_test"),
+            F.avg((F.col("prediction") == F.col("high_yield")).cast("double")).alias("accuracy"),
+            F.lit(auc).cast("double").alias("auc"),
+        )
+        out = row if out is None else out.unionByName(row)
+    return out
 
 
 def roc_auc(df: DataFrame, score: str, label: str, bins: int = 100000) -> float | None:

@@ -49,3 +49,37 @@ def test_landed_csv_stream_equals_batch(spark, small_dir, scratch):
     batch = csv_landing_load(spark, small_dir)
     assert multiset(streamed) == multiset(batch)
     assert streamed.where(F.col("notes").contains("\n")).count() == batch.where(F.col("notes").contains("\n")).count()
+
+
+def test_landed_csv_stream_restarts_exactly(spark, small_dir, scratch):
+    from furrow.plans.modelling import csv_landing_load
+    from furrow.sources.tables import read_table
+    from furrow.streaming.jobs import stream_landed_csv
+
+    lines = spark.read.parquet(f"{small_dir}/observation_lines.parquet")
+    landing = f"{scratch}/landing"
+    names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+
+    def land(subset):
+        part = lines.where(F.col("file_name").isin(subset))
+        (
+            part.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+            .select("file_name", "line").write.mode("append").partitionBy("file_name").text(landing)
+        )
+
+    # the small table may hold a single file; split its lines into two landings then
+    if len(names) == 1:
+        first = lines.where(F.col("line_no") <= 200).withColumn("file_name", F.lit("early.csv"))
+        second = lines.withColumn("file_name", F.lit("late.csv"))
+        lines = first.unionByName(second)
+        names = ["early.csv", "late.csv"]
+    land(names[:1])
+    root, cp = f"{scratch}/out", f"{scratch}/cp"
+    stream_landed_csv(spark, landing, root, cp, max_files_per_trigger=1).awaitTermination()
+    land(names[1:])
+    stream_landed_csv(spark, landing, root, cp, max_files_per_trigger=1).awaitTermination()
+    stream_landed_csv(spark, landing, root, cp, max_files_per_trigger=1).awaitTermination()
+    parsed = read_table(spark, f"{root}/parsed")
+    keys = [(r.file_name, r.line_no) for r in parsed.select("file_name", "line_no").collect()]
+    assert len(keys) == len(set(keys))
+    assert set(parsed.select("file_name").distinct().toPandas().file_name) == set(names)
