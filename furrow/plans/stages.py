@@ -4,9 +4,10 @@ Layout of a run folder::
 
     bronze/        Parquet, unpartitioned
     silver/        Parquet, partitioned by the spec's partition columns
-    means/         the fitted imputation means (a MeanFill stage)
+    means.json     the fitted imputation means
     gold/          Parquet with the feature vector
-    preparation/   PipelineModel: placeholders, means, derivations, encoder
+    preparation.json  placeholders, means, derivations and category levels;
+                   the stages are rebuilt from it without reading data
     model/         PipelineModel: full-rank slice and linear regression
     predictions/   Parquet
 
@@ -22,6 +23,7 @@ extra passes.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -31,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from furrow.functions.columns import missing
-from furrow.operators.encode import FeatureLayout
+from furrow.operators.encode import FeatureLayout, build_encoder
 from furrow.operators.profile import require_schema
 from furrow.plans.layers import (
     bronze_layer,
@@ -44,7 +46,7 @@ from furrow.plans.layers import (
     write_silver,
 )
 from furrow.plans.preparation import Derivations, MeanFill, PlaceholderColumns
-from furrow.session import is_complete, path_exists, spread
+from furrow.session import is_complete, path_exists, read_text, spread, write_text
 from furrow.sources.tables import read_table, write_table
 from furrow.spec import PipelineSpec
 
@@ -65,17 +67,21 @@ class RunFolder:
     root: str
 
     def __getattr__(self, name: str) -> str:
-        if name in ("bronze", "silver", "means", "gold", "preparation", "model", "predictions"):
+        if name in ("bronze", "silver", "gold", "model", "predictions"):
             return f"{self.root.rstrip('/')}/{name}"
+        if name in ("means", "preparation"):
+            return f"{self.root.rstrip('/')}/{name}.json"
         raise AttributeError(name)
 
-    def marker(self, stage: str) -> str:
-        """The path whose commit marks ``stage`` as complete."""
+    def done(self, spark: SparkSession, stage: str) -> bool:
+        """Whether ``stage`` committed its output."""
         if stage == "train":
-            return f"{self.model}/metadata"
+            return is_complete(spark, f"{self.model}/metadata")
         if stage == "gold":
-            return f"{self.preparation}/metadata"
-        return {"bronze": self.bronze, "silver": self.silver, "predict": self.predictions}[stage]
+            return is_complete(spark, self.gold) and path_exists(spark, self.preparation)
+        if stage == "silver":
+            return is_complete(spark, self.silver) and path_exists(spark, self.means)
+        return is_complete(spark, {"bronze": self.bronze, "predict": self.predictions}[stage])
 
 
 @dataclass
@@ -86,6 +92,21 @@ class StageReport:
     skipped: str = ""
 
 
+def preparation_from_json(spark: SparkSession, text: str) -> PipelineModel:
+    """Rebuild the preparation stages from their saved state; no data is read."""
+    doc = json.loads(text)
+    layout = FeatureLayout.from_json(doc["layout"])
+    cats = [c for c in layout.categoricals if layout.levels[c]]
+    empty = spark.createDataFrame([], StructType([StructField(c, StringType()) for c in cats]))
+    encoder = build_encoder(empty, layout, doc["features"])
+    head = [
+        PlaceholderColumns(key=doc["key"], constants=doc["constants"], uniforms=doc["uniforms"]),
+        MeanFill(fills=doc["fills"]),
+        Derivations(steps=doc["derivations"]),
+    ]
+    return PipelineModel(head + list(encoder.stages))
+
+
 def layout_from_preparation(prep: PipelineModel) -> FeatureLayout:
     cats, levels = [], {}
     numerics: list[str] = []
@@ -142,7 +163,7 @@ class LayeredRun:
 
     def silver(self) -> StageReport:
         silver, skipped, means = self.silver_frame()
-        MeanFill.from_means(means).write().overwrite().save(self.paths.means)
+        write_text(self.spark, self.paths.means, MeanFill.from_means(means).getOrDefault("fills"))
         n = _observed_write(silver, "silver", lambda d: write_silver(d, self.paths.silver, self.spec))
         return StageReport("silver", n, len(silver.columns), ",".join(skipped))
 
@@ -158,11 +179,17 @@ class LayeredRun:
         silver = self.silver_table()
         gold, fitted = gold_layer(silver, self.spec)
         n = _observed_write(gold, "gold", lambda d: write_table(d, self.paths.gold))
-        prep = PipelineModel(
-            [PlaceholderColumns.from_spec(self.spec), MeanFill.load(self.paths.means), Derivations.from_spec(self.spec)]
-            + list(fitted.encoder.stages)
-        )
-        prep.write().overwrite().save(self.paths.preparation)
+        placeholders = PlaceholderColumns.from_spec(self.spec)
+        document = {
+            "key": placeholders.getOrDefault("key"),
+            "constants": placeholders.getOrDefault("constants"),
+            "uniforms": placeholders.getOrDefault("uniforms"),
+            "fills": read_text(self.spark, self.paths.means),
+            "derivations": Derivations.from_spec(self.spec).getOrDefault("steps"),
+            "layout": fitted.layout.to_json(),
+            "features": self.spec.features,
+        }
+        write_text(self.spark, self.paths.preparation, json.dumps(document))
         skipped = missing(silver, list(self.spec.categoricals) + list(self.spec.numerics))
         return StageReport("gold", n, len(gold.columns), ",".join(skipped))
 
@@ -170,7 +197,8 @@ class LayeredRun:
         return read_table(self.spark, self.paths.gold)
 
     def preparation(self) -> PipelineModel:
-        return PipelineModel.load(self.paths.preparation)
+        """Placeholders, means, derivations and encoder, rebuilt from their saved state."""
+        return preparation_from_json(self.spark, read_text(self.spark, self.paths.preparation))
 
     def train(self) -> tuple[StageReport, DataFrame]:
         layout = layout_from_preparation(self.preparation())
@@ -214,7 +242,7 @@ class LayeredRun:
         """Stages whose persisted output committed, in order, up to the first gap."""
         done = []
         for stage in STAGES:
-            if not is_complete(self.spark, self.paths.marker(stage)):
+            if not self.paths.done(self.spark, stage):
                 break
             done.append(stage)
         return done

@@ -76,3 +76,33 @@ def spread(df):
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file through the cluster's file system.
+
+    The file is written under a temporary name and renamed into place, so a
+    reader sees either the previous content or the whole new one.
+    """
+    fs, target = _fs_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    staging = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(staging, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if fs.exists(target):
+        fs.delete(target, False)
+    if not fs.rename(staging, target):
+        raise OSError(f"could not move {staging} to {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, jpath = _fs_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(jpath)
+    try:
+        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
