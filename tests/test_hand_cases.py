@@ -117,3 +117,11 @@ def test_unit_hash_known_value(spark):
     # md5('7000000116542:n') starts with 99f6d294
     row = spark.range(1).select(unit_hash(F.lit(7000000116542).cast("bigint"), "n").alias("u")).first()
     assert row.u == int("99f6d294", 16) / 2**32
+
+
+def test_mean_fill_equals_na_fill_without_nan(spark):
+    df = spark.createDataFrame([(float(i),) if i % 3 else (None,) for i in range(50)], "x double")
+    means = fit_means(df, ["x"])
+    ours = [r.x for r in impute_mean(df, means).collect()]
+    stock = [r.x for r in df.na.fill({"x": means["x"].mean}).collect()]
+    assert ours == stock

@@ -114,3 +114,36 @@ def test_linear_predict_expression(spark):
     w = np.arange(X.shape[1], dtype=float)
     got = [r.p for r in frame(spark, X, y).select(linear_predict("features", w.tolist(), 2.5).alias("p")).collect()]
     assert np.allclose(got, X @ w + 2.5, rtol=1e-12)
+
+
+def test_planted_slopes_are_recovered(spark):
+    X, y, layout = design(n=2000, seed=11)
+    fit = fit_linear(frame(spark, X, y), layout)
+    assert abs(fit.coefficients[4] - 0.2) < 0.01 and abs(fit.coefficients[5] + 0.3) < 0.01
+    centred, _ = fit.centred(layout)
+    assert abs((centred[1] - centred[0]) - 0.5) < 0.02 and abs((centred[2] - centred[1]) - 0.5) < 0.02
+
+
+def test_same_fitted_values_as_spark_on_the_singular_design(spark):
+    from pyspark.ml.regression import LinearRegression
+
+    X, y, layout = design()
+    df = frame(spark, X, y)
+    ours = np.array([r.prediction for r in score(fit_linear(df, layout).model, df).collect()])
+    stock = LinearRegression(featuresCol="features", labelCol="label", maxIter=1000, tol=1e-12).fit(df)
+    theirs = np.array([r.prediction for r in stock.transform(df).collect()])
+    assert np.max(np.abs(ours - theirs)) < 1e-5
+
+
+def test_metrics_match_the_stock_evaluator(spark):
+    from pyspark.ml.evaluation import RegressionEvaluator
+
+    from furrow.operators.regression import regression_metrics
+
+    rng = np.random.default_rng(4)
+    y = rng.normal(5, 1, 300)
+    p = y + rng.normal(0, 0.5, 300)
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(y, p)], "label double, prediction double")
+    r = regression_metrics(df).first()
+    assert abs(r.rmse - RegressionEvaluator(metricName="rmse").evaluate(df)) < 1e-12
+    assert abs(r.r2 - RegressionEvaluator(metricName="r2").evaluate(df)) < 1e-12
