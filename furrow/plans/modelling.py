@@ -209,7 +209,7 @@ def residuals_by_crop_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped_residuals(preds, ["Crop", "Region"])
 
 
-def random_split_reference(spark: SparkSession, data_dir: str) -> DataFrame:
+def seeded_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spark's seeded Bernoulli split; membership may vary with partitioning."""
     checkpoint_dir(spark)
     gold = layered_run(spark, data_dir, "gold").gold_table()
@@ -336,10 +336,11 @@ def roc_auc(df: DataFrame, score: str, label: str, bins: int = 100000) -> float
     return area / (total_pos * total_neg)
 
 
-def reference_train_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original recipe as written: unseeded nutrients, means fitted on all
-    rows (label included), Spark's seeded random split and a plain fit on the
-    full, singular one-hot design."""
+def unseeded_train_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quick exploratory training run: unseeded ``rand()`` nutrients, means
+    fitted on all rows (label included), Spark's seeded random split and a
+    plain fit on the full, singular one-hot design.  Its figures change from
+    run to run; the layered jobs are the reproducible form of the same work."""
     checkpoint_dir(spark)
     spec = CROP_YIELD
     raw = observations(spark, data_dir)
