@@ -191,6 +191,29 @@ def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "p
     )
 
 
+def split_metrics(
+    df: DataFrame, is_test: Column, label: str = "label", prediction: str = "prediction"
+) -> DataFrame:
+    """One aggregate over scored rows of both sides: ``n_train`` rows, and the
+    hold-out ``n_test``, ``rmse`` and ``r2`` (as :func:`regression_metrics`)."""
+    y, p = F.col(label), F.col(prediction)
+    ok = is_test & _usable(y) & _usable(p)
+    err = F.when(ok, y - p)
+    agg = df.agg(
+        F.count(F.when(~is_test, 1)).alias("n_train"),
+        F.count(err).alias("n"),
+        F.sum(err * err).alias("sse"),
+        F.var_pop(F.when(ok, y)).alias("var_y"),
+    )
+    n = F.col("n")
+    return agg.select(
+        F.col("n_train").cast("bigint"),
+        n.cast("bigint").alias("n_test"),
+        F.when(n > 0, F.sqrt(F.col("sse") / n)).alias("rmse"),
+        F.when((n > 0) & (F.col("var_y") > 0), F.lit(1.0) - F.col("sse") / (F.col("var_y") * n)).alias("r2"),
+    )
+
+
 def grouped_residuals(df: DataFrame, keys: Sequence[str], label: str = "label", prediction: str = "prediction") -> DataFrame:
     """Per group: ``n`` rows with label and prediction, mean residual and RMSE."""
     y, p = F.col(label), F.col(prediction)

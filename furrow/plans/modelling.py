@@ -14,7 +14,6 @@ from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
 )
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, LinearRegressionModel, RandomForestRegressor
@@ -36,6 +35,7 @@ from furrow.operators.regression import (
     regression_metrics,
     score,
     slot_stats,
+    split_metrics,
 )
 from furrow.plans.jobs import REQUESTS, LINES, layered_run, observations, table
 from furrow.plans.layers import bronze_layer, fit_silver_means, gold_layer, silver_layer
@@ -70,13 +70,7 @@ def saved_linear_fit(run) -> tuple[list[float], float, FeatureLayout]:
 def train_yield_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed 80/20 split, least squares on training rows, hold-out RMSE and R^2."""
     run = layered_run(spark, data_dir, "train")
-    scored = score(run.model(), run.gold_table()).withColumn("is_test", _test_flag())
-    test = scored.where(F.col("is_test"))
-    metrics = regression_metrics(test, n_name="n_test")
-    n_train = scored.agg(F.count(F.when(~F.col("is_test"), 1)).alias("n_train"))
-    return n_train.crossJoin(metrics).select(
-        F.col("n_train").cast("bigint"), F.col("n_test").cast("bigint"), "rmse", "r2"
-    )
+    return split_metrics(score(run.model(), run.gold_table()), _test_flag())
 
 
 def predict_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,17 +204,24 @@ def residuals_by_crop_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seeded_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spark's seeded Bernoulli split; membership may vary with partitioning."""
+    """Spark's seeded Bernoulli split; membership may vary with partitioning.
+
+    The gold rows are tagged with a row id and checkpointed, so both sides
+    are drawn from the same rows; rows placed on both sides are counted by
+    one aggregate over the ids of the two sides.
+    """
     checkpoint_dir(spark)
     gold = layered_run(spark, data_dir, "gold").gold_table()
     tagged = gold.select(F.monotonically_increasing_id().alias("row_id"), "label").checkpoint()
     train, test = tagged.randomSplit([0.8, 0.2], seed=42)
-    both = train.select("row_id").join(test.select("row_id"), "row_id")
-    return (
-        train.agg(F.count(F.lit(1)).alias("n_train"))
-        .crossJoin(test.agg(F.count(F.lit(1)).alias("n_test")))
-        .crossJoin(both.agg(F.count(F.lit(1)).alias("n_both")))
-        .select(*[F.col(c).cast("bigint") for c in ("n_train", "n_test", "n_both")])
+    sides = train.select("row_id", F.lit(1).alias("train"), F.lit(0).alias("test")).unionByName(
+        test.select("row_id", F.lit(0).alias("train"), F.lit(1).alias("test"))
+    )
+    per_row = sides.groupBy("row_id").agg(F.sum("train").alias("t"), F.sum("test").alias("h"))
+    return per_row.agg(
+        F.sum("t").cast("bigint").alias("n_train"),
+        F.sum("h").cast("bigint").alias("n_test"),
+        F.count(F.when((F.col("t") > 0) & (F.col("h") > 0), 1)).cast("bigint").alias("n_both"),
     )
 
 
@@ -258,21 +259,18 @@ def _holdout(gold: DataFrame) -> tuple[DataFrame, DataFrame]:
     return gold.where(~flag), gold.where(flag)
 
 
-def _learner_metrics(model, train: DataFrame, test: DataFrame) -> DataFrame:
-    n_train = train.agg(F.count(F.lit(1)).cast("bigint").alias("n_train"))
-    return n_train.crossJoin(regression_metrics(model.transform(test), n_name="n_test"))
-
-
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    train, test = _holdout(layered_run(spark, data_dir, "gold").gold_table())
+    gold = layered_run(spark, data_dir, "gold").gold_table()
+    train, _ = _holdout(gold)
     model = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=50, maxDepth=8, seed=42).fit(train)
-    return _learner_metrics(model, train, test)
+    return split_metrics(model.transform(gold), _test_flag())
 
 
 def fit_gradient_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    train, test = _holdout(layered_run(spark, data_dir, "gold").gold_table())
+    gold = layered_run(spark, data_dir, "gold").gold_table()
+    train, _ = _holdout(gold)
     model = GBTRegressor(featuresCol="features", labelCol="label", maxIter=50, maxDepth=5, seed=42).fit(train)
-    return _learner_metrics(model, train, test)
+    return split_metrics(model.transform(gold), _test_flag())
 
 
 def classify_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,12 +353,8 @@ def unseeded_train_run(spark: SparkSession, data_dir: str) -> DataFrame:
     gold = gold.checkpoint()
     train, test = gold.randomSplit([0.8, 0.2], seed=42)
     model = LinearRegression(featuresCol="features", labelCol="label").fit(train)
-    preds = model.transform(test)
-    rmse = RegressionEvaluator(metricName="rmse").evaluate(preds)
-    r2 = RegressionEvaluator(metricName="r2").evaluate(preds)
-    return train.agg(F.count(F.lit(1)).cast("bigint").alias("n_train")).crossJoin(
-        test.agg(F.count(F.lit(1)).cast("bigint").alias("n_test"))
-    ).select("n_train", "n_test", F.lit(rmse).alias("rmse"), F.lit(r2).alias("r2"))
+    both = train.withColumn("is_test", F.lit(False)).unionByName(test.withColumn("is_test", F.lit(True)))
+    return split_metrics(model.transform(both), F.col("is_test"))
 
 
 def train_without_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,10 +377,7 @@ def train_without_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = encoder.transform(labelled).select(spec.key, "is_test", "features", y.cast("double").alias("label"))
     train = encoded.where(~F.col("is_test"))
     fit = fit_linear(train, layout)
-    test = score(fit.model, encoded.where(F.col("is_test")))
-    return regression_metrics(test, n_name="n_test").select(
-        F.lit(fit.n_train).cast("bigint").alias("n_train"), "n_test", "rmse", "r2"
-    )
+    return split_metrics(score(fit.model, encoded), F.col("is_test"))
 
 
 # --------------------------------------------------------------- scoring
@@ -492,10 +483,7 @@ def train_from_raw(spark: SparkSession, raw: DataFrame, spec: PipelineSpec = CRO
     failed = [r for r in reports if r.skipped.startswith("FAILED")]
     if failed:
         raise RuntimeError(f"stage {failed[0].stage} failed: {failed[0].skipped}")
-    scored = score(run.model(), run.gold_table()).withColumn("is_test", _test_flag(spec))
-    metrics = regression_metrics(scored.where(F.col("is_test")), n_name="n_test")
-    n_train = scored.agg(F.count(F.when(~F.col("is_test"), 1)).cast("bigint").alias("n_train"))
-    return n_train.crossJoin(metrics).select("n_train", "n_test", "rmse", "r2")
+    return split_metrics(score(run.model(), run.gold_table()), _test_flag(spec))
 
 
 def restart_from(spark: SparkSession, raw: DataFrame, root: str, start: str, spec: PipelineSpec = CROP_YIELD) -> DataFrame:
