@@ -45,19 +45,25 @@ def rows(values):
     return sorted((tuple(norm(v) for v in r) for r in values), key=repr)
 
 
-@pytest.fixture(scope="module")
-def duck(small_dir):
+def connect(folder):
     con = duckdb.connect()
     for t in ("crop_observations", "observation_lines", "scoring_requests"):
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{small_dir}/{t}.parquet'")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     return con
 
 
+@pytest.fixture(scope="module")
+def duck(small_dir):
+    return connect(small_dir)
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, small_dir, duck, name):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_matches_reference_sql(spark, data_root, folder, name):
+    data = f"{data_root}/{folder}"
     job, text = CASES[name]
-    df = job(spark, small_dir)
-    res = duck.execute(text)
+    df = job(spark, data)
+    res = connect(data).execute(text)
     assert df.columns == [d[0] for d in res.description]
     assert rows(df.collect()) == rows(res.fetchall())
 
