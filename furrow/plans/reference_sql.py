@@ -233,3 +233,35 @@ SELECT t.column_name, n_train, mean_train, std_train, n_requests, mean_requests,
        CASE WHEN std_train > 0 THEN (mean_requests - mean_train) / std_train END AS shift
 FROM t JOIN r USING (column_name)
 """
+
+
+def _filled(c: str) -> str:
+    return f"(CASE WHEN {_usable(c)} THEN {c} ELSE coalesce(avg({c}) FILTER (WHERE {_usable(c)}) OVER (), {c}) END)"
+
+
+TRAINING_TABLE = f"""
+SELECT obs_id, nullif(Crop, '') AS Crop, nullif(Region, '') AS Region, SoilType,
+       {_filled('Rainfall_mm')} / 10.0 AS Rainfall_cm,
+       {_filled('Temperature_Celsius')} AS Temperature_C,
+       {_filled('Rainfall')} - 500.0 AS Rainfall_Deviation,
+       (50.0 * {_u('obs_id', 'n')} + 30.0 * {_u('obs_id', 'p')} + 40.0 * {_u('obs_id', 'k')}) / 3.0 AS Soil_Fertility_Index,
+       {_filled('Yield_tons_per_hectare')} AS label
+FROM crop_observations
+"""
+
+
+def _index(c: str, value: str) -> str:
+    return (
+        f"CAST(coalesce((SELECT idx FROM numbered n WHERE n.column_name = '{c}' AND n.level = {value}), "
+        f"(SELECT count(*) FROM numbered n WHERE n.column_name = '{c}')) AS DOUBLE) AS {c}_idx"
+    )
+
+
+INDEX_CATEGORIES = (
+    _DICTIONARY_LEVELS
+    + f"""
+SELECT obs_id, {_index('Crop', "nullif(o.Crop, '')")}, {_index('Region', "nullif(o.Region, '')")},
+       {_index('SoilType', 'o.SoilType')}
+FROM crop_observations o
+"""
+)

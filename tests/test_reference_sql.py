@@ -32,6 +32,8 @@ CASES = {
     "present_columns": (jobs.present_columns, sql.PRESENT_COLUMNS),
     "numeric_columns": (jobs.numeric_columns_report, sql.NUMERIC_COLUMNS),
     "request_drift": (modelling.request_drift, sql.REQUEST_DRIFT),
+    "training_table": (jobs.training_table, sql.TRAINING_TABLE),
+    "index_categories": (jobs.index_categories, sql.INDEX_CATEGORIES),
 }
 
 
