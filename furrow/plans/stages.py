@@ -4,10 +4,10 @@ Layout of a run folder::
 
     bronze/        Parquet, unpartitioned
     silver/        Parquet, partitioned by the spec's partition columns
-    means.json     the fitted imputation means
+    means/         the fitted imputation means (a one-line JSON text table)
     gold/          Parquet with the feature vector
-    preparation.json  placeholders, means, derivations and category levels;
-                   the stages are rebuilt from it without reading data
+    preparation/   placeholders, means, derivations and category levels as
+                   one JSON document; the stages are rebuilt from it
     model/         PipelineModel: full-rank slice and linear regression
     predictions/   Parquet
 
@@ -67,10 +67,8 @@ class RunFolder:
     root: str
 
     def __getattr__(self, name: str) -> str:
-        if name in ("bronze", "silver", "gold", "model", "predictions"):
+        if name in ("bronze", "silver", "means", "gold", "preparation", "model", "predictions"):
             return f"{self.root.rstrip('/')}/{name}"
-        if name in ("means", "preparation"):
-            return f"{self.root.rstrip('/')}/{name}.json"
         raise AttributeError(name)
 
     def done(self, spark: SparkSession, stage: str) -> bool:
@@ -78,9 +76,9 @@ class RunFolder:
         if stage == "train":
             return is_complete(spark, f"{self.model}/metadata")
         if stage == "gold":
-            return is_complete(spark, self.gold) and path_exists(spark, self.preparation)
+            return is_complete(spark, self.gold) and is_complete(spark, self.preparation)
         if stage == "silver":
-            return is_complete(spark, self.silver) and path_exists(spark, self.means)
+            return is_complete(spark, self.silver) and is_complete(spark, self.means)
         return is_complete(spark, {"bronze": self.bronze, "predict": self.predictions}[stage])
 
 

@@ -79,30 +79,18 @@ def spread(df):
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file through the cluster's file system.
+    """Write a small one-line document as a text table, replacing an earlier one.
 
-    The file is written under a temporary name and renamed into place, so a
-    reader sees either the previous content or the whole new one.
+    The write commits like any other layer: readers see the previous content
+    or the whole new one, and ``_SUCCESS`` marks it complete.
     """
-    fs, target = _fs_path(spark, path)
-    jvm = spark.sparkContext._jvm
-    staging = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(staging, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    if not fs.rename(staging, target):
-        raise OSError(f"could not move {staging} to {path}")
+    if "\n" in text:
+        raise ValueError("a document must be a single line")
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    fs, jpath = _fs_path(spark, path)
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(jpath)
-    try:
-        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-    finally:
-        stream.close()
+    rows = spark.read.text(path).collect()
+    if len(rows) != 1:
+        raise ValueError(f"{path} holds {len(rows)} lines, not one document")
+    return rows[0]["value"]
