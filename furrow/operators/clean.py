@@ -26,7 +26,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from furrow.functions.columns import is_decimal, is_floating, numeric_columns
+from furrow.functions.columns import is_decimal, is_floating
 
 EXACT = "decimal(38,18)"
 
@@ -140,20 +140,6 @@ def impute_mean(df: DataFrame, means: Mapping[str, ColumnMean]) -> DataFrame:
     return df.select(*cols)
 
 
-def imputable_columns(df: DataFrame, not_imputed: Sequence[str]) -> list[str]:
-    return numeric_columns(df, exclude=not_imputed)
-
-
-REPORT_SCHEMA = StructType(
-    [
-        StructField("column_name", StringType(), False),
-        StructField("fill_value", DoubleType(), True),
-        StructField("n_filled", LongType(), False),
-        StructField("all_missing", BooleanType(), False),
-    ]
-)
-
-
 def imputation_report(spark: SparkSession, means: Mapping[str, ColumnMean]) -> DataFrame:
     rows = [
         (m.name, m.fill_value, 0 if m.all_missing else m.n_missing, m.all_missing)

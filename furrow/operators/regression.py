@@ -30,7 +30,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from furrow.functions.hashing import is_test_row
 from furrow.operators.encode import FeatureLayout
@@ -333,11 +333,3 @@ def _coordinate_descent(a, c, l1, l2, tol, max_sweeps) -> np.ndarray:
             break
         prev = obj
     return w
-
-
-def population_std(stats: GramStats) -> np.ndarray:
-    cxx, _, _, _ = stats.centred()
-    return np.sqrt(np.clip(np.diag(cxx), 0.0, None))
-
-
-SPLIT_METRICS_SCHEMA = "n_train bigint, n_test bigint, rmse double, r2 double"

@@ -46,7 +46,7 @@ from furrow.operators.profile import (
 )
 from furrow.plans.layers import bronze_layer as _bronze_layer
 from furrow.plans.layers import training_table as _training_table
-from furrow.plans.layers import fit_silver_means, imputed_columns, silver_layer as _silver_layer
+from furrow.plans.layers import fit_silver_means, imputed_columns
 from furrow.plans.stages import LayeredRun, layout_from_preparation
 from furrow.session import data_files, new_run_root
 from furrow.sources.tables import read_partitioned, read_table, write_table

@@ -25,7 +25,6 @@ from furrow.operators.regression import (
     keyed_split,
     regression_metrics,
     score,
-    split_column,
 )
 from furrow.sources.tables import read_partitioned, write_table
 from furrow.spec import PipelineSpec
@@ -117,10 +116,6 @@ def predict_layer(model: PipelineModel, gold: DataFrame) -> DataFrame:
     return score(model, gold)
 
 
-def with_split(df: DataFrame, spec: PipelineSpec) -> DataFrame:
-    return df.withColumn("is_test", split_column(spec.key, spec.split_salt, spec.train_fraction))
-
-
 def training_table(silver: DataFrame, spec: PipelineSpec) -> DataFrame:
     """Key, present categoricals and numerics, and the target as ``label``."""
     keys = [spec.key] if spec.key in silver.columns else []

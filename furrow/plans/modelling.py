@@ -43,7 +43,7 @@ from furrow.plans.layers import prediction_view as _prediction_view
 from furrow.plans.preparation import score_raw
 from furrow.plans.stages import layout_from_preparation
 from furrow.session import checkpoint_dir, new_run_root, spread
-from furrow.sources.landing import parse_landed_lines, quarantined_records, valid_records
+from furrow.sources.landing import parse_landed_lines, quarantined_records, record_counts, valid_records
 from furrow.sources.tables import read_table, write_table
 from furrow.spec import CROP_YIELD, PipelineSpec
 
@@ -459,6 +459,13 @@ def csv_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_records(_parsed_landing(spark, data_dir))
 
 
+def csv_landing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many landed records were valid and how many went to quarantine."""
+    return record_counts(_parsed_landing(spark, data_dir)).select(
+        F.col("n_valid").cast("bigint"), F.col("n_quarantined").cast("bigint")
+    )
+
+
 def csv_landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantined_records(_parsed_landing(spark, data_dir))
 

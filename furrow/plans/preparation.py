@@ -105,14 +105,6 @@ class Derivations(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         return out
 
 
-def preparation_unit(
-    spec: PipelineSpec, means: dict[str, ColumnMean], encoder: PipelineModel, model: PipelineModel
-) -> PipelineModel:
-    """Raw rows in, ``prediction`` out: placeholders, means, derivations, encoder, regressor."""
-    stages = [PlaceholderColumns.from_spec(spec), MeanFill.from_means(means), Derivations.from_spec(spec)]
-    return PipelineModel(stages + list(encoder.stages) + list(model.stages))
-
-
 def score_raw(unit: PipelineModel, df: DataFrame, key: str | None = None) -> DataFrame:
     """Score raw rows; ``key`` names the column that keys the placeholders
     when it is not the training key (for example a request id)."""

@@ -45,8 +45,8 @@ from furrow.plans.layers import (
     train_layer,
     write_silver,
 )
-from furrow.plans.preparation import Derivations, MeanFill, PlaceholderColumns
-from furrow.session import is_complete, path_exists, read_text, spread, write_text
+from furrow.plans.preparation import Derivations, MeanFill, PlaceholderColumns, load_model, save_model
+from furrow.session import is_complete, read_text, spread, write_text
 from furrow.sources.tables import read_table, write_table
 from furrow.spec import PipelineSpec
 
@@ -201,11 +201,11 @@ class LayeredRun:
     def train(self) -> tuple[StageReport, DataFrame]:
         layout = layout_from_preparation(self.preparation())
         result = train_layer(self.gold_table(), layout, self.spec)
-        result.fit.model.write().overwrite().save(self.paths.model)
+        save_model(result.fit.model, self.paths.model)
         return StageReport("train", result.fit.n_train, layout.width), result.metrics
 
     def model(self) -> PipelineModel:
-        return PipelineModel.load(self.paths.model)
+        return load_model(self.paths.model)
 
     def unit(self) -> PipelineModel:
         """Raw rows in, prediction out: the saved preparation and model together."""
@@ -259,7 +259,3 @@ class LayeredRun:
     def report_frame(self, reports: list[StageReport] | None = None) -> DataFrame:
         rows = [(r.stage, r.n_rows, r.n_columns, r.skipped) for r in (reports if reports is not None else self.reports)]
         return self.spark.createDataFrame(rows, REPORT_SCHEMA)
-
-
-def layer_exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)
