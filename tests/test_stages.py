@@ -79,3 +79,28 @@ def test_silver_partitions_and_empty_region(spark, small_dir, scratch):
     assert dict(silver.dtypes)["Region"] == "string"
     assert silver.where(F.col("Region") == "").count() == 0
     assert silver.count() == raw(spark, small_dir).count()
+
+
+def test_few_files_per_silver_partition(spark, small_dir, scratch):
+    from furrow.session import data_files
+
+    run = LayeredRun(spark, raw(spark, small_dir), scratch, CROP_YIELD)
+    run.run(("bronze", "silver"))
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(run.paths.silver)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    counts = []
+    for crop in fs.listStatus(root):
+        if crop.isDirectory():
+            for region in fs.listStatus(crop.getPath()):
+                if region.isDirectory():
+                    counts.append(len(data_files(spark, region.getPath().toString())))
+    assert counts and max(counts) <= 2
+
+
+def test_single_file_write_replaces_earlier_content(spark, small_dir):
+    from furrow.plans import jobs
+
+    back = jobs.write_single_file(spark, small_dir)
+    assert back.count() == raw(spark, small_dir).count()
+    assert back.columns == jobs.bronze_layer(spark, small_dir).columns
