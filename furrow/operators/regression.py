@@ -168,26 +168,43 @@ def _usable(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c)
 
 
+def _pair(label: str | Column, prediction: str | Column) -> tuple[Column, Column, Column]:
+    y = F.col(label) if isinstance(label, str) else label
+    p = F.col(prediction) if isinstance(prediction, str) else prediction
+    return y, p, _usable(y) & _usable(p)
+
+
+def rmse(label: str | Column = "label", prediction: str | Column = "prediction") -> Column:
+    """Aggregate: root mean squared error over rows with a usable label and
+    prediction; null without such rows.  Works in ``agg`` and ``groupBy().agg``."""
+    y, p, ok = _pair(label, prediction)
+    return F.sqrt(F.avg(F.when(ok, (y - p) * (y - p))))
+
+
+def r2(label: str | Column = "label", prediction: str | Column = "prediction") -> Column:
+    """Aggregate: ``1 - SSE / SST`` about the rows' own mean label; null without
+    rows or for a constant label."""
+    y, p, ok = _pair(label, prediction)
+    sse = F.sum(F.when(ok, (y - p) * (y - p)))
+    sst = F.var_pop(F.when(ok, y)) * F.count(F.when(ok, 1))
+    return F.when(sst > 0, F.lit(1.0) - sse / sst)
+
+
+def usable_count(label: str | Column = "label", prediction: str | Column = "prediction") -> Column:
+    _, _, ok = _pair(label, prediction)
+    return F.count(F.when(ok, 1)).cast("bigint")
+
+
 def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "prediction", n_name: str = "n") -> DataFrame:
     """One row: ``n`` usable rows, ``rmse`` and ``r2`` about their own mean label.
 
     Rows with a null or NaN label or prediction are left out; both metrics are
     null without rows, and ``r2`` is null for a constant label.
     """
-    y, p = F.col(label), F.col(prediction)
-    ok = _usable(y) & _usable(p)
-    err = F.when(ok, y - p)
-    yy = F.when(ok, y)
-    agg = df.agg(
-        F.count(err).alias("n"),
-        F.sum(err * err).alias("sse"),
-        F.var_pop(yy).alias("var_y"),
-    )
-    n = F.col("n")
-    return agg.select(
-        n.cast("bigint").alias(n_name),
-        F.when(n > 0, F.sqrt(F.col("sse") / n)).alias("rmse"),
-        F.when((n > 0) & (F.col("var_y") > 0), F.lit(1.0) - F.col("sse") / (F.col("var_y") * n)).alias("r2"),
+    return df.agg(
+        usable_count(label, prediction).alias(n_name),
+        rmse(label, prediction).alias("rmse"),
+        r2(label, prediction).alias("r2"),
     )
 
 

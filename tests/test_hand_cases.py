@@ -125,3 +125,15 @@ def test_mean_fill_equals_na_fill_without_nan(spark):
     ours = [r.x for r in impute_mean(df, means).collect()]
     stock = [r.x for r in df.na.fill({"x": means["x"].mean}).collect()]
     assert ours == stock
+
+
+def test_metric_columns_group_by(spark):
+    from furrow.operators.regression import r2, rmse
+
+    df = spark.createDataFrame(
+        [("a", 1.0, 2.0), ("a", 2.0, 2.0), ("a", 3.0, 2.0), ("a", 6.0, 4.0), ("b", 5.0, 4.0), ("b", 5.0, 6.0)],
+        "g string, label double, prediction double",
+    )
+    got = {r.g: r for r in df.groupBy("g").agg(rmse().alias("rmse"), r2().alias("r2")).collect()}
+    assert math.isclose(got["a"].rmse, math.sqrt(1.5)) and math.isclose(got["a"].r2, 4 / 7)
+    assert math.isclose(got["b"].rmse, 1.0) and got["b"].r2 is None
