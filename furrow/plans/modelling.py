@@ -42,7 +42,7 @@ from furrow.plans.layers import bronze_layer, fit_silver_means, gold_layer, silv
 from furrow.plans.layers import prediction_view as _prediction_view
 from furrow.plans.preparation import score_raw
 from furrow.plans.stages import layout_from_preparation
-from furrow.session import checkpoint_dir, new_run_root, spread
+from furrow.session import checkpoint_dir, is_complete, new_run_root, spread
 from furrow.sources.landing import parse_landed_lines, quarantined_records, record_counts, valid_records
 from furrow.sources.tables import read_table, write_table
 from furrow.spec import CROP_YIELD, PipelineSpec
@@ -445,14 +445,27 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ landed CSV
 
 
+_PARSED: dict[tuple, str] = {}
+
+
 def _parsed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse every landed line once and persist the result with its reasons."""
-    parsed = parse_landed_lines(spread(table(spark, data_dir, LINES)))
-    root = new_run_root(spark, "landing")
-    write_table(parsed, f"{root}/parsed")
-    out = read_table(spark, f"{root}/parsed")
-    write_table(quarantined_records(out), f"{root}/quarantine")
-    return out
+    """Parse every landed line once and persist the result with its reasons.
+
+    The persisted parse is reused by later jobs of the session while the
+    landed-lines table is unchanged.
+    """
+    from furrow.plans.jobs import _raw_signature
+
+    source = f"{data_dir.rstrip('/')}/{LINES}.parquet"
+    key = (spark.sparkContext.applicationId, source, _raw_signature(spark, source))
+    root = _PARSED.get(key)
+    if root is None or not is_complete(spark, f"{root}/quarantine"):
+        parsed = parse_landed_lines(spread(table(spark, data_dir, LINES)))
+        root = new_run_root(spark, "landing")
+        write_table(parsed, f"{root}/parsed")
+        write_table(quarantined_records(read_table(spark, f"{root}/parsed")), f"{root}/quarantine")
+        _PARSED[key] = root
+    return read_table(spark, f"{root}/parsed")
 
 
 def csv_landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
