@@ -83,3 +83,22 @@ def test_landed_csv_stream_restarts_exactly(spark, small_dir, scratch):
     keys = [(r.file_name, r.line_no) for r in parsed.select("file_name", "line_no").collect()]
     assert len(keys) == len(set(keys))
     assert set(parsed.select("file_name").distinct().toPandas().file_name) == set(names)
+
+
+def test_landed_csv_stream_over_many_splits(spark, small_dir, scratch):
+    from furrow.plans.modelling import csv_landing_load, landed_stream_valid
+
+    lines = spark.read.parquet(f"{small_dir}/observation_lines.parquet")
+    landing = f"{scratch}/landing"
+    (
+        lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+        .select("file_name", "line").write.partitionBy("file_name").text(landing)
+    )
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        streamed = landed_stream_valid(spark, landing)
+        rows = multiset(streamed)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert rows == multiset(csv_landing_load(spark, small_dir))
