@@ -137,3 +137,9 @@ def test_metric_columns_group_by(spark):
     got = {r.g: r for r in df.groupBy("g").agg(rmse().alias("rmse"), r2().alias("r2")).collect()}
     assert math.isclose(got["a"].rmse, math.sqrt(1.5)) and math.isclose(got["a"].r2, 4 / 7)
     assert math.isclose(got["b"].rmse, 1.0) and got["b"].r2 is None
+
+
+def test_exact_and_double_means_agree(spark):
+    df = spark.createDataFrame([(0.1 * i,) for i in range(1000)], "x double")
+    a, b = fit_means(df, ["x"])["x"].mean, fit_means(df, ["x"], exact=False)["x"].mean
+    assert math.isclose(a, b, rel_tol=1e-12)
