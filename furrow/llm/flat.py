@@ -94,18 +94,21 @@ def words(column: pa.Array) -> Words:
     cuts = np.flatnonzero(edge)
     begins = inside[cuts[:-1]] if len(cuts) > 1 else np.zeros(0, bool)
     start, end = cuts[:-1][begins], cuts[1:][begins]
-    return Words(data, offsets, start, end, word_keys(data, start, end), np.searchsorted(start, offsets))
+    return Words(data, offsets, start, end, run_keys(_BYTE_CODE[data], start, end), np.searchsorted(start, offsets))
 
 
-def word_keys(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A polynomial hash of each word, from one running sum per piece of text."""
+def run_keys(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A polynomial hash of each run ``codes[start:end]``, from one running sum per piece.
+
+    Runs must be in order and must not overlap.
+    """
     out, at = np.empty(len(start), np.uint64), 0
     while at < len(start):
         origin = int(start[at])
         to = max(at + 1, int(np.searchsorted(end, origin + PIECE, "right")))
         n = int(end[to - 1]) - origin
         total = np.zeros(n + 1, np.uint64)
-        np.cumsum(_BYTE_CODE[data[origin : origin + n]] * _power_table(_BASE, n)[:n], out=total[1:])
+        np.cumsum(codes[origin : origin + n] * _power_table(_BASE, n)[:n], out=total[1:])
         a, b = start[at:to] - origin, end[at:to] - origin
         out[at:to] = mix((total[b] - total[a]) * _power_table(_BASE_INVERSE, n)[a] + (b - a).astype(np.uint64))
         at = to

@@ -31,13 +31,10 @@ from pyspark.sql import types as T
 
 from furrow.llm import flat, signature_tree
 from furrow.llm.components import components
-from furrow.llm.store import free_name, written
+from furrow.llm.store import free_name, key_filter, may_hold, written
 
 #: Hash buckets whose loads order the shingles from rare to frequent.
 LOAD_BITS = 18
-#: Bits of the filter that keeps shared prefix shingles; when it fills up at very large
-#: sizes, more sets than needed are stored, and results stay the same.
-FILTER_BITS = 26
 #: Members of a root that one search task takes; larger roots are cut into blocks.
 BLOCK = 4096
 
@@ -111,12 +108,7 @@ def _shared_filter(docs: DataFrame, text: str, percent: int, ranks) -> np.ndarra
             yield pa.record_batch([pa.array(np.concatenate(parts).view(np.int64)), pa.array(keys)], ["token", "key"])
 
     tokens = docs.select(text).mapInArrow(prefixes, "token long, key long").groupBy("token").agg(F.min("key").alias("a"), F.max("key").alias("b"))
-    place = F.col("token").bitwiseAND((1 << FILTER_BITS) - 1)
-    bit = F.expr("shiftleft(1L, cast(token & 63 as int))")
-    words = tokens.where("a < b").groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    out = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    out[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return out.view(np.uint64)
+    return key_filter(tokens.where("a < b"), F.col("token"))
 
 
 def _candidates(docs: DataFrame, text: str, percent: int, ranks, shared) -> DataFrame:
@@ -127,10 +119,9 @@ def _candidates(docs: DataFrame, text: str, percent: int, ranks, shared) -> Data
             rows = []
             for key, members in classes:
                 prefix = members[: prefix_length(len(members), percent)]
-                place = prefix & np.uint64((1 << FILTER_BITS) - 1)
-                hit = shared.value[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1)
+                hit = may_hold(shared.value, prefix)
                 if hit.any():
-                    rows.append((key, len(members), prefix[hit.astype(bool)].view(np.int64), members.tobytes(), signature_tree.bitmap(members)))
+                    rows.append((key, len(members), prefix[hit].view(np.int64), members.tobytes(), signature_tree.bitmap(members)))
             if rows:
                 columns = [list(c) for c in zip(*rows)]
                 types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary()]

@@ -8,7 +8,9 @@ small one and shuffles for a large one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from furrow.session import new_run_root
 
@@ -26,3 +28,25 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+#: Bits of a key filter: 8 MB, however many keys there are.
+FILTER_BITS = 26
+
+
+def key_filter(df: DataFrame, key: Column) -> np.ndarray:
+    """A bitmap of the low bits of 64-bit keys, small enough to broadcast at any size.
+
+    :func:`may_hold` is true for every key of ``df`` and for some others.  A filter that
+    fills up lets more keys pass, so it may only spare work, never decide.
+    """
+    place = key.bitwiseAND((1 << FILTER_BITS) - 1)
+    bits = df.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")).toArrow()
+    out = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    out[bits["word"].to_numpy()] = bits["bits"].to_numpy()
+    return out.view(np.uint64)
+
+
+def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = keys & np.uint64((1 << FILTER_BITS) - 1)
+    return (bits[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
