@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -50,6 +51,11 @@ class Seeds:
     known: np.ndarray
 
 
+def folded_words(column: pa.Array) -> flat.Words:
+    """The words of a column without regard to case, in any script."""
+    return flat.words(pc.utf8_lower(column))
+
+
 def masked_windows(found_key: np.ndarray, first: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]:
     """Hash and first word of every window that lies within one row."""
     n = max(0, len(found_key) - len(mask) + 1)
@@ -65,7 +71,7 @@ def masked_windows(found_key: np.ndarray, first: np.ndarray, mask: str) -> tuple
 
 
 def seeds(ids: list, texts: list[str | None]) -> Seeds:
-    found = flat.words(pa.array(texts, pa.string()))
+    found = folded_words(pa.array(texts, pa.string()))
     parts = [masked_windows(found.key, found.first, m) for m in MASKS]
     hashes, place = np.concatenate([h for h, _ in parts]), np.concatenate([p for _, p in parts])
     order = np.argsort(hashes, kind="stable")
@@ -125,7 +131,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def run(batch: pa.RecordBatch, shared=shared) -> pa.RecordBatch:
-            found = flat.words(batch.column(text))
+            found = folded_words(batch.column(text))
             rows = matches(found, shared.value, min_words)
             ids = batch.column(id_column).take(pa.array([r[0] for r in rows], pa.int64()))
             columns = [ids, [shared.value.ids[r[1]] for r in rows], [int(r[2] - found.first[r[0]]) for r in rows], [int(r[3] - found.first[r[0]]) for r in rows]]
@@ -142,7 +148,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
 
         def clean(batch: pa.RecordBatch, shared=shared) -> pa.RecordBatch:
             keep = np.ones(batch.num_rows, bool)
-            keep[np.array([r[0] for r in matches(flat.words(batch.column(text)), shared.value, min_words)], int)] = False
+            keep[np.array([r[0] for r in matches(folded_words(batch.column(text)), shared.value, min_words)], int)] = False
             return batch.filter(pa.array(keep))
 
         docs = flat.map_slices(docs, text, clean, docs.schema)

@@ -4,8 +4,8 @@ An Arrow string column is one byte buffer with offsets.  Splitting it into words
 and hashing them over the whole buffer costs a few nanoseconds per byte, where a
 loop over Python strings would cost microseconds per word.
 
-Words are runs of bytes other than space and ``\\t\\n\\v\\f\\r``.  Keys are 64-bit and
-treat ``A-Z`` like ``a-z``.
+Words are runs of bytes other than space and ``\\t\\n\\v\\f\\r``.  Keys are 64-bit and,
+unless asked otherwise, treat ``A-Z`` like ``a-z``.
 """
 
 from __future__ import annotations
@@ -25,9 +25,9 @@ SHINGLE = 5
 IS_WORD = np.ones(256, bool)
 IS_WORD[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
 
-_FOLD = np.arange(256)
-_FOLD[65:91] += 32
-_BYTE_CODE = np.random.default_rng(20240501).integers(1, 1 << 63, 256, dtype=np.uint64)[_FOLD]
+_EXACT_CODE = np.random.default_rng(20240501).integers(1, 1 << 63, 256, dtype=np.uint64)
+_FOLDED_CODE = _EXACT_CODE.copy()
+_FOLDED_CODE[65:91] = _EXACT_CODE[97:123]
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
@@ -85,7 +85,8 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def words(column: pa.Array) -> Words:
+def words(column: pa.Array, fold: bool = True) -> Words:
+    """The words of a column; with ``fold=False``, keys tell ``A-Z`` from ``a-z``."""
     data, offsets = text_buffer(column)
     inside = IS_WORD[data]
     edge = np.zeros(len(data) + 1, bool)
@@ -94,7 +95,7 @@ def words(column: pa.Array) -> Words:
     cuts = np.flatnonzero(edge)
     begins = inside[cuts[:-1]] if len(cuts) > 1 else np.zeros(0, bool)
     start, end = cuts[:-1][begins], cuts[1:][begins]
-    return Words(data, offsets, start, end, run_keys(_BYTE_CODE[data], start, end), np.searchsorted(start, offsets))
+    return Words(data, offsets, start, end, run_keys((_FOLDED_CODE if fold else _EXACT_CODE)[data], start, end), np.searchsorted(start, offsets))
 
 
 def run_keys(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
