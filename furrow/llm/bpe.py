@@ -170,18 +170,18 @@ class Bpe:
         total = np.concatenate(([0], np.cumsum(lengths)))
         return out, total[np.concatenate(([0], ends - np.arange(len(ends))))]
 
-    def _learn(self, found: flat.Words) -> None:
-        """Encode the words of a batch that aren't known yet."""
+    def _places(self, found: flat.Words) -> np.ndarray:
+        """Where each word of a batch stands among the known ones, encoding new words first."""
         place = np.searchsorted(self.known, found.key)
         new = np.ones(len(found.key), bool)
         inside = place < len(self.known)
         new[inside] = self.known[place[inside]] != found.key[inside]
         keys, at = np.unique(found.key[new], return_index=True)
         if not len(keys):
-            return
+            return place
         if len(self.known) + len(keys) > REMEMBERED and len(self.known):
             self.forget()
-            return self._learn(found)
+            return self._places(found)
         at = np.flatnonzero(new)[at]
         data = found.data.tobytes()
         ids, bounds = self._encode_words([data[a:b].decode() for a, b in zip(found.start[at].tolist(), found.end[at].tolist())])
@@ -190,12 +190,13 @@ class Bpe:
         self.known = np.insert(self.known, into, keys)
         self.known_at = np.insert(self.known_at, into, np.stack((bounds[:-1], bounds[1:]), 1), axis=0)
         self.known_ids = np.concatenate((self.known_ids, ids))
+        return place + np.searchsorted(keys, found.key)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text's ids begin."""
         found = flat.words(column, fold=False)
-        self._learn(found)
-        span = self.known_at[np.searchsorted(self.known, found.key)]
+        places = self._places(found)
+        span = self.known_at[places]
         ids, lengths = gather(self.known_ids, span[:, 0], span[:, 1])
         return ids, np.concatenate(([0], np.cumsum(lengths)))[found.first]
 
@@ -220,15 +221,15 @@ def packed(ids: np.ndarray, first: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(first) - 1, [None, offsets, pa.py_buffer(ids.astype("<u4").tobytes())])
 
 
-_loaded: dict[int, Bpe] = {}
+_loaded: dict[str, Bpe] = {}
 
 
-def _bpe(shared) -> Bpe:
-    """The vocabulary of a broadcast file, parsed once in a Python process."""
-    if shared.id not in _loaded:
+def _bpe(spec: str) -> Bpe:
+    """A vocabulary file's content, parsed once in a Python process."""
+    if spec not in _loaded:
         _loaded.clear()
-        _loaded[shared.id] = Bpe(shared.value)
-    return _loaded[shared.id]
+        _loaded[spec] = Bpe(spec)
+    return _loaded[spec]
 
 
 def vocabulary_file(path: str | None, name: str) -> str:
@@ -236,22 +237,32 @@ def vocabulary_file(path: str | None, name: str) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def round_trip(docs: DataFrame, text: str = "text", vocabulary: str | None = None) -> tuple[DataFrame, str, str]:
-    """``docs`` with its texts encoded and decoded again, and the names of the two columns.
-
-    The first has the ids (see :func:`packed`), the second the decoded text.
-    """
+def _with_columns(docs: DataFrame, text: str, vocabulary: str | None, decode: bool) -> tuple[DataFrame, list[str]]:
     with open(vocabulary_file(vocabulary, "word_bpe_49k.json"), encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
-    ids_name, decoded_name = free_name(docs, "token_ids"), free_name(docs, "decoded")
-    schema = T.StructType([*docs.schema.fields, T.StructField(ids_name, T.BinaryType()), T.StructField(decoded_name, T.StringType())])
+    added = [free_name(docs, "token_ids"), free_name(docs, "decoded")][: 1 + decode]
+    fields = [T.StructField(name, kind) for name, kind in zip(added, (T.BinaryType(), T.StringType()))]
+    names = [*docs.columns, *added]
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        bpe = _bpe(shared)
+        bpe = _bpe(shared.value)
         ids, first = bpe.encode(batch.column(text))
-        return pa.RecordBatch.from_arrays([*batch.columns, packed(ids, first), bpe.decode(ids, first)], schema.names)
+        new = [packed(ids, first), *([bpe.decode(ids, first)] if decode else [])]
+        return pa.RecordBatch.from_arrays([*batch.columns, *new], names)
+
+    return flat.map_slices(docs, text, run, T.StructType([*docs.schema.fields, *fields])), added
+
 
-    return flat.map_slices(docs, text, run, schema), ids_name, decoded_name
+def encoded(docs: DataFrame, text: str = "text", vocabulary: str | None = None) -> tuple[DataFrame, str]:
+    """``docs`` with the ids of its texts (see :func:`packed`), and that column's name."""
+    coded, (ids,) = _with_columns(docs, text, vocabulary, decode=False)
+    return coded, ids
+
+
+def round_trip(docs: DataFrame, text: str = "text", vocabulary: str | None = None) -> tuple[DataFrame, str, str]:
+    """``docs`` with its texts encoded and decoded again, and the names of the two columns."""
+    coded, (ids, decoded) = _with_columns(docs, text, vocabulary, decode=True)
+    return coded, ids, decoded
 
 
 def encoded_documents(spark, data_dir: str, vocabulary: str | None = None) -> DataFrame:
