@@ -9,7 +9,7 @@ Documents link when their sets of distinct five-word shingles overlap by at leas
    fixed number of hash buckets.  Two similar sets must share one of the first
    ``n - ceil(percent * n) + 1`` shingles of that order (the prefix), so a shared
    prefix shingle is a root under which a pair can meet.
-3. Compare each member of a root with the root's first member.  This links the large
+3. Compare each member of a root with the root's first member, by bitmaps of their sets.  This links the large
    groups of near copies with as many comparisons as they have members.
 4. Roots whose members are still in several components are searched with a signature
    tree (:mod:`furrow.llm.signature_tree`).  Roots with the same members are searched
@@ -98,51 +98,64 @@ def _classes(batches, text: str, ranks: np.ndarray):
             yield new
 
 
-def _shared_filter(docs: DataFrame, text: str, percent: int, ranks) -> np.ndarray:
-    """Bitmap of the prefix shingles that two classes or more have."""
+def _prefixes(docs: DataFrame, text: str, percent: int, ranks, only=None) -> DataFrame:
+    """Rows (token, key, n) of every class's prefix, or of the shingles ``only`` may hold."""
 
-    def prefixes(batches):
+    def run(batches):
         for classes in _classes(batches, text, ranks.value):
             parts = [members[: prefix_length(len(members), percent)] for _, members in classes]
-            keys = np.repeat(np.array([key for key, _ in classes]), [len(p) for p in parts])
-            yield pa.record_batch([pa.array(np.concatenate(parts).view(np.int64)), pa.array(keys)], ["token", "key"])
+            lengths = [len(p) for p in parts]
+            token = np.concatenate(parts)
+            key, n = (np.repeat(np.array(x), lengths) for x in ([k for k, _ in classes], [len(m) for _, m in classes]))
+            if only is not None:
+                held = may_hold(only.value, token)
+                token, key, n = token[held], key[held], n[held]
+            yield pa.record_batch([pa.array(token.view(np.int64)), pa.array(key), pa.array(n)], ["token", "key", "n"])
+
+    return docs.select(text).mapInArrow(run, "token long, key long, n long")
+
 
-    tokens = docs.select(text).mapInArrow(prefixes, "token long, key long").groupBy("token").agg(F.min("key").alias("a"), F.max("key").alias("b"))
-    return key_filter(tokens.where("a < b"), F.col("token"))
+def _root_members(docs: DataFrame, text: str, percent: int, ranks) -> DataFrame:
+    """Rows (token, key, n) of the prefix shingles that two classes or more have."""
+    ends = _prefixes(docs, text, percent, ranks).groupBy("token").agg(F.min("key").alias("a"), F.max("key").alias("b"))
+    roots = written(ends.where("a < b").select("token"), "roots")
+    only = docs.sparkSession.sparkContext.broadcast(key_filter(roots, F.col("token")))
+    return written(_prefixes(docs, text, percent, ranks, only).join(roots, "token").distinct(), "root-members")
 
 
-def _candidates(docs: DataFrame, text: str, percent: int, ranks, shared) -> DataFrame:
-    """Classes with a shared prefix shingle: (key, n, tokens, members, bits)."""
+def _signatures(docs: DataFrame, text: str, ranks, keys: DataFrame, whole: bool = False) -> DataFrame:
+    """Rows (key, n, bits) of the named classes and few others; ``bits`` is the bitmap of
+    the set or, if ``whole``, its sorted members."""
+    only = docs.sparkSession.sparkContext.broadcast(key_filter(keys, F.col("key")))
+    pack = np.ndarray.tobytes if whole else signature_tree.bitmap
 
     def run(batches):
         for classes in _classes(batches, text, ranks.value):
-            rows = []
-            for key, members in classes:
-                prefix = members[: prefix_length(len(members), percent)]
-                hit = may_hold(shared.value, prefix)
-                if hit.any():
-                    rows.append((key, len(members), prefix[hit].view(np.int64), members.tobytes(), signature_tree.bitmap(members)))
+            held = may_hold(only.value, np.array([key for key, _ in classes]).view(np.uint64))
+            rows = [(key, len(members), pack(members)) for (key, members), h in zip(classes, held) if h]
             if rows:
-                columns = [list(c) for c in zip(*rows)]
-                types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary()]
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], ["key", "n", "tokens", "members", "bits"])
+                columns = zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary()))
+                yield pa.record_batch([pa.array(c, t) for c, t in columns], ["key", "n", "bits"])
+
+    return written(docs.select(text).mapInArrow(run, "key long, n long, bits binary").dropDuplicates(["key"]), "signatures")
+
 
-    return docs.select(text).mapInArrow(run, "key long, n long, tokens array<long>, members binary, bits binary").dropDuplicates(["key"])
+def _verified(pairs: DataFrame, docs: DataFrame, text: str, ranks, percent: int) -> DataFrame:
+    """The pairs of classes whose whole sets are similar enough."""
 
+    def similar(x: np.ndarray, y: np.ndarray) -> bool:
+        merged = np.sort(np.concatenate((x, y)))
+        common = int(np.count_nonzero(merged[1:] == merged[:-1]))
+        return 100 * common >= percent * (len(x) + len(y) - common)
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of classes whose whole sets are similar enough."""
-    whole = sets.select("key", "members")
-    both = pairs.select("a", "b").join(whole.toDF("a", "x"), "a").join(whole.toDF("b", "y"), "b").select("a", "b", "x", "y")
+    pairs = written(pairs, "candidates")
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    sets = _signatures(docs, text, ranks, keys, whole=True).select("key", "bits")
+    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
 
     def run(batches):
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                merged = np.sort(np.concatenate((x, y)))
-                common = int(np.count_nonzero(merged[1:] == merged[:-1]))
-                keep.append(100 * common >= percent * (len(x) + len(y) - common))
+            keep = [similar(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)) for x, y in zip(batch.column("x"), batch.column("y"))]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return both.mapInArrow(run, "a long, b long")
@@ -152,11 +165,20 @@ def _size_fits(percent: int):
     return F.expr(f"100 * least(n, m) >= {percent} * greatest(n, m)")
 
 
-def _first_links(members: DataFrame, percent: int) -> DataFrame:
-    """Each member of a root next to the root's first member."""
+def _first_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Each member of a root next to the root's first member, if their bitmaps allow a link."""
     first = members.groupBy("token").agg(F.min(F.struct("key", "n")).alias("first"))
     pairs = members.join(first, "token").select(F.col("key").alias("a"), "n", F.col("first.key").alias("b"), F.col("first.n").alias("m"))
-    return pairs.where("a <> b").where(_size_fits(percent)).select("a", "b").distinct()
+    pairs = pairs.where("a <> b").where(_size_fits(percent)).groupBy("a", "b").agg(F.first("n").alias("n"), F.first("m").alias("m"))
+    both = pairs.join(sets.select(F.col("key").alias("a"), F.col("bits").alias("x")), "a").join(sets.select(F.col("key").alias("b"), F.col("bits").alias("y")), "b")
+
+    def run(batches):
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1) for c in "xy")
+            keep = signature_tree.may_link(x, batch.column("n").to_numpy(), y, batch.column("m").to_numpy(), percent)
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    return both.mapInArrow(run, "a long, b long")
 
 
 def _tree_links(members: DataFrame, sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
@@ -187,11 +209,10 @@ def _class_components(docs: DataFrame, sets: DataFrame, text: str, percent: int)
     """Rows (node, component) of set keys, for classes linked with another class."""
     context = docs.sparkSession.sparkContext
     ranks = context.broadcast(bucket_ranks(sets))
-    shared = context.broadcast(_shared_filter(docs, text, percent, ranks))
-    stored = written(_candidates(docs, text, percent, ranks, shared), "candidate-sets")
-    members = stored.select("key", "n", F.explode("tokens").alias("token"))
-    links = written(_verified(_first_links(members, percent), stored, percent), "links")
-    more = _verified(_tree_links(members, stored, components(links), percent), stored, percent)
+    members = _root_members(docs, text, percent, ranks)
+    sets = _signatures(docs, text, ranks, members.select("key").distinct())
+    links = written(_verified(_first_links(members, sets, percent), docs, text, ranks, percent), "links")
+    more = _verified(_tree_links(members, sets, components(links), percent), docs, text, ranks, percent)
     return components(written(links.unionByName(more), "links"))
 
 

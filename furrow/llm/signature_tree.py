@@ -28,9 +28,13 @@ def bitmap(members: np.ndarray) -> bytes:
     return np.packbits(bits).tobytes()
 
 
+def _leaves(bits: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    return bits, sizes, sizes, sizes - np.bitwise_count(bits).sum(1, dtype=np.int64)
+
+
 def _levels(bits: np.ndarray, sizes: np.ndarray) -> list[tuple[np.ndarray, ...]]:
-    slack = sizes - np.bitwise_count(bits).sum(1, dtype=np.int64)
-    levels = [(bits, sizes, sizes, slack)]
+    """Node columns (bits, smallest size, largest size, slack) from the root to the leaves."""
+    levels = [_leaves(bits, sizes)]
     while len(levels[-1][0]) > 1:
         bits, low, high, slack = levels[-1]
         at = np.arange(0, len(bits), 2)
@@ -38,15 +42,20 @@ def _levels(bits: np.ndarray, sizes: np.ndarray) -> list[tuple[np.ndarray, ...]]
     return levels[::-1]
 
 
-def _possible(level: tuple[np.ndarray, ...], i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
-    bits, low, high, slack = level
-    shared = np.bitwise_count(bits[i] & bits[j]).sum(1, dtype=np.int64)
-    overlap = np.minimum(shared + np.minimum(slack[i], slack[j]), np.minimum(high[i], high[j]))
-    larger = np.maximum(low[i], low[j])
+def _possible(x: tuple[np.ndarray, ...], y: tuple[np.ndarray, ...], percent: int) -> np.ndarray:
+    """Whether nodes x and y, given row by row, may have similar sets below them."""
+    (bits_x, low_x, high_x, slack_x), (bits_y, low_y, high_y, slack_y) = x, y
+    shared = np.bitwise_count(bits_x & bits_y).sum(1, dtype=np.int64)
+    overlap = np.minimum(shared + np.minimum(slack_x, slack_y), np.minimum(high_x, high_y))
     # overlap / union >= percent / 100 needs overlap >= percent / 100 * the larger set ...
-    enough = 100 * overlap >= percent * larger
+    enough = 100 * overlap >= percent * np.maximum(low_x, low_y)
     # ... and (100 + percent) * overlap >= percent * (both sizes).
-    return enough & ((100 + percent) * overlap >= percent * (low[i] + low[j]))
+    return enough & ((100 + percent) * overlap >= percent * (low_x + low_y))
+
+
+def may_link(x: np.ndarray, size_x: np.ndarray, y: np.ndarray, size_y: np.ndarray, percent: int) -> np.ndarray:
+    """The test of two leaves, for many pairs of bitmaps and sizes."""
+    return _possible(_leaves(x, size_x), _leaves(y, size_y), percent)
 
 
 def similar_pairs(bits: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +73,7 @@ def similar_pairs(bits: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np
             half = len(i) // 2
             todo += [(depth, i[:half], j[:half]), (depth, i[half:], j[half:])]
             continue
-        keep = _possible(levels[depth], i, j, percent)
+        keep = _possible(tuple(a[i] for a in levels[depth]), tuple(a[j] for a in levels[depth]), percent)
         i, j = i[keep], j[keep]
         if depth == len(levels) - 1:
             apart = i < j
