@@ -166,7 +166,7 @@ class Bpe:
         flow = np.array(stream)
         ends = np.flatnonzero(flow == -1)
         piece = np.where(flow < -1, len(index) - 2 - flow, flow)[flow != -1]
-        out, lengths = gather(ids, at[piece], at[piece + 1])
+        out, lengths = flat.gather(ids, at[piece], at[piece + 1])
         total = np.concatenate(([0], np.cumsum(lengths)))
         return out, total[np.concatenate(([0], ends - np.arange(len(ends))))]
 
@@ -197,24 +197,17 @@ class Bpe:
         found = flat.words(column, fold=False)
         places = self._places(found)
         span = self.known_at[places]
-        ids, lengths = gather(self.known_ids, span[:, 0], span[:, 1])
+        ids, lengths = flat.gather(self.known_ids, span[:, 0], span[:, 1])
         return ids, np.concatenate(([0], np.cumsum(lengths)))[found.first]
 
     def decode(self, ids: np.ndarray, first: np.ndarray) -> pa.Array:
         """The texts of ids laid out like the result of :meth:`encode`."""
-        data, lengths = gather(self.token_bytes, self.token_at[ids], self.token_at[ids.astype(np.int64) + 1])
+        data, lengths = flat.gather(self.token_bytes, self.token_at[ids], self.token_at[ids.astype(np.int64) + 1])
         ends = np.concatenate(([0], np.cumsum(lengths)))[first]
         raw = data.tobytes()
         return pa.array([raw[a : max(a, b - 1)].decode() for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())], pa.string())
 
 
-def gather(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``values[start:end]`` of every span, one after another, and the spans' lengths."""
-    lengths = end - start
-    shift = np.repeat(start - (np.cumsum(lengths) - lengths), lengths)
-    return values[shift + np.arange(len(shift))], lengths
-
-
 def packed(ids: np.ndarray, first: np.ndarray) -> pa.Array:
     """Ids of each text as little-endian unsigned 32-bit integers in one binary value."""
     offsets = pa.py_buffer((first * 4).astype(np.int32).tobytes())
