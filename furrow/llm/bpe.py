@@ -45,6 +45,40 @@ def byte_alphabet() -> list[str]:
     return [names[b] for b in range(256)]
 
 
+class KnownWords:
+    """Ids of the words that this process has met, in the order of their keys."""
+
+    def __init__(self):
+        self.forget()
+
+    def forget(self) -> None:
+        self.keys, self.spans, self.ids = np.zeros(0, np.uint64), np.zeros((0, 2), np.int64), np.zeros(0, np.uint32)
+
+    def ids_of(self, found: flat.Words, encode) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in one array, and where those of each row begin.
+
+        ``encode`` maps a list of new words to their ids and where each word's begin.
+        """
+        place = np.searchsorted(self.keys, found.key)
+        new = np.ones(len(place), bool)
+        inside = place < len(self.keys)
+        new[inside] = self.keys[place[inside]] != found.key[inside]
+        keys, at = np.unique(found.key[new], return_index=True)
+        if len(self.keys) + len(keys) > REMEMBERED and len(self.keys):
+            self.forget()
+            return self.ids_of(found, encode)
+        if len(keys):
+            at, data = np.flatnonzero(new)[at], found.data.tobytes()
+            ids, bounds = encode([data[a:b].decode() for a, b in zip(found.start[at].tolist(), found.end[at].tolist())])
+            bounds, into = bounds + len(self.ids), np.searchsorted(self.keys, keys)
+            self.keys = np.insert(self.keys, into, keys)
+            self.spans = np.insert(self.spans, into, np.stack((bounds[:-1], bounds[1:]), 1), axis=0)
+            self.ids = np.concatenate((self.ids, ids))
+            place = place + np.searchsorted(keys, found.key)
+        ids, lengths = flat.gather(self.ids, *self.spans[place].T)
+        return ids, np.concatenate(([0], np.cumsum(lengths)))[found.first]
+
+
 class Bpe:
     """A vocabulary as arrays, and the words that this process has encoded with it."""
 
@@ -70,12 +104,7 @@ class Bpe:
             tokens[i] = token.encode() + b" "
         self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self.token_at = np.concatenate(([0], np.cumsum([len(t) for t in tokens])))
-        self.forget()
-
-    def forget(self) -> None:
-        self.known = np.zeros(0, np.uint64)
-        self.known_at = np.zeros((0, 2), np.int64)
-        self.known_ids = np.zeros(0, np.uint32)
+        self.known = KnownWords()
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank of each pair (or _NO_RANK) and its place among the sorted pairs."""
@@ -170,35 +199,10 @@ class Bpe:
         total = np.concatenate(([0], np.cumsum(lengths)))
         return out, total[np.concatenate(([0], ends - np.arange(len(ends))))]
 
-    def _places(self, found: flat.Words) -> np.ndarray:
-        """Where each word of a batch stands among the known ones, encoding new words first."""
-        place = np.searchsorted(self.known, found.key)
-        new = np.ones(len(found.key), bool)
-        inside = place < len(self.known)
-        new[inside] = self.known[place[inside]] != found.key[inside]
-        keys, at = np.unique(found.key[new], return_index=True)
-        if not len(keys):
-            return place
-        if len(self.known) + len(keys) > REMEMBERED and len(self.known):
-            self.forget()
-            return self._places(found)
-        at = np.flatnonzero(new)[at]
-        data = found.data.tobytes()
-        ids, bounds = self._encode_words([data[a:b].decode() for a, b in zip(found.start[at].tolist(), found.end[at].tolist())])
-        bounds = bounds + len(self.known_ids)
-        into = np.searchsorted(self.known, keys)
-        self.known = np.insert(self.known, into, keys)
-        self.known_at = np.insert(self.known_at, into, np.stack((bounds[:-1], bounds[1:]), 1), axis=0)
-        self.known_ids = np.concatenate((self.known_ids, ids))
-        return place + np.searchsorted(keys, found.key)
-
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text's ids begin."""
         found = flat.words(column, fold=False)
-        places = self._places(found)
-        span = self.known_at[places]
-        ids, lengths = flat.gather(self.known_ids, span[:, 0], span[:, 1])
-        return ids, np.concatenate(([0], np.cumsum(lengths)))[found.first]
+        return self.known.ids_of(found, self._encode_words)
 
     def decode(self, ids: np.ndarray, first: np.ndarray) -> pa.Array:
         """The texts of ids laid out like the result of :meth:`encode`."""

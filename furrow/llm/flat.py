@@ -85,6 +85,11 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
+def byte_codes(data: np.ndarray, fold: bool = False) -> np.ndarray:
+    """A random 64-bit code for each byte; with ``fold``, ``A-Z`` have those of ``a-z``."""
+    return (_FOLDED_CODE if fold else _EXACT_CODE)[data]
+
+
 def words(column: pa.Array, fold: bool = True) -> Words:
     """The words of a column; with ``fold=False``, keys tell ``A-Z`` from ``a-z``."""
     data, offsets = text_buffer(column)
@@ -95,7 +100,7 @@ def words(column: pa.Array, fold: bool = True) -> Words:
     cuts = np.flatnonzero(edge)
     begins = inside[cuts[:-1]] if len(cuts) > 1 else np.zeros(0, bool)
     start, end = cuts[:-1][begins], cuts[1:][begins]
-    return Words(data, offsets, start, end, run_keys((_FOLDED_CODE if fold else _EXACT_CODE)[data], start, end), np.searchsorted(start, offsets))
+    return Words(data, offsets, start, end, run_keys(byte_codes(data, fold), start, end), np.searchsorted(start, offsets))
 
 
 def run_keys(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
