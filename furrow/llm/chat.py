@@ -81,7 +81,7 @@ def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn:
 
     def build(batch: pa.RecordBatch) -> pa.RecordBatch:
         buffer, offsets, start, end = assemble(escape_role(batch.column("role")), escape(batch.column("text")))
-        cuts = _group_starts(batch)
+        cuts = flat.group_starts(batch, 2)
         first = np.append(cuts, batch.num_rows)
         learned = pc.equal(batch.column("role"), "assistant").to_numpy(zero_copy_only=False)
         mine = np.flatnonzero(learned)
@@ -92,43 +92,13 @@ def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn:
         return pa.record_batch([batch.column(0).take(pa.array(cuts)), batch.column(1).take(pa.array(cuts)), formatted, *masks], names)
 
     def run(batches):
-        waiting: list[pa.RecordBatch] = []  # rows of the last group met, which may go on
-        for batch in flat.slices(batches, "text"):
-            last = int(_group_starts(batch)[-1])
-            if waiting and (last or not _same_group(waiting[-1], batch)):
-                head = _group_starts(batch)[1] if last and _same_group(waiting[-1], batch) else 0
-                yield build(_joined([*waiting, batch.slice(0, head)]))
-                waiting, batch, last = [], batch.slice(head), last - head
-            if last:
-                yield build(batch.slice(0, last))
-            waiting.append(batch.slice(last))
-        if waiting:
-            yield build(_joined(waiting))
+        for batch in flat.whole_groups(flat.slices(batches, "text"), 2):
+            yield build(batch)
 
     schema = f"conversation {kind.simpleString()}, part long, formatted string, loss_start array<long>, loss_end array<long>"
-    to_arrow_type(kind)  # raises for a key that Arrow can't carry
     return rows.mapInArrow(run, schema)
 
 
-def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    return pa.Table.from_batches(batches).combine_chunks().to_batches()[0]
-
-
-def _group_starts(batch: pa.RecordBatch) -> np.ndarray:
-    """First rows of the runs of equal (conversation, part); null equals null."""
-    changed = np.zeros(batch.num_rows, bool)
-    changed[0] = True
-    for column in batch.columns[:2]:
-        a, b = column[:-1], column[1:]
-        differs = pc.fill_null(pc.not_equal(a, b), False).to_numpy(zero_copy_only=False)
-        changed[1:] |= differs | (a.is_null().to_numpy(zero_copy_only=False) != b.is_null().to_numpy(zero_copy_only=False))
-    return np.flatnonzero(changed)
-
-
-def _same_group(a: pa.RecordBatch, b: pa.RecordBatch) -> bool:
-    return all(a.column(k)[-1].as_py() == b.column(k)[0].as_py() for k in (0, 1))
-
-
 def parse(formatted: str) -> list[tuple[str, str]]:
     """The (role, text) turns of a formatted text."""
     return [(unescape_role(role), unescape(text)) for role, text in _TURN.findall(formatted)]

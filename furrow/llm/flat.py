@@ -171,3 +171,32 @@ def map_slices(df, column: str, function: Callable, schema: str, most: int = PIE
             yield function(batch)
 
     return df.mapInArrow(run, schema)
+
+
+def group_starts(batch: pa.RecordBatch, keys: int) -> np.ndarray:
+    """First rows of the runs of equal values in the first ``keys`` columns; null equals null."""
+    changed = np.zeros(batch.num_rows, bool)
+    changed[0] = True
+    for column in batch.columns[:keys]:
+        a, b = column[:-1], column[1:]
+        differs = pc.fill_null(pc.not_equal(a, b), False).to_numpy(zero_copy_only=False)
+        changed[1:] |= differs | (a.is_null().to_numpy(zero_copy_only=False) != b.is_null().to_numpy(zero_copy_only=False))
+    return np.flatnonzero(changed)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by their first ``keys`` columns, in batches that split no group."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        last = int(group_starts(batch, keys)[-1])
+        goes_on = waiting and all(waiting[-1].column(k)[-1].as_py() == batch.column(k)[0].as_py() for k in range(keys))
+        if last or not goes_on:
+            done = [*waiting, batch.slice(0, last)]
+            if sum(b.num_rows for b in done):
+                yield pa.Table.from_batches(done).combine_chunks().to_batches()[0]
+            waiting = []
+        waiting.append(batch.slice(last))
+    if waiting:
+        yield pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]

@@ -192,17 +192,18 @@ def _tree_links(members: DataFrame, sets: DataFrame, labels: DataFrame, percent:
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     placed = labelled.join(roots, "token").withColumn("own", own).withColumn("other", other)
     placed = placed.select("token", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "key", "component")
-    rows = placed.join(sets.select("key", "n", "bits"), "key")
+    rows = placed.join(sets.select("key", "n", "bits"), "key").select("token", "i", "j", "key", "component", "n", "bits")
+    rows = rows.repartition("token", "i", "j").sortWithinPartitions("token", "i", "j", "n", "component")
 
-    def search(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("n", "ascending"), ("component", "ascending")])
-        key, component = table["key"].to_numpy(), table["component"].to_numpy()
-        bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(len(key), -1)
-        i, j = signature_tree.similar_pairs(bits, table["n"].to_numpy(), percent)
-        apart = component[i] != component[j]
-        return pa.table({"a": key[i[apart]], "b": key[j[apart]]})
-
-    return rows.groupBy("token", "i", "j").applyInArrow(search, "a long, b long").distinct()
+    def run(batches):
+        for batch in flat.whole_groups(batches, 3):
+            key, component, n = (batch.column(c).to_numpy() for c in ("key", "component", "n"))
+            bits = np.frombuffer(b"".join(batch.column("bits").to_pylist()), np.uint64).reshape(len(key), -1)
+            i, j = signature_tree.similar_pairs_in_groups(bits, n, np.append(flat.group_starts(batch, 3), len(key)), percent)
+            apart = component[i] != component[j]
+            yield pa.record_batch([pa.array(key[i[apart]]), pa.array(key[j[apart]])], ["a", "b"])
+
+    return rows.mapInArrow(run, "a long, b long").distinct()
 
 
 def _class_components(docs: DataFrame, sets: DataFrame, text: str, percent: int) -> DataFrame:

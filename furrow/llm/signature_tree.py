@@ -19,6 +19,8 @@ import numpy as np
 WORDS = 32
 #: Node pairs expanded in one step; it bounds the memory of a search.
 STEP = 1 << 15
+#: Up to this many sets are compared leaf by leaf, where a tree would save nothing.
+FEW = 32
 
 
 def bitmap(members: np.ndarray) -> bytes:
@@ -86,3 +88,27 @@ def similar_pairs(bits: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np
     if not found:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
+
+
+def similar_pairs_in_groups(bits: np.ndarray, sizes: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`similar_pairs` of each group of rows ``first[g]:first[g + 1]``.
+
+    Small groups, of which there are many, are tested together; every larger one has a tree.
+    """
+    count = np.diff(first)
+    end = np.repeat(first[1:], count)
+    later = np.where(np.repeat(count, count) <= FEW, end - np.arange(len(end)) - 1, 0)
+    i = np.repeat(np.arange(len(end)), later)
+    j = i + 1 + np.arange(len(i)) - np.repeat(np.cumsum(later) - later, later)
+    found = []
+    for a in range(0, len(i), STEP):
+        x, y = i[a : a + STEP], j[a : a + STEP]
+        keep = may_link(bits[x], sizes[x], bits[y], sizes[y], percent)
+        found.append((x[keep], y[keep]))
+    for g in np.flatnonzero(count > FEW):
+        a, b = first[g], first[g + 1]
+        x, y = similar_pairs(bits[a:b], sizes[a:b], percent)
+        found.append((x + a, y + a))
+    if not found:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return np.concatenate([x for x, _ in found]), np.concatenate([y for _, y in found])
