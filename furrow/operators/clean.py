@@ -72,8 +72,8 @@ def fit_means(df: DataFrame, columns: Sequence[str], exact: bool = True) -> dict
     """Mean, count of usable values and count of missing values per column, in one pass.
 
     ``exact`` sums floating columns as DECIMAL(38,18), so the means do not
-    depend on the order in which partial sums meet; it costs about 0.3 us per
-    value over a double sum.  ``exact=False`` uses Spark's double average.
+    depend on the order in which partial sums meet.  ``exact=False``, and values
+    too large for that type, use Spark's double average.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     aggs = []
@@ -84,7 +84,7 @@ def fit_means(df: DataFrame, columns: Sequence[str], exact: bool = True) -> dict
         aggs.append(F.count(F.when(missing_value(c, dtype), 1)).alias(f"m{i}"))
         if is_floating(dtype) and exact:
             as_decimal = F.col(c).try_cast(EXACT)
-            aggs.append(F.sum(F.when(ok, as_decimal)).alias(f"s{i}"))
+            aggs.append(F.try_sum(F.when(ok, as_decimal)).alias(f"s{i}"))  # null beyond 38 digits
             aggs.append(F.count(F.when(ok & as_decimal.isNull(), 1)).alias(f"o{i}"))
             aggs.append(F.avg(F.when(ok, F.col(c))).alias(f"a{i}"))
         else:

@@ -107,6 +107,10 @@ class LinearFit:
         return coef, intercept
 
 
+#: Spark's normal-equation solver takes this many slots; wider fits are iterative.
+MAX_NORMAL_SLOTS = 4096
+
+
 def fit_linear(
     train: DataFrame,
     layout: FeatureLayout,
@@ -121,8 +125,10 @@ def fit_linear(
     if not keep:
         raise ValueError("no feature slot is non-zero in the training rows")
     slicer = VectorSlicer(inputCol=features, outputCol=SLICED, indices=keep)
+    if len(keep) > MAX_NORMAL_SLOTS:
+        params = {"solver": "l-bfgs", "maxIter": 1000, "tol": 1e-12} | params
     lr = LinearRegression(
-        featuresCol=SLICED, labelCol=label, predictionCol=prediction, solver=params.pop("solver", "normal"), **params
+        featuresCol=SLICED, labelCol=label, predictionCol=prediction, **({"solver": "normal"} | params)
     )
     sliced_model = lr.fit(slicer.transform(train.select(features, label)))
     coef = [0.0] * layout.width
@@ -254,6 +260,8 @@ class GramStats:
     sum_yy: float
     xtx: np.ndarray
     xty: np.ndarray
+    #: Slots that differ between rows; a rounded variance can't tell.
+    varies: np.ndarray
 
     def centred(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
         """Population covariance of x, covariance of x and y, means."""
@@ -279,22 +287,29 @@ def gram_statistics(df: DataFrame, width: int, features: str = "features", label
         import numpy as np
         import pandas as pd
 
-        total = np.zeros((k, k))
+        total, low, high = np.zeros((k, k)), np.full(width, np.inf), np.full(width, -np.inf)
         for pdf in batches:
             if len(pdf) == 0:
                 continue
             x = np.stack(pdf["x"].to_numpy()) if width else np.zeros((len(pdf), 0))
             a = np.column_stack([x, pdf["y"].to_numpy(dtype=float), np.ones(len(pdf))])
             total += a.T @ a
-        yield pd.DataFrame({"pos": np.arange(k * k, dtype="int64"), "value": total.ravel()})
+            low, high = np.minimum(low, x.min(0)), np.maximum(high, x.max(0))
+        values = np.concatenate([total.ravel(), low, high])
+        yield pd.DataFrame({"pos": np.arange(len(values), dtype="int64"), "value": values})
 
     base = df.select(vector_to_array(F.col(features)).alias("x"), F.col(label).cast("double").alias("y"))
     blocks = base.mapInPandas(partial_gram, "pos long, value double")
-    summed = blocks.groupBy("pos").agg(F.sum("value").alias("value")).collect()
-    g = np.zeros(k * k)
-    for r in summed:
+    merged = (
+        F.when(F.col("pos") < k * k, F.sum("value"))
+        .when(F.col("pos") < k * k + width, F.min("value"))
+        .otherwise(F.max("value"))
+    )
+    g = np.zeros(k * k + 2 * width)
+    for r in blocks.groupBy("pos").agg(merged.alias("value")).collect():
         g[int(r["pos"])] = float(r["value"])
-    g = g.reshape(k, k)
+    low, high = g[k * k : k * k + width], g[k * k + width :]
+    g = g[: k * k].reshape(k, k)
     return GramStats(
         n=int(round(g[k - 1, k - 1])),
         sum_x=g[:width, k - 1].copy(),
@@ -302,6 +317,7 @@ def gram_statistics(df: DataFrame, width: int, features: str = "features", label
         sum_yy=float(g[width, width]),
         xtx=g[:width, :width].copy(),
         xty=g[:width, width].copy(),
+        varies=low < high,
     )
 
 
@@ -310,7 +326,7 @@ def penalised_fit(stats: GramStats, lam: float, alpha: float, tol: float = 1e-15
     cxx, cxy, mx, my = stats.centred()
     p = len(cxy)
     sd = np.sqrt(np.clip(np.diag(cxx), 0.0, None))
-    active = np.where(sd > 0)[0]
+    active = np.where(stats.varies & (sd > 0))[0]
     w = np.zeros(p)
     if len(active) == 0:
         return w, my

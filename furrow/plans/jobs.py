@@ -47,7 +47,7 @@ from furrow.operators.profile import (
 from furrow.plans.layers import bronze_layer as _bronze_layer
 from furrow.plans.layers import training_table as _training_table
 from furrow.plans.layers import fit_silver_means, imputed_columns
-from furrow.plans.stages import LayeredRun, layout_from_preparation
+from furrow.plans.stages import STAGES, LayeredRun, layout_from_preparation
 from furrow.session import data_files, new_run_root
 from furrow.sources.tables import read_partitioned, read_table, write_table
 from furrow.spec import CONSTANT_NUTRIENTS, CROP_YIELD, PipelineSpec
@@ -71,26 +71,33 @@ _RUNS: dict[tuple, LayeredRun] = {}
 _LOCK = threading.Lock()
 
 
-def _raw_signature(spark: SparkSession, path: str) -> tuple:
+def _raw_signature(spark: SparkSession, path: str) -> int:
+    """Changes when any file below ``path`` is added, removed or rewritten."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(jpath)
-    return (status.getLen(), status.getModificationTime())
+    files = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(jpath, True)
+    found = []
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hash(tuple(sorted(found)))
 
 
-def layered_run(spark: SparkSession, data_dir: str, upto: str, spec: PipelineSpec = CROP_YIELD) -> LayeredRun:
-    """A run whose layers are complete up to ``upto``, reused within the session."""
+def layered_run(spark: SparkSession, data_dir: str, upto: str, spec: PipelineSpec = CROP_YIELD, rewrite: bool = False) -> LayeredRun:
+    """A run whose layers are complete up to ``upto``.
+
+    Layers are reused within the session while no input file changes.  With
+    ``rewrite``, the stage ``upto`` itself runs again and replaces its earlier output.
+    """
     path = f"{data_dir.rstrip('/')}/{OBSERVATIONS}.parquet"
     key = (spark.sparkContext.applicationId, path, _raw_signature(spark, path), spec)
-    order = ("bronze", "silver", "gold", "train", "predict")
     with _LOCK:
         run = _RUNS.get(key)
         if run is None:
             run = LayeredRun(spark, spark.read.parquet(path), new_run_root(spark, "layers"), spec)
             _RUNS[key] = run
         done = run.complete_stages()
-        todo = [s for s in order[: order.index(upto) + 1] if s not in done]
+        todo = [s for s in STAGES[: STAGES.index(upto) + 1] if s not in done or (rewrite and s == upto)]
         if todo:
             reports = run.run(todo)
             failed = [r for r in reports if r.skipped.startswith("FAILED")]
@@ -216,16 +223,16 @@ def imputation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows plus the placeholders, persisted (overwriting) and read back."""
-    return layered_run(spark, data_dir, "bronze").bronze_table()
+    return layered_run(spark, data_dir, "bronze", rewrite=True).bronze_table()
 
 
 def silver_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Imputed and derived rows, persisted partitioned by crop and region, read back."""
-    return layered_run(spark, data_dir, "silver").silver_table()
+    return layered_run(spark, data_dir, "silver", rewrite=True).silver_table()
 
 
 def gold_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layered_run(spark, data_dir, "gold").gold_table()
+    return layered_run(spark, data_dir, "gold", rewrite=True).gold_table()
 
 
 def write_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,7 +249,7 @@ def write_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_silver_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layered_run(spark, data_dir, "silver").silver_table()
+    return layered_run(spark, data_dir, "silver", rewrite=True).silver_table()
 
 
 def silver_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,7 @@ def train_yield_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layered_run(spark, data_dir, "predict").predictions_table()
+    return layered_run(spark, data_dir, "predict", rewrite=True).predictions_table()
 
 
 def prediction_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ extra passes.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -67,7 +68,7 @@ class RunFolder:
     root: str
 
     def __getattr__(self, name: str) -> str:
-        if name in ("bronze", "silver", "means", "gold", "preparation", "model", "predictions"):
+        if name in ("bronze", "silver", "means", "gold", "preparation", "model", "predictions", "chain"):
             return f"{self.root.rstrip('/')}/{name}"
         raise AttributeError(name)
 
@@ -220,29 +221,50 @@ class LayeredRun:
         return read_table(self.spark, self.paths.predictions)
 
     # ------------------------------------------------------------ running
+    def chain(self) -> dict[str, list[str]]:
+        """For each finished stage, the id of its output and of the output it was built from."""
+        if not is_complete(self.spark, self.paths.chain):
+            return {}
+        return json.loads(read_text(self.spark, self.paths.chain))
+
+    def _link(self, stage: str, finished: bool) -> None:
+        """Record that ``stage`` finished or, before it writes, that its output is void.
+
+        Either way later stages no longer match: their outputs stem from another one.
+        """
+        chain = self.chain()
+        before = STAGES[: STAGES.index(stage)]
+        chain.pop(stage, None)
+        if finished:
+            chain[stage] = [uuid.uuid4().hex, chain[before[-1]][0] if before and before[-1] in chain else ""]
+        write_text(self.spark, self.paths.chain, json.dumps(chain))
+
     def run(self, stages=STAGES) -> list[StageReport]:
         """Run the named stages in order; stop at the first failure."""
         reports = []
         for stage in stages:
             try:
+                self._link(stage, finished=False)
                 if stage == "train":
                     report, _ = self.train()
                 else:
                     report = getattr(self, stage)()
+                self._link(stage, finished=True)
             except Exception as exc:
-                reports.append(StageReport(stage, None, None, f"FAILED: {type(exc).__name__}: {str(exc)[:200]}"))
+                reports.append(StageReport(stage, None, None, f"FAILED: {type(exc).__name__}: {exc}"))
                 break
             reports.append(report)
         self.reports.extend(reports)
         return reports
 
     def complete_stages(self) -> list[str]:
-        """Stages whose persisted output committed, in order, up to the first gap."""
-        done = []
+        """Stages whose output committed and stems from the stage before as it is now."""
+        done, chain, parent = [], self.chain(), ""
         for stage in STAGES:
-            if not self.paths.done(self.spark, stage):
+            if stage not in chain or chain[stage][1] != parent or not self.paths.done(self.spark, stage):
                 break
             done.append(stage)
+            parent = chain[stage][0]
         return done
 
     def restart(self, start: str) -> list[StageReport]:

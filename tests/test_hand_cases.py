@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from furrow.functions.columns import rename_present
 from furrow.functions.derive import row_mean
 from furrow.functions.hashing import unit_hash
+from pyspark.ml.linalg import Vectors
+
 from furrow.operators.clean import fit_means, impute_mean
+from furrow.operators.regression import gram_statistics, penalised_fit
 from furrow.operators.encode import fit_encoder
 from furrow.operators.regression import regression_metrics
 from furrow.sources.tables import read_partitioned, write_table
@@ -143,3 +146,16 @@ def test_exact_and_double_means_agree(spark):
     df = spark.createDataFrame([(0.1 * i,) for i in range(1000)], "x double")
     a, b = fit_means(df, ["x"])["x"].mean, fit_means(df, ["x"], exact=False)["x"].mean
     assert math.isclose(a, b, rel_tol=1e-12)
+
+
+def test_means_of_values_whose_sum_exceeds_the_exact_type(spark):
+    df = spark.createDataFrame([(9e19,), (9e19,)], "x double")
+    assert fit_means(df, ["x"])["x"].mean == 9e19
+
+
+def test_constant_slots_have_no_weight_in_penalised_fits(spark):
+    rows = [(Vectors.dense([500.1, float(i % 7)]), float(i % 7) * 2 + 0.1 * (i % 3)) for i in range(300)]
+    stats = gram_statistics(spark.createDataFrame(rows, ["features", "label"]), 2)
+    for alpha in (0.0, 0.5, 1.0):
+        weights, _ = penalised_fit(stats, 0.01, alpha)
+        assert weights[0] == 0 and weights[1] > 1

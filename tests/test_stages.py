@@ -1,7 +1,9 @@
 """The persisted stage runner: reports, stops and restarts."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from furrow.plans import jobs
 from furrow.plans.stages import LayeredRun
 from furrow.session import is_complete
 from furrow.spec import CROP_YIELD
@@ -104,3 +106,24 @@ def test_single_file_write_replaces_earlier_content(spark, small_dir):
     back = jobs.write_single_file(spark, small_dir)
     assert back.count() == raw(spark, small_dir).count()
     assert back.columns == jobs.bronze_layer(spark, small_dir).columns
+
+
+def test_a_rerun_stage_voids_the_later_ones(spark, small_dir, scratch):
+    table = raw(spark, small_dir)
+    assert len(LayeredRun(spark, table, scratch, CROP_YIELD).run()) == 5
+    doubled = LayeredRun(spark, table.unionByName(table), scratch, CROP_YIELD)
+    doubled.run(("bronze", "silver"))
+    assert doubled.complete_stages() == ["bronze", "silver"]
+    with pytest.raises(RuntimeError):
+        doubled.restart("train")
+    doubled.restart("gold")
+    assert doubled.predictions_table().count() == 2 * table.count()
+
+
+def test_layers_follow_a_folder_table_that_gains_a_file(spark, small_dir, scratch):
+    table = raw(spark, small_dir)
+    path = f"{scratch}/crop_observations.parquet"
+    table.write.parquet(f"{path}/day=1")
+    assert jobs.bronze_layer(spark, scratch).count() == table.count()
+    table.write.parquet(f"{path}/day=2")
+    assert jobs.bronze_layer(spark, scratch).count() == 2 * table.count()
