@@ -25,15 +25,18 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.unionByName(least.select("a", F.col("m").alias("b"))).distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node has one link at most and none leads on to a further node."""
+    ends = "inline(array(struct(a as node, 1 as up, 0 as down), struct(b as node, 0 as up, 1 as down)))"
+    nodes = links.selectExpr(ends).groupBy("node").agg((F.sum("up") + F.max("down")).alias("uses"))
+    return nodes.agg(F.max("uses")).first()[0] in (None, 1)
+
+
 def components(links: DataFrame) -> DataFrame:
     """From links (a, b) of long ids to rows (node, component) for every linked node but
     the smallest of each component; ``component`` is that smallest node."""
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    state = F.struct(F.count("*"), F.bit_xor(F.xxhash64("a", "b")))
-    before = None
     while True:
         links = written(_small_star(_large_star(links)), "components")
-        now = links.select(state).first()
-        if now == before:
+        if _settled(links):
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before = now

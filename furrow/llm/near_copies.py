@@ -46,24 +46,29 @@ def set_key(members: np.ndarray) -> int:
 
 
 def _sets(df: DataFrame, id_column: str, text: str) -> DataFrame:
-    """Rows (id, n, key) of each text's set, and rows (bucket, load) of shingle counts."""
+    """Rows (id, n, key, mark) of each text's set, and rows (bucket, load) of shingle counts.
+
+    ``mark`` is a hash of the text itself, by which later passes find a set's text unread.
+    """
     id_type = df.schema[id_column].dataType.simpleString()
+    names = ["id", "n", "key", "mark", "bucket", "load"]
 
     def run(batches):
         loads = np.zeros(1 << LOAD_BITS, np.int64)
-        for batch in flat.slices(batches, text):
-            sets = list(flat.shingle_sets(flat.words(batch.column(text))))
+        for batch in flat.slices(batches, "text"):
+            sets = list(flat.shingle_sets(flat.words(batch.column("text"))))
             loads += np.bincount((np.concatenate(sets) & np.uint64(len(loads) - 1)).astype(np.int64), minlength=len(loads))
             n, none = len(sets), pa.nulls(len(sets), pa.int64())
             sizes = np.fromiter(map(len, sets), np.int64, n)
             keys = np.fromiter((set_key(s) if len(s) else 0 for s in sets), np.int64, n)
-            yield pa.record_batch([batch.column(id_column), pa.array(sizes), pa.array(keys), none, none], ["id", "n", "key", "bucket", "load"])
+            yield pa.record_batch([batch.column("id"), pa.array(sizes), pa.array(keys), batch.column("mark"), none, none], names)
         used = np.flatnonzero(loads)
         if len(used):
-            ids, none = pa.nulls(len(used), batch.column(id_column).type), pa.nulls(len(used), pa.int64())
-            yield pa.record_batch([ids, none, none, pa.array(used), pa.array(loads[used])], ["id", "n", "key", "bucket", "load"])
+            ids, none = pa.nulls(len(used), batch.column("id").type), pa.nulls(len(used), pa.int64())
+            yield pa.record_batch([ids, none, none, none, pa.array(used), pa.array(loads[used])], names)
 
-    return df.select(id_column, text).mapInArrow(run, f"id {id_type}, n long, key long, bucket long, load long")
+    rows = df.select(F.col(id_column).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("mark"))
+    return rows.mapInArrow(run, f"id {id_type}, n long, key long, mark long, bucket long, load long")
 
 
 def bucket_ranks(sets: DataFrame) -> np.ndarray:
@@ -123,24 +128,23 @@ def _root_members(docs: DataFrame, text: str, percent: int, ranks) -> DataFrame:
     return written(_prefixes(docs, text, percent, ranks, only).join(roots, "token").distinct(), "root-members")
 
 
-def _signatures(docs: DataFrame, text: str, ranks, keys: DataFrame, whole: bool = False) -> DataFrame:
+def _signatures(docs: DataFrame, text: str, ranks, marks: DataFrame, keys: DataFrame, whole: bool = False) -> DataFrame:
     """Rows (key, n, bits) of the named classes and few others; ``bits`` is the bitmap of
-    the set or, if ``whole``, its sorted members."""
-    only = docs.sparkSession.sparkContext.broadcast(key_filter(keys, F.col("key")))
+    the set or, if ``whole``, its sorted members.  Of each class, one text is read."""
+    only = docs.sparkSession.sparkContext.broadcast(key_filter(marks.join(keys, "key"), F.col("mark")))
     pack = np.ndarray.tobytes if whole else signature_tree.bitmap
 
     def run(batches):
-        for classes in _classes(batches, text, ranks.value):
-            held = may_hold(only.value, np.array([key for key, _ in classes]).view(np.uint64))
-            rows = [(key, len(members), pack(members)) for (key, members), h in zip(classes, held) if h]
-            if rows:
-                columns = zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary()))
-                yield pa.record_batch([pa.array(c, t) for c, t in columns], ["key", "n", "bits"])
+        named = (batch.filter(pa.array(may_hold(only.value, batch.column("mark").to_numpy().view(np.uint64)))) for batch in batches)
+        for classes in _classes(named, "text", ranks.value):
+            columns = zip(zip(*((key, len(members), pack(members)) for key, members in classes)), (pa.int64(), pa.int64(), pa.binary()))
+            yield pa.record_batch([pa.array(c, t) for c, t in columns], ["key", "n", "bits"])
 
-    return written(docs.select(text).mapInArrow(run, "key long, n long, bits binary").dropDuplicates(["key"]), "signatures")
+    texts = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("mark"))
+    return written(texts.mapInArrow(run, "key long, n long, bits binary").dropDuplicates(["key"]), "signatures")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, text: str, ranks, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, text: str, ranks, marks: DataFrame, percent: int) -> DataFrame:
     """The pairs of classes whose whole sets are similar enough."""
 
     def similar(x: np.ndarray, y: np.ndarray) -> bool:
@@ -150,7 +154,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, text: str, ranks, percent: int)
 
     pairs = written(pairs, "candidates")
     keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    sets = _signatures(docs, text, ranks, keys, whole=True).select("key", "bits")
+    sets = _signatures(docs, text, ranks, marks, keys, whole=True).select("key", "bits")
     both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
 
     def run(batches):
@@ -210,11 +214,12 @@ def _class_components(docs: DataFrame, sets: DataFrame, text: str, percent: int)
     """Rows (node, component) of set keys, for classes linked with another class."""
     context = docs.sparkSession.sparkContext
     ranks = context.broadcast(bucket_ranks(sets))
+    marks = written(sets.where("n > 0").groupBy("key").agg(F.min("mark").alias("mark")), "marks")
     members = _root_members(docs, text, percent, ranks)
-    sets = _signatures(docs, text, ranks, members.select("key").distinct())
-    links = written(_verified(_first_links(members, sets, percent), docs, text, ranks, percent), "links")
-    more = _verified(_tree_links(members, sets, components(links), percent), docs, text, ranks, percent)
-    return components(written(links.unionByName(more), "links"))
+    sets = _signatures(docs, text, ranks, marks, members.select("key").distinct())
+    labels = components(_verified(_first_links(members, sets, percent), docs, text, ranks, marks, percent))
+    more = _verified(_tree_links(members, sets, labels, percent), docs, text, ranks, marks, percent)
+    return components(written(labels.toDF("a", "b").unionByName(more), "links"))
 
 
 def similarity_components(docs: DataFrame, id_column: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
