@@ -40,7 +40,7 @@ from furrow.operators.regression import (
 from furrow.plans.jobs import REQUESTS, LINES, layered_run, observations, table
 from furrow.plans.layers import bronze_layer, fit_silver_means, gold_layer, silver_layer
 from furrow.plans.layers import prediction_view as _prediction_view
-from furrow.plans.preparation import score_raw
+from furrow.plans.preparation import load_model, save_model, score_raw, scoring_unit
 from furrow.plans.stages import layout_from_preparation
 from furrow.session import checkpoint_dir, is_complete, new_run_root, spread
 from furrow.sources.landing import parse_landed_lines, quarantined_records, record_counts, valid_records
@@ -358,14 +358,22 @@ def unseeded_train_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_without_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out metrics of :func:`fit_without_leakage` over the observations."""
+    return fit_without_leakage(spark, observations(spark, data_dir), new_run_root(spark, "no-leakage"))
+
+
+def fit_without_leakage(spark: SparkSession, raw: DataFrame, root: str, spec: PipelineSpec = CROP_YIELD) -> DataFrame:
     """Split first; means and category numbering from training rows only; the
-    label never imputed and unlabelled rows left out of fitting and metrics."""
-    spec = CROP_YIELD
-    staged = bronze_layer(spread(observations(spark, data_dir)), spec).withColumn("is_test", _test_flag(spec))
+    label never imputed and unlabelled rows left out of fitting and metrics.
+
+    The preparation and model are saved as ``root/unit``, which scores raw rows.
+    """
+    staged = bronze_layer(spread(raw), spec).withColumn("is_test", _test_flag(spec))
+    inputs = {c for d in spec.derivations for c in d.inputs}
+    used = {spec.key, spec.target, "is_test", *spec.categoricals, *spec.numerics, *inputs}
     # every fit below makes a pass: read a written bronze, not its lineage
-    path = f"{new_run_root(spark, 'no-leakage')}/bronze"
-    write_table(staged, path)
-    bronze = read_table(spark, path)
+    write_table(staged.select(*(c for c in staged.columns if c in used)), f"{root}/bronze")
+    bronze = read_table(spark, f"{root}/bronze")
     train_raw = bronze.where(~F.col("is_test"))
     means = fit_silver_means(train_raw, spec, impute_target=False)
     prepared, _ = silver_layer(bronze, spec, means)
@@ -377,6 +385,7 @@ def train_without_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = encoder.transform(labelled).select(spec.key, "is_test", "features", y.cast("double").alias("label"))
     train = encoded.where(~F.col("is_test"))
     fit = fit_linear(train, layout)
+    save_model(scoring_unit(spec, means, encoder, fit.model), f"{root}/unit")
     return split_metrics(score(fit.model, encoded), F.col("is_test"))
 
 
@@ -417,18 +426,26 @@ def unseen_categories_in_requests(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save preparation and model as one unit, load it, and compare scores.
+    """Fit preparation and model, save them as one unit, load it, and compare its
+    scores with those of the unit that never left memory."""
+    run = layered_run(spark, data_dir, "gold")
+    means = fit_silver_means(run.bronze_table(), CROP_YIELD)
+    _, fitted = gold_layer(run.silver_table(), CROP_YIELD)
+    fit = fit_linear(run.gold_table().where(~_test_flag()), fitted.layout)
+    in_memory = scoring_unit(CROP_YIELD, means, fitted.encoder, fit.model)
+    path = f"{new_run_root(spark, 'unit')}/unit"
+    save_model(in_memory, path)
+    return score_differences(in_memory, load_model(path), observations(spark, data_dir))
+
+
+def score_differences(in_memory: PipelineModel, loaded: PipelineModel, raw: DataFrame) -> DataFrame:
+    """One row: ``n_rows`` of ``raw``, ``n_differ`` that the units score differently, and the
+    ``width`` of the loaded unit's features.
 
     Both units score the same rows in one narrow plan: the raw columns ride
     along in a struct through the in-memory unit and feed the loaded one, so
     no join or shuffle is needed.
     """
-    run = layered_run(spark, data_dir, "train")
-    in_memory = run.unit()
-    path = f"{new_run_root(spark, 'unit')}/unit"
-    in_memory.write().overwrite().save(path)
-    loaded = PipelineModel.load(path)
-    raw = observations(spark, data_dir)
     carried = raw.withColumn("_raw", F.struct(*[F.col(f"`{c}`") for c in raw.columns]))
     first = in_memory.transform(carried).select("_raw", F.col("prediction").alias("p_memory"))
     both = loaded.transform(first.select("_raw.*", "p_memory"))
@@ -506,6 +523,11 @@ def train_from_raw(spark: SparkSession, raw: DataFrame, spec: PipelineSpec = CRO
     return split_metrics(score(run.model(), run.gold_table()), _test_flag(spec))
 
 
+def train_from_landed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The layered run with the valid landed CSV records as its raw table."""
+    return train_from_raw(spark, valid_records(_parsed_landing(spark, data_dir)).drop("file_name", "line_no"))
+
+
 def restart_from(spark: SparkSession, raw: DataFrame, root: str, start: str, spec: PipelineSpec = CROP_YIELD) -> DataFrame:
     """Resume a stopped run persisted under ``root`` at ``start``; returns the predictions."""
     from furrow.plans.stages import LayeredRun

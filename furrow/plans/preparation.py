@@ -105,6 +105,12 @@ class Derivations(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         return out
 
 
+def scoring_unit(spec: PipelineSpec, means: dict[str, ColumnMean], encoder: PipelineModel, model: PipelineModel) -> PipelineModel:
+    """Raw rows in, prediction out: one unit from the fitted parts in memory."""
+    head = [PlaceholderColumns.from_spec(spec), MeanFill.from_means(means), Derivations.from_spec(spec)]
+    return PipelineModel([*head, *encoder.stages, *model.stages])
+
+
 def score_raw(unit: PipelineModel, df: DataFrame, key: str | None = None) -> DataFrame:
     """Score raw rows; ``key`` names the column that keys the placeholders
     when it is not the training key (for example a request id)."""

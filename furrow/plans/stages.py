@@ -9,6 +9,7 @@ Layout of a run folder::
     preparation/   placeholders, means, derivations and category levels as
                    one JSON document; the stages are rebuilt from it
     model/         PipelineModel: full-rank slice and linear regression
+    metrics/       the model's row counts, RMSE and R^2 on hold-out rows
     predictions/   Parquet
 
 The scoring unit (preparation followed by the model) is assembled from the
@@ -68,7 +69,7 @@ class RunFolder:
     root: str
 
     def __getattr__(self, name: str) -> str:
-        if name in ("bronze", "silver", "means", "gold", "preparation", "model", "predictions", "chain"):
+        if name in ("bronze", "silver", "means", "gold", "preparation", "model", "metrics", "predictions", "chain"):
             return f"{self.root.rstrip('/')}/{name}"
         raise AttributeError(name)
 
@@ -202,8 +203,13 @@ class LayeredRun:
     def train(self) -> tuple[StageReport, DataFrame]:
         layout = layout_from_preparation(self.preparation())
         result = train_layer(self.gold_table(), layout, self.spec)
+        write_table(result.metrics, self.paths.metrics)
         save_model(result.fit.model, self.paths.model)
-        return StageReport("train", result.fit.n_train, layout.width), result.metrics
+        return StageReport("train", result.fit.n_train, layout.width), self.metrics_table()
+
+    def metrics_table(self) -> DataFrame:
+        """``n_train, n_test, rmse, r2`` of the saved model."""
+        return read_table(self.spark, self.paths.metrics)
 
     def model(self) -> PipelineModel:
         return load_model(self.paths.model)
