@@ -8,9 +8,10 @@ training didn't have.
 * Counts of all words in all training texts are one grouped sum in Spark.  The frequent
   head of that table is broadcast; the long tail is joined.
 * The unit model is log-bilinear: embeddings of the two context units add up to a
-  prediction that is multiplied with the embedding of every unit.  It is trained in numpy
-  with noise-contrastive estimation, on windows drawn evenly from all training texts, and
-  normalised over all units when it scores.
+  prediction that is multiplied with the embedding of every unit.  Every position of every
+  training text trains it, with noise-contrastive estimation in numpy: each task trains a
+  copy on its own texts, and the copies are averaged after each round.  It is normalised
+  over all units when it scores.
 
 Tokens are words with ``A-Z`` lower-cased, and one end for each text.  Defined results for
 odd rows: a null or empty text is its end alone; repeated rows are each scored; without
@@ -35,8 +36,10 @@ FREQUENT, ENDINGS = 256, 256
 UNITS = FREQUENT + ENDINGS
 #: Words in the broadcast head of the count table.
 HEAD = 500_000
-#: Training windows drawn from all texts together, about.
-WINDOWS = 1_000_000
+#: Numbers in the embedding of a unit.
+SIZE = 24
+#: Tasks that add up the trained copies; as many sums are collected.
+SUMS = 16
 #: The key of the end of a text.
 END = 0
 
@@ -76,6 +79,8 @@ class Lexicon:
     #: Per unit, log10 of the share of one occurrence of a known word, and of all unknown words.
     known: np.ndarray
     unknown: np.ndarray
+    #: Per unit, its share of all training tokens, smoothed.
+    share: np.ndarray
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         place = np.minimum(np.searchsorted(self.keys, keys), max(len(self.keys) - 1, 0))
@@ -101,7 +106,7 @@ def lexicon(counts: DataFrame) -> Lexicon:
     with np.errstate(divide="ignore"):
         known, unknown = np.log10((1 - new) / np.maximum(total, 1)), np.log10(new)
     order = np.argsort(keys)
-    return Lexicon(keys[order], n[order], unit[order], whole, distinct, known, unknown)
+    return Lexicon(keys[order], n[order], unit[order], whole, distinct, known, unknown, (total + 0.5) / (total + 0.5).sum())
 
 
 def _tokens(found: flat.Words, words: Lexicon) -> tuple[np.ndarray, ...]:
@@ -119,21 +124,6 @@ def _tokens(found: flat.Words, words: Lexicon) -> tuple[np.ndarray, ...]:
     return tokens, before, second, at, held, place
 
 
-def _windows(docs: DataFrame, text: str, words, share: float) -> np.ndarray:
-    """(second last, last, next) units at a share of all positions."""
-
-    def run(batches):
-        for batch in flat.slices(batches, text):
-            found = flat.words(batch.column(text))
-            tokens, before, second, *_ = _tokens(found, words.value)
-            seed = int(np.bitwise_xor.reduce(found.key)) if len(found.key) else 0
-            keep = np.random.default_rng(seed).random(len(tokens)) < share
-            yield pa.record_batch([pa.array(x[keep].astype(np.int16)) for x in (second, before, tokens)], ["a", "b", "c"])
-
-    found = docs.select(text).mapInArrow(run, "a short, b short, c short").toArrow()
-    return np.stack([found[c].to_numpy() for c in "abc"], 1).astype(np.int64)
-
-
 @dataclass
 class LogBilinear:
     """Unit probabilities: softmax over units of (second[a] + last[b]) . out + bias."""
@@ -142,6 +132,14 @@ class LogBilinear:
     last: np.ndarray
     out: np.ndarray
     bias: np.ndarray
+    #: Positions of the training texts in a round.
+    positions: int = 0
+
+    @classmethod
+    def of(cls, values: np.ndarray) -> LogBilinear:
+        """The model whose parameters are views of one flat array."""
+        *embeddings, bias = np.split(values, [UNITS * SIZE * k for k in (1, 2, 3)])
+        return cls(*(x.reshape(UNITS, SIZE) for x in embeddings), bias)
 
     def normalise(self) -> None:
         """Store, for every context, the log of the sum over all units."""
@@ -156,31 +154,76 @@ class LogBilinear:
         return (score - self.log_sum[second, last]) / np.log(10)
 
 
-def train_units(windows: np.ndarray, size: int = 24, noise: int = 64, batch: int = 2048, rounds: int = 2, rate: float = 0.15) -> LogBilinear:
-    """Noise-contrastive estimation with AdaGrad: tell each next unit from draws of the
-    unigram distribution, a set of which every batch shares."""
-    rng = np.random.default_rng(7)
-    share = np.bincount(windows[:, 2], minlength=UNITS) + 0.5
-    share /= share.sum()
-    model = LogBilinear(*(rng.normal(0, 0.1, (UNITS, size)).astype(np.float32) for _ in range(3)), np.log(share).astype(np.float32))
+def _sums(units: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The sum of the rows of ``values`` that belong to each unit."""
+    places = units[:, None] * SIZE + np.arange(SIZE)
+    return np.bincount(places.ravel(), values.ravel(), UNITS * SIZE)
+
+
+def learn(state: np.ndarray, windows: np.ndarray, share: np.ndarray, rng: np.random.Generator, noise: int = 64, batch: int = 2048, rate: float = 0.15) -> None:
+    """Train ``state``, the parameters and their AdaGrad sums, on rows (second last, last, next) of units.
+
+    Noise-contrastive estimation: tell each next unit from draws of the unigram
+    distribution, a set of which every batch shares.
+    """
+    values, squares = state
+    model = LogBilinear.of(values)
     log_noise = np.log(noise * share).astype(np.float32)
-    squares = [np.full_like(x, 1e-3) for x in (model.second, model.last, model.out, model.bias)]
-    one = np.eye(UNITS, dtype=np.float32)
-    for _ in range(rounds):
-        for rows in np.array_split(rng.permutation(len(windows)), max(1, len(windows) // batch)) if len(windows) else ():
-            a, b, c = windows[rows].T
-            fake = rng.choice(UNITS, noise, p=share)
-            context = model.second[a] + model.last[b]
-            real_score = np.einsum("ij,ij->i", context, model.out[c]) + model.bias[c] - log_noise[c]
-            fake_score = context @ model.out[fake].T + model.bias[fake] - log_noise[fake]
-            up, down = 1 / (1 + np.exp(real_score)), -1 / (1 + np.exp(-fake_score))
-            to_context = up[:, None] * model.out[c] + down @ model.out[fake]
-            real, drawn = one[c], one[fake]
-            steps = (one[a].T @ to_context, one[b].T @ to_context, real.T @ (up[:, None] * context) + drawn.T @ (down.T @ context), real.T @ up + drawn.T @ down.sum(0))
-            for value, square, step in zip((model.second, model.last, model.out, model.bias), squares, steps):
-                step = step / len(rows) * 32
-                square += step * step
-                value += rate * step / np.sqrt(square)
+    for rows in np.array_split(rng.permutation(len(windows)), max(1, len(windows) // batch)):
+        a, b, c = windows[rows].T
+        fake = rng.choice(UNITS, noise, p=share)
+        context, out, drawn = model.second[a] + model.last[b], model.out[c], model.out[fake]
+        real_score = np.einsum("ij,ij->i", context, out) + model.bias[c] - log_noise[c]
+        fake_score = context @ drawn.T + (model.bias[fake] - log_noise[fake])
+        up, down = 1 / (1 + np.exp(real_score)), -1 / (1 + np.exp(-fake_score))
+        to_context = up[:, None] * out + down @ drawn
+        to_out = _sums(c, up[:, None] * context) + _sums(fake, down.T @ context)
+        to_bias = np.bincount(c, up, UNITS) + np.bincount(fake, down.sum(0), UNITS)
+        step = np.concatenate((_sums(a, to_context), _sums(b, to_context), to_out, to_bias)).astype(np.float32)
+        step *= 32 / max(len(rows), batch)
+        squares += step * step
+        values += rate * step / np.sqrt(squares)
+
+
+def train_units(docs: DataFrame, text: str, words, rounds: int = 2) -> LogBilinear:
+    """The unit model of all positions of ``docs``; ``words`` is their broadcast lexicon.
+
+    In each round every task trains a copy on its texts.  The next round starts from the
+    mean of the copies, weighted by their positions.
+    """
+    start = np.random.default_rng(7).normal(0, 0.1, 3 * UNITS * SIZE)
+    state = np.stack((np.append(start, np.log(words.value.share)), np.full(len(start) + UNITS, 1e-3))).astype(np.float32)
+    schema = "n long, state binary"
+
+    def add_up(batches):
+        n, total = 0, np.zeros(state.size)
+        for batch in batches:
+            for k, own in zip(batch.column("n").to_pylist(), batch.column("state")):
+                n, total = n + k, total + np.frombuffer(own.as_buffer(), np.float64)
+        if n:
+            yield pa.record_batch([pa.array([n]), pa.array([total.tobytes()])], ["n", "state"])
+
+    positions = 0
+    for k in range(rounds):
+        begin = docs.sparkSession.sparkContext.broadcast(state)
+
+        def run(batches, begin=begin, k=k):
+            n, own = 0, begin.value.copy()
+            for batch in flat.slices(batches, text):
+                found = flat.words(batch.column(text))
+                tokens, before, second, *_ = _tokens(found, words.value)
+                seed = int(np.bitwise_xor.reduce(found.key)) if len(found.key) else 0
+                learn(own, np.stack((second, before, tokens), 1), words.value.share, np.random.default_rng([seed, k]))
+                n += len(tokens)
+            if n:
+                yield pa.record_batch([pa.array([n]), pa.array([(own.ravel() * np.float64(n)).tobytes()])], ["n", "state"])
+
+        copies = docs.select(text).mapInArrow(run, schema).repartition(SUMS).mapInArrow(add_up, schema)
+        for total in add_up(copies.toArrow().to_batches()):
+            positions = total.column("n")[0].as_py()
+            state = (np.frombuffer(total.column("state")[0].as_buffer(), np.float64) / positions).reshape(state.shape).astype(np.float32)
+    model = LogBilinear.of(state[0])
+    model.positions = positions
     model.normalise()
     return model
 
@@ -195,8 +238,7 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> Dat
     counts = written(word_counts(training, text), "word-counts")
     words = lexicon(counts)
     shared = context.broadcast(words)
-    model = train_units(_windows(training, text, shared, min(1.0, WINDOWS / max(words.total, 1))))
-    units = context.broadcast(model)
+    units = context.broadcast(train_units(training, text, shared))
     carried = [c for c in docs.columns if c != text]
     measures = "n_tokens long, n_known long, base double, model double, rare array<struct<key:bigint,unknown:double>>"
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from furrow.llm import bpe, chat, decontaminate, language, main_text, near_copies, quality, range_coder, repeated_passages, scoring, signature_tree, token_files
+from furrow.llm import bpe, chat, decontaminate, flat, language, main_text, near_copies, quality, range_coder, repeated_passages, scoring, signature_tree, token_files
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, quality string, set_key int, removed string, token_ids int, language int"
@@ -177,6 +177,16 @@ def test_word_count_scores_equal_a_plain_count(docs, monkeypatch):
         assert row.base_score == pytest.approx(base) and -1e9 < row.score < 0
 
 
+def test_unit_model_is_trained_on_every_position(spark):
+    docs = spark.range(300).select(F.repeat(F.lit("one two three four "), 1250).alias("text"))
+    words = scoring.lexicon(scoring.word_counts(docs, "text"))
+    model = scoring.train_units(docs, "text", spark.sparkContext.broadcast(words))
+    assert model.positions == words.total == 300 * 5001
+    one, two, three, four = (int(words.units[words.find(flat.words(pa.array([w])).key)[1]][0]) for w in "one two three four".split())
+    after = [model.log10(np.array([one]), np.array([two]), np.array([u]))[0] for u in (one, two, three, four)]
+    assert np.argmax(after) == 2 and after[2] > np.log10(0.9)
+
+
 def test_range_coder_round_trip_and_damage():
     rng = np.random.default_rng(3)
     for ids in ([], [65535], rng.integers(0, 65536, 3000), np.zeros(2500, int), np.tile(rng.integers(0, 50000, 40), 60)):
