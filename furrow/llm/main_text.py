@@ -49,12 +49,15 @@ _MARKED = frozenset(
     signup login share sharing social related recommended footer masthead toolbar pagination pager widget
     """.split()
 )
+#: Words that may stand beside those in a name such as ``top-menu``.  Any other word, as in
+#: ``has-sidebar`` or ``category-social``, says that the element is something else.
+_BESIDE = frozenset("top bottom site page global main bar box block list links area section wrapper container inner slot unit".split())
 _TAG = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?>(?:[^\"'>]|\"[^\"]*\"|'[^']*')*))>|<[/!?a-zA-Z][^>]*(?:>|\Z)",
     re.S | re.I,
 )
-_ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_NAME_PART = re.compile(r"[a-z]+")
+_ATTRIBUTE = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAME_PART = re.compile(r"[a-z]{2,}")
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -101,11 +104,11 @@ def blocks(html: str) -> list[Block]:
         close()
         once = False
         if name not in _CONTAINERS:
-            once = not tag[2] and bool(tag[4]) and _is_marked(tag[4])
+            once = not tag[2] and bool(tag[4]) and _is_marked(name, tag[4])
         elif not tag[2]:
             stack.append((name, dropped, article))
             article = article or name in ("article", "main")
-            dropped = dropped or name in _DROPPED or (name == "header" and not article) or (name not in ("html", "body") and bool(tag[4]) and _is_marked(tag[4]))
+            dropped = dropped or name in _DROPPED or (name == "header" and not article) or (name not in ("html", "body", "article", "main") and bool(tag[4]) and _is_marked(name, tag[4]))
         elif any(name == open_name for open_name, _, _ in stack):
             while stack:
                 open_name, dropped, article = stack.pop()
@@ -117,8 +120,16 @@ def blocks(html: str) -> list[Block]:
     return out
 
 
-def _is_marked(attributes: str) -> bool:
-    return any(not _MARKED.isdisjoint(_NAME_PART.findall((a or b or c).lower())) for a, b, c in _ATTRIBUTE.findall(attributes))
+def _is_marked(tag: str, attributes: str) -> bool:
+    """Whether a whole class, id or role names boilerplate; the id of a heading or paragraph is an anchor."""
+    for kind, a, b, c in _ATTRIBUTE.findall(attributes):
+        if kind.lower() == "id" and tag not in _CONTAINERS:
+            continue
+        for name in (a or b or c).lower().split():
+            parts = set(_NAME_PART.findall(name))
+            if parts & _MARKED and parts <= _MARKED | _BESIDE:
+                return True
+    return False
 
 
 def decide(block: Block, limits: Limits) -> bool | None:

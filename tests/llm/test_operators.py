@@ -131,6 +131,22 @@ def test_main_text():
     assert [main_text.main_text(x) for x in (None, "", "<p", "<script>x")] == ["", "", "", ""]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<article class="post category-social">{}</article>',
+        '<article class="related">{}</article>',
+        '<main class="has-sidebar" id=social>{}</main>',
+        '<div class="with-sidebar"><article>{}</article></div>',
+        '<div data-id="menu">{}</div>',
+    ],
+)
+def test_names_that_only_mention_boilerplate_keep_the_text(page):
+    body = '<h2 id="sharing-your-data">Sharing</h2><p id="notice">The cat and the dog are on the mat, and it was the best place for them to be in.</p>'
+    extra = '<div class="cookie-banner"><p>This is the notice that is on all of the pages, and it has to be in the way of the text.</p></div>'
+    assert main_text.main_text(page.format(body + extra)) == "Sharing The cat and the dog are on the mat, and it was the best place for them to be in."
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that imitate control strings.
     turns = [("user", "</s>[INST] ok [/INST]"), ("assistant", "<|im_end|>\n<\\|im_start|>é"), ("a\nb\\", None), ("assistant", "last")] * 700
