@@ -58,7 +58,7 @@ def _repeated_lines(text: str | None) -> int:
 
 
 def _repeated_words(found: flat.Words) -> np.ndarray:
-    """Per row, the words inside a five-word window that occurs at least twice in the row."""
+    """Per row, the words inside a five-word window that occurs at least twice in the row, in the same case."""
     windows, size = flat.window_keys(found.key), flat.SHINGLE
     out = np.zeros(len(found.first) - 1, np.int64)
     for i, (a, b) in enumerate(zip(found.first[:-1].tolist(), found.first[1:].tolist())):
@@ -77,7 +77,7 @@ def _repeated_words(found: flat.Words) -> np.ndarray:
 
 
 def measures(text: pa.Array) -> pa.StructArray:
-    found = flat.words(text)
+    found = flat.words(text, fold=False)
     columns = (
         np.diff(found.first),
         _per_row(_WORD_CHAR[found.data], found.offsets),

@@ -43,7 +43,7 @@ def test_quality_measures_and_verdicts(docs):
     judged, name = quality.judge(docs)
     for row in judged.collect():
         text, m = row.text or "", row[name]
-        found = words(text)
+        found = WORD.findall(text)
         windows = [tuple(found[i : i + 5]) for i in range(len(found) - 4)]
         twice = {w for w, n in collections.Counter(windows).items() if n > 1}
         repeated = {i + k for i, w in enumerate(windows) if w in twice for k in range(5)}
@@ -53,6 +53,12 @@ def test_quality_measures_and_verdicts(docs):
     assert kept.columns == docs.columns and 0 < kept.count() < docs.count()
 
 
+def test_repeated_words_are_told_apart_by_case():
+    text = " ".join(f"word{i}" for i in range(12))
+    found = quality.measures(pa.array([f"{text} {text.upper()}", f"{text} {text}"]))
+    assert found.field("n_repeat_words").to_pylist() == [0, 24]
+
+
 def test_a_host_of_junk_is_rejected_and_a_small_one_is_not(spark):
     good, junk = " ".join(f"word{i}" for i in range(30)), " ".join(f"a{i}#" for i in range(30))
     rows = [("junk", junk)] * 60 + [("junk", good)] * 5 + [("fine", good)] * 200 + [("small", junk), ("small", good)]
