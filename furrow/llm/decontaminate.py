@@ -80,11 +80,22 @@ def seeds(ids: list, texts: list[str | None]) -> Seeds:
     return Seeds(ids, found.key, found.first, hashes[order], place[order], known)
 
 
-def _agreeing_stretch(equal: np.ndarray) -> tuple[int, int]:
-    """The stretch with the best score, where a match earns what makes PERCENT break even."""
+def _agreeing_stretch(equal: np.ndarray, from_start: bool, to_end: bool) -> tuple[int, int]:
+    """The longest stretch in which PERCENT of the words agree.
+
+    It starts and ends on agreeing words, or at the item's own start and end where
+    ``equal`` has them.
+    """
     score = np.concatenate(([0], np.cumsum(np.where(equal, 100 - PERCENT, -PERCENT))))
-    end = int(np.argmax(score - np.minimum.accumulate(score)))
-    return int(np.argmin(score[: end + 1])), end
+    starts, ends = np.append(equal, False), np.append(False, equal)
+    starts[0] |= from_start
+    ends[-1] |= to_end
+    # The best score of an end at each place or later; a start reaches the last one not below its own.
+    best = np.maximum.accumulate(np.where(ends, score, -100 * len(score))[::-1])[::-1]
+    reach = np.searchsorted(-best[1:], -score, "right")
+    length = np.where(starts, reach - np.arange(len(score)), 0)
+    at = int(np.argmax(length))
+    return at, at + max(int(length[at]), 0)
 
 
 def matches(found: flat.Words, block: Seeds, min_words: int) -> list[tuple[int, int, int, int]]:
@@ -105,7 +116,7 @@ def matches(found: flat.Words, block: Seeds, min_words: int) -> list[tuple[int,
             continue
         seen.add((row, item, shift))
         a, b = max(found.first[row], block.first[item] + shift), min(found.first[row + 1], block.first[item + 1] + shift)
-        x, y = _agreeing_stretch(found.key[a:b] == block.key[a - shift : b - shift])
+        x, y = _agreeing_stretch(found.key[a:b] == block.key[a - shift : b - shift], a - shift == block.first[item], b - shift == block.first[item + 1])
         if y - x >= min(min_words, block.first[item + 1] - block.first[item]) and y - x > np.diff(best.get((row, item), (0, 0)))[0]:
             best[row, item] = (int(a + x), int(a + y))
     return [(row, item, *span) for (row, item), span in sorted(best.items())]

@@ -123,6 +123,25 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
     assert decontaminate.leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_passages_are_found_wherever_a_word_is_replaced():
+    item = [f"b{i}" for i in range(13)]
+    block = decontaminate.seeds([7], [" ".join(item)])
+    texts = [" ".join(["x", *item[:i], "other", *item[i + 1 :], "y"]) for i in range(13)]
+    found = decontaminate.folded_words(pa.array(texts))
+    spans = [(row, a - found.first[row], b - found.first[row]) for row, _, a, b in decontaminate.matches(found, block, 13)]
+    assert spans == [(i, 1, 14) for i in range(13)]
+
+
+def test_agreeing_stretch_equals_a_plain_search():
+    rng = np.random.default_rng(4)
+    for _ in range(300):
+        equal, (start, end) = rng.random(rng.integers(1, 40)) < rng.choice([0.5, 0.8, 0.9]), rng.random(2) < 0.5
+        n = len(equal)
+        fits = [y - x for x in range(n) for y in range(x + 1, n + 1) if 5 * equal[x:y].sum() >= 4 * (y - x) and (equal[x] or (start and x == 0)) and (equal[y - 1] or (end and y == n))]
+        x, y = decontaminate._agreeing_stretch(equal, start, end)
+        assert y - x == max(fits, default=0) and 5 * equal[x:y].sum() >= 4 * (y - x)
+
+
 # A made-up page with one of each kind of boilerplate.
 PAGE = """<!DOCTYPE html><head><title>No</title><script>var t = "</p>";</script></head><body><header>No</header>
 <div id=top-menu><a href=x>No</a></div><div><h1>The title</h1><p>The cat &amp; the dog are on the&nbsp;mat, and it was   the best
