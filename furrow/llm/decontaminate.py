@@ -65,7 +65,8 @@ def masked_windows(found_key: np.ndarray, first: np.ndarray, mask: str) -> tuple
             total = total * np.uint64(0x9E3779B97F4A7C15) + found_key[k : k + n]
     inside = np.ones(n + len(mask), bool)
     for back in range(1, len(mask)):
-        inside[np.maximum(first[1:-1] - back, 0)] = False
+        crossing = first[1:-1] - back
+        inside[crossing[crossing >= 0]] = False
     place = np.flatnonzero(inside[:n])
     return flat.mix(total[place]), place
 

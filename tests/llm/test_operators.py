@@ -132,6 +132,12 @@ def test_short_benchmark_passages_are_found_wherever_a_word_is_replaced():
     assert spans == [(i, 1, 14) for i in range(13)]
 
 
+def test_windows_after_an_empty_first_row():
+    for mask in decontaminate.MASKS:
+        _, place = decontaminate.masked_windows(np.arange(30, dtype=np.uint64), np.array([0, 0, 15, 15, 30]), mask)
+        assert place.tolist() == [*range(16 - len(mask)), *range(15, 31 - len(mask))]
+
+
 def test_agreeing_stretch_equals_a_plain_search():
     rng = np.random.default_rng(4)
     for _ in range(300):
