@@ -29,6 +29,8 @@ LONGEST, LEAST, TOP = 5, 100, 2000
 SLICE = 1 << 23
 #: Suffixes in one range, the most ranges, and sampled suffixes for each range.
 RANGE, MOST_RANGES, SAMPLED = 2_000_000, 10_000, 5000
+#: The most words that are sent by rank instead of by key, 8 MB of keys.
+FAMILIAR = 1 << 20
 
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?\n\x0b\x0c\r"]] = True
@@ -84,7 +86,7 @@ def suffixes(keys: np.ndarray, opens: np.ndarray, common: np.ndarray) -> tuple[n
     """
     found, number = np.unique(keys, return_inverse=True)
     number = np.where(may_hold(common, found)[number], number + 1, 0) if len(found) else number
-    out = np.zeros((len(keys), LONGEST), np.int64)
+    out = np.zeros((len(keys), LONGEST), np.int32)
     out[:, 0] = number
     goes_on = number > 0
     for d in range(1, min(LONGEST, len(keys))):
@@ -114,7 +116,7 @@ def blocks(keys: np.ndarray, opens: np.ndarray, common: np.ndarray, cuts: np.nda
     found, rows = suffixes(keys, opens, common)
     at = np.searchsorted(found, cuts)
     exact = found[np.minimum(at, len(found) - 1)] == cuts if len(found) else np.zeros(cuts.shape, bool)
-    marks = np.where(cuts == 0, 0, 2 * at + 1 + exact)
+    marks = np.where(cuts == 0, 0, 2 * at + 1 + exact).astype(np.int32)
     order = _sorted(np.concatenate((marks, 2 * rows)))
     suffix = order >= len(marks)
     in_range, rows = np.cumsum(~suffix)[suffix], rows[order[suffix] - len(marks)]
@@ -156,23 +158,32 @@ def frequent_phrases(rows: np.ndarray, counts: np.ndarray, least: int):
         pointers, lengths, depth = pointers[np.repeat(keep, lengths)], lengths[keep], depth[keep]
 
 
-def _phrases_of_range(words_of: list[np.ndarray], rows_of: list[np.ndarray], counts: np.ndarray, cuts: np.ndarray, least: int):
-    """(word keys, count) of the frequent phrases of a range and of all that lead up to its cuts."""
-    found = np.unique(np.concatenate(words_of))
-    rows = np.concatenate([np.append(0, np.searchsorted(found, w) + 1)[r] for w, r in zip(words_of, rows_of)])
+def _phrases_of_range(found: np.ndarray, rows: np.ndarray, counts: np.ndarray, cuts: np.ndarray, least: int):
+    """(word keys, count) of the frequent phrases of a range and of all that lead up to its
+    cuts; word number ``i`` in ``rows`` has the key ``found[i - 1]``."""
     shared = {tuple(cut[:d].tolist()) for cut in cuts for d in range(2, LONGEST + 1) if cut[d - 1]}
     for numbers, n in frequent_phrases(rows, counts, least):
         phrase = tuple(found[numbers - 1].tolist())
         if phrase not in shared:
             yield phrase, n
+    number = {key: np.flatnonzero(found == np.uint64(key)) + 1 for phrase in shared for key in phrase}
     for phrase in shared:
-        at = np.minimum(np.searchsorted(found, np.array(phrase, np.uint64)), len(found) - 1)
-        if (found[at] == np.array(phrase, np.uint64)).all():
-            n = int(counts[(rows[:, : len(phrase)] == at + 1).all(1)].sum())
+        if all(len(number[key]) for key in phrase):
+            n = int(counts[(rows[:, : len(phrase)] == np.concatenate([number[key] for key in phrase])).all(1)].sum())
             if n:
                 yield phrase, n
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Small numbers as compressed planes of their four bytes."""
+    return pa.compress(numbers.astype("<u4").reshape(-1, 1).view(np.uint8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * n, "zstd"), np.uint8).reshape(4, n)
+    return np.ascontiguousarray(planes.T).view("<i4").ravel()
+
+
 def _range_cuts(texts: DataFrame, common: np.ndarray, total: int) -> np.ndarray:
     """Word keys of the suffixes between ranges, from a sample of the texts; the sample
     decides only how evenly the ranges are filled."""
@@ -196,29 +207,48 @@ def _range_cuts(texts: DataFrame, common: np.ndarray, total: int) -> np.ndarray:
     return np.unique(rows[np.arange(1, ranges) * len(rows) // ranges], axis=0)
 
 
-def phrase_counts(texts: DataFrame, common: np.ndarray, total: int, least: int) -> DataFrame:
-    """Rows (words, n): every phrase of two words and more that occurs often enough."""
+def phrase_counts(texts: DataFrame, common: np.ndarray, familiar: np.ndarray, total: int, least: int) -> DataFrame:
+    """Rows (words, n): every phrase of two words and more that occurs often enough.
+
+    Tasks know the keys of the most frequent words, ``familiar``, and send their ranks;
+    other words are sent with their keys.
+    """
     cuts = _range_cuts(texts, common, total)
-    names = ["range", "words", "rows", "counts"]
+    names = ["range", "size", "words", "rows", "counts"]
+    sorted_keys, rank = np.sort(familiar), np.argsort(familiar)
 
     def send(batch: pa.RecordBatch) -> pa.RecordBatch:
         _, _, _, keys, opens = words(batch.column("text"), batch.column("lang"))
-        out = [(r, w.tobytes(), rows.T.astype("<u2" if len(w) < 1 << 16 else "<u4").tobytes(), n.astype("<u4").tobytes()) for r, w, rows, n in blocks(keys, opens, common, cuts)]
-        return pa.record_batch([pa.array([o[i] for o in out], t) for i, t in enumerate((pa.int64(), *3 * [pa.binary()]))], names)
+        out = []
+        for r, used, rows, counts in blocks(keys, opens, common, cuts):
+            at = np.minimum(np.searchsorted(sorted_keys, used), len(familiar) - 1)
+            other = sorted_keys[at] != used
+            number = np.where(other, len(familiar) + np.cumsum(other), rank[at] + 1)
+            out.append((r, len(counts), used[other].tobytes(), _packed(np.append(0, number)[rows.T]), _packed(counts)))
+        return pa.record_batch([pa.array([o[i] for o in out], t) for i, t in enumerate((pa.int64(), pa.int64(), *3 * [pa.binary()]))], names)
 
     def count(batches):
         for batch in flat.whole_groups(batches, 1):
             starts = flat.group_starts(batch, 1)
             for a, b in zip(starts, np.append(starts[1:], batch.num_rows)):
                 here = batch.slice(a, b - a).to_pylist()
-                counts = [np.frombuffer(x["counts"], "<u4") for x in here]
-                rows = [np.frombuffer(x["rows"], f"<u{len(x['rows']) // LONGEST // len(n)}").reshape(LONGEST, -1).T for x, n in zip(here, counts)]
-                r = here[0]["range"]
-                found = list(_phrases_of_range([np.frombuffer(x["words"], np.uint64) for x in here], rows, np.concatenate(counts), cuts[max(0, r - 1) : r + 1], least))
-                keys = [np.array(p, np.uint64).view(np.int64) for p, _ in found]
-                yield pa.record_batch([pa.array(keys, pa.list_(pa.int64())), pa.array([n for _, n in found], pa.int64())], ["words", "n"])
-
-    sent = flat.map_slices(texts, "text", send, "range long, words binary, rows binary, counts binary", SLICE)
+                others = [np.frombuffer(x["words"], np.uint64) for x in here]
+                found = np.unique(np.concatenate(others))
+                rows = np.empty((sum(x["size"] for x in here), LONGEST), np.int32)
+                at = 0
+                for x, other in zip(here, others):
+                    numbers = _unpacked(x["rows"], LONGEST * x["size"]).reshape(LONGEST, -1).T
+                    if len(other):
+                        known = np.searchsorted(found, other) + len(familiar) + 1
+                        numbers = np.where(numbers > len(familiar), known[np.maximum(numbers - len(familiar) - 1, 0)], numbers)
+                    rows[at : at + x["size"]] = numbers
+                    at += x["size"]
+                counts, r = np.concatenate([_unpacked(x["counts"], x["size"]) for x in here]), here[0]["range"]
+                phrases = list(_phrases_of_range(np.concatenate((familiar, found)), rows, counts, cuts[max(0, r - 1) : r + 1], least))
+                keys = [np.array(p, np.uint64).view(np.int64) for p, _ in phrases]
+                yield pa.record_batch([pa.array(keys, pa.list_(pa.int64())), pa.array([n for _, n in phrases], pa.int64())], ["words", "n"])
+
+    sent = flat.map_slices(texts, "text", send, "range long, size long, words binary, rows binary, counts binary", SLICE)
     counted = sent.repartition(len(cuts) + 1, "range").sortWithinPartitions("range").mapInArrow(count, "words array<long>, n long")
     return counted.groupBy("words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
@@ -235,7 +265,8 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
     counted = written(word_counts(texts), "words")
     known = counted.where(F.col("n") >= least)
     total = known.agg(F.sum("n")).first()[0] or 0
-    phrases = phrase_counts(texts, key_filter(known, F.col("key")), total, least)
+    familiar = known.orderBy(F.desc("n"), "key").limit(FAMILIAR).select("key").toArrow()["key"].to_numpy().view(np.uint64)
+    phrases = phrase_counts(texts, key_filter(known, F.col("key")), familiar, total, least)
     phrases = written(phrases.unionByName(known.select(F.array("key").alias("words"), "n")), "phrases")
 
     longer = phrases.where("size(words) > 2").select(F.explode(F.expr("array(slice(words, 1, size(words) - 1), slice(words, 2, size(words) - 1))")).alias("words"), "n")

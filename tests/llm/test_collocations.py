@@ -32,6 +32,7 @@ def plain_collocations(rows, least, top):
 
 
 def test_collocations_equal_plain_counts(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "FAMILIAR", 3)
     monkeypatch.setattr(collocations, "RANGE", 2000)  # several ranges, so that phrases lie across their cuts
     rng = random.Random(8)
     vocabulary = ["the", "The", "es", "en", "é", "is", "a", "of", "New", "York", "rare\x1fword", "x" * 300]
