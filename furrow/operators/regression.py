@@ -1,20 +1,17 @@
 """Linear regression: split, fit, score and evaluate.
 
-Ordinary least squares uses Spark ML's ``LinearRegression`` with the normal
-equation solver (one distributed pass for the sufficient statistics, a small
-solve on the driver).  One-hot blocks of width k make the design singular
-whenever every row has a level, and slots that are zero in every training
-row carry no information; both are removed with a ``VectorSlicer`` before the
-fit, so the solver sees a full-rank design and returns the unique fitted
-values.  The sliced model is expanded back to one coefficient per slot.
-
-Penalised fits minimise, over training rows,
+Every fit works on sufficient statistics from one pass over the training rows, see
+:mod:`furrow.operators.moments`; only they reach the driver.
+
+Least squares often has many solutions here: the slots of a one-hot block sum to 1 if every
+row has a level, and a rare level may occur in a single region.  Of equally good fits,
+:func:`least_norm_fit` takes the one with the least ``sum((s_j w_j)^2)``, ``s_j`` being the
+population standard deviation of slot ``j``.  It doesn't depend on how levels are ordered,
+and a category that no training row has counts as an average one.
+
+Penalised fits minimise
 ``sum((y - w.x - b)^2) / (2n) + lam * (alpha * sum|s_j w_j| + (1 - alpha) / 2 * sum (s_j w_j)^2)``
-with ``s_j`` the population standard deviation of slot ``j`` and an
-unpenalised intercept.  Their sufficient statistics (n, sums, X'X, X'y) come
-from one pass (a numpy block per task, summed by a small aggregate); the
-p x p problem is solved on the driver, exactly for ridge and by coordinate
-descent otherwise.
+with an unpenalised intercept: exactly for ridge and by coordinate descent otherwise.
 """
 
 from __future__ import annotations
@@ -24,19 +21,16 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from furrow.functions.hashing import is_test_row
 from furrow.operators.encode import FeatureLayout
-
-SLICED = "features_fit"
-
+from furrow.operators.moments import GramStats, gram_statistics
 
 def split_column(key: str, salt: str, train_fraction: float) -> Column:
     """``is_test`` for a keyed split; copies of a key share a side."""
@@ -48,100 +42,99 @@ def keyed_split(df: DataFrame, key: str, salt: str, train_fraction: float) -> tu
     return df.where(~test), df.where(test)
 
 
-@dataclass
-class SlotStats:
-    n: int
-    nonzero: list[float]
-
-
-def slot_stats(df: DataFrame, features: str = "features") -> SlotStats:
-    """Row count and per-slot non-zero counts, in one aggregate."""
-    summary = df.select(Summarizer.metrics("count", "numNonZeros").summary(F.col(features)).alias("s")).first()
-    if summary is None or summary["s"] is None:
-        return SlotStats(0, [])
-    s = summary["s"]
-    return SlotStats(int(s["count"]), [float(v) for v in s["numNonZeros"]])
-
-
-def full_rank_slots(layout: FeatureLayout, stats: SlotStats) -> tuple[list[int], dict[str, int]]:
-    """Slots to fit: those non-zero in some training row, minus one level of
-    every block in which each training row has a level.  Returns the kept
-    slots and, per such block, the dropped slot."""
-    keep = [j for j in range(layout.width) if j < len(stats.nonzero) and stats.nonzero[j] > 0]
-    dropped = {}
-    for col, slots in layout.blocks().items():
-        seen = [j for j in slots if stats.nonzero[j] > 0]
-        if seen and sum(stats.nonzero[j] for j in slots) == stats.n:
-            drop = seen[-1]
-            dropped[col] = drop
-            keep.remove(drop)
-    return keep, dropped
-
-
 @dataclass
 class LinearFit:
     coefficients: list[float]
     intercept: float
     model: PipelineModel
-    kept: list[int]
-    dropped: dict[str, int]
-    shares: list[float]
     n_train: int
 
-    def centred(self, layout: FeatureLayout) -> tuple[list[float], float]:
-        """Coefficients with every block that lost a level centred by the
-        weights ``p(1-p)`` of its levels' training shares; same fitted values."""
-        coef = list(self.coefficients)
-        intercept = self.intercept
-        blocks = layout.blocks()
-        for col in self.dropped:
-            slots = [j for j in blocks[col] if self.shares[j] > 0]
-            weights = [self.shares[j] * (1 - self.shares[j]) for j in slots]
-            total = sum(weights)
-            if total <= 0:
-                continue
-            shift = sum(w * coef[j] for w, j in zip(weights, slots)) / total
-            for j in slots:
-                coef[j] -= shift
-            intercept += shift
-        return coef, intercept
-
-
-#: Spark's normal-equation solver takes this many slots; wider fits are iterative.
-MAX_NORMAL_SLOTS = 4096
-
-
-def fit_linear(
-    train: DataFrame,
-    layout: FeatureLayout,
-    features: str = "features",
-    label: str = "label",
-    prediction: str = "prediction",
-    **params,
-) -> LinearFit:
-    """Least squares with an intercept on a full-rank slice of ``features``."""
-    stats = slot_stats(train.select(features), features)
-    keep, dropped = full_rank_slots(layout, stats)
-    if not keep:
-        raise ValueError("no feature slot is non-zero in the training rows")
-    slicer = VectorSlicer(inputCol=features, outputCol=SLICED, indices=keep)
-    if len(keep) > MAX_NORMAL_SLOTS:
-        params = {"solver": "l-bfgs", "maxIter": 1000, "tol": 1e-12} | params
-    lr = LinearRegression(
-        featuresCol=SLICED, labelCol=label, predictionCol=prediction, **({"solver": "normal"} | params)
-    )
-    sliced_model = lr.fit(slicer.transform(train.select(features, label)))
-    coef = [0.0] * layout.width
-    for j, w in zip(keep, sliced_model.coefficients.toArray().tolist()):
-        coef[j] = float(w)
-    shares = [v / stats.n if stats.n else 0.0 for v in stats.nonzero]
-    return LinearFit(coef, float(sliced_model.intercept), PipelineModel([slicer, sliced_model]), keep, dropped, shares, stats.n)
+
+#: Slots up to which a fit decomposes the dense square; wider ones iterate over its cells.
+DENSE_SLOTS = 1500
+#: Directions whose variance is below this share of the largest one count as collinear.
+COLLINEAR = 1e-10
+
+
+def least_norm_fit(stats: GramStats, dense_slots: int = DENSE_SLOTS) -> tuple[np.ndarray, float]:
+    """Least squares with an intercept; of equally good fits, the least in scaled weights."""
+    weights = np.zeros(stats.width)
+    if not stats.n:
+        return weights, 0.0
+    means, label_mean = stats.sum_x / stats.n, stats.sum_y / stats.n
+    deviations = stats.deviations()
+    used = np.flatnonzero(deviations > 0)
+    scale = 1 / deviations[used]
+    target = scale * (stats.xty[used] / stats.n - means[used] * label_mean)
+    if len(used) <= dense_slots:
+        covariance = stats.xtx[np.ix_(used, used)] / stats.n - np.outer(means[used], means[used])
+        spread, directions = np.linalg.eigh(covariance * np.outer(scale, scale))
+        kept = spread > COLLINEAR * spread.max(initial=0)
+        scaled = directions[:, kept] @ (directions[:, kept].T @ target / spread[kept])
+    else:
+        scaled = _least_norm_by_cells(stats, used, scale, means[used], target)
+    weights[used] = scale * scaled
+    return weights, float(label_mean - means @ weights)
+
+
+def _least_norm_by_cells(stats: GramStats, used: np.ndarray, scale: np.ndarray, means: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Conjugate gradients on the correlation matrix, which is never formed.
+
+    Started at zero, they stay among the combinations of its columns, where the least
+    solution lies.
+    """
+    place = np.full(stats.width, -1)
+    place[used] = np.arange(len(used))
+    row, column = place[stats.row], place[stats.column]
+    inside = (row >= 0) & (column >= 0)
+    row, column, value = row[inside], column[inside], stats.value[inside] / stats.n
+    across = row != column
+
+    def times(v: np.ndarray) -> np.ndarray:
+        v = scale * v
+        out = np.bincount(row, value * v[column], len(v)) + np.bincount(column[across], value[across] * v[row[across]], len(v))
+        return scale * (out - means * (means @ v))
+
+    found, rest = np.zeros(len(used)), target.copy()
+    step, size = rest.copy(), rest @ rest
+    enough = size * 1e-26
+    for _ in range(20 * len(used)):
+        if size <= enough:
+            break
+        moved = times(step)
+        length = size / (step @ moved)
+        found += length * step
+        rest -= length * moved
+        size, before = rest @ rest, size
+        step = rest + size / before * step
+    return found
+
+
+def linear_model(spark: SparkSession, weights: np.ndarray, intercept: float, features: str = "features", prediction: str = "prediction") -> PipelineModel:
+    """A Spark ML model with the given weights.
+
+    Spark only makes such models by fitting them, so this one is fitted to its own values
+    at the origin and at 1 and -1 on every axis, which determine it.
+    """
+    width = len(weights)
+    points = [(Vectors.sparse(width, {}), float(intercept))]
+    points += [(Vectors.sparse(width, {j: side}), float(intercept + side * w)) for j, w in enumerate(weights) for side in (1.0, -1.0)]
+    learner = LinearRegression(featuresCol=features, labelCol="value", predictionCol=prediction, solver="normal" if width <= 4096 else "l-bfgs", maxIter=1000, tol=1e-14)
+    return PipelineModel([learner.fit(spark.createDataFrame(points, [features, "value"]))])
+
+
+def fit_linear(train: DataFrame, layout: FeatureLayout, features: str = "features", label: str = "label", prediction: str = "prediction") -> LinearFit:
+    """Least squares with an intercept, see :func:`least_norm_fit`."""
+    stats = gram_statistics(train, layout.width, features, label)
+    if not stats.varies.any():
+        raise ValueError("no feature slot differs between the training rows")
+    weights, intercept = least_norm_fit(stats)
+    return LinearFit(weights.tolist(), intercept, linear_model(train.sparkSession, weights, intercept, features, prediction), stats.n)
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Append ``prediction = w.x + b`` (unclipped) and drop the sliced vector."""
-    out = model.transform(df)
-    return out.drop(SLICED) if SLICED in out.columns else out
+    """Append ``prediction = w.x + b``, unclipped."""
+    return model.transform(df)
 
 
 COEFFICIENT_SCHEMA = StructType(
@@ -252,81 +245,12 @@ def grouped_residuals(df: DataFrame, keys: Sequence[str], label: str = "label",
 # ------------------------------------------------------- penalised fits
 
 
-@dataclass
-class GramStats:
-    n: int
-    sum_x: np.ndarray
-    sum_y: float
-    sum_yy: float
-    xtx: np.ndarray
-    xty: np.ndarray
-    #: Slots that differ between rows; a rounded variance can't tell.
-    varies: np.ndarray
-
-    def centred(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
-        """Population covariance of x, covariance of x and y, means."""
-        n = float(self.n)
-        mx = self.sum_x / n
-        my = self.sum_y / n
-        cxx = self.xtx / n - np.outer(mx, mx)
-        cxy = self.xty / n - mx * my
-        return cxx, cxy, mx, my
-
-
-def gram_statistics(df: DataFrame, width: int, features: str = "features", label: str = "label") -> GramStats:
-    """n, sum x, sum y, sum y^2, X'X and X'y in one pass.
-
-    Every task multiplies its Arrow batches as ``A'A`` with ``A = [x | y | 1]``
-    (numpy, vectorised) and emits one ``(width + 2)^2`` block; the blocks are
-    summed element-wise by a small aggregate.  Only that block reaches the
-    driver, whatever the number of rows.
-    """
-    k = width + 2
-
-    def partial_gram(batches):
-        import numpy as np
-        import pandas as pd
-
-        total, low, high = np.zeros((k, k)), np.full(width, np.inf), np.full(width, -np.inf)
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.stack(pdf["x"].to_numpy()) if width else np.zeros((len(pdf), 0))
-            a = np.column_stack([x, pdf["y"].to_numpy(dtype=float), np.ones(len(pdf))])
-            total += a.T @ a
-            low, high = np.minimum(low, x.min(0)), np.maximum(high, x.max(0))
-        values = np.concatenate([total.ravel(), low, high])
-        yield pd.DataFrame({"pos": np.arange(len(values), dtype="int64"), "value": values})
-
-    base = df.select(vector_to_array(F.col(features)).alias("x"), F.col(label).cast("double").alias("y"))
-    blocks = base.mapInPandas(partial_gram, "pos long, value double")
-    merged = (
-        F.when(F.col("pos") < k * k, F.sum("value"))
-        .when(F.col("pos") < k * k + width, F.min("value"))
-        .otherwise(F.max("value"))
-    )
-    g = np.zeros(k * k + 2 * width)
-    for r in blocks.groupBy("pos").agg(merged.alias("value")).collect():
-        g[int(r["pos"])] = float(r["value"])
-    low, high = g[k * k : k * k + width], g[k * k + width :]
-    g = g[: k * k].reshape(k, k)
-    return GramStats(
-        n=int(round(g[k - 1, k - 1])),
-        sum_x=g[:width, k - 1].copy(),
-        sum_y=float(g[width, k - 1]),
-        sum_yy=float(g[width, width]),
-        xtx=g[:width, :width].copy(),
-        xty=g[:width, width].copy(),
-        varies=low < high,
-    )
-
-
 def penalised_fit(stats: GramStats, lam: float, alpha: float, tol: float = 1e-15, max_sweeps: int = 100000) -> tuple[np.ndarray, float]:
     """Elastic-net solution of the objective in the module docstring."""
     cxx, cxy, mx, my = stats.centred()
     p = len(cxy)
-    sd = np.sqrt(np.clip(np.diag(cxx), 0.0, None))
-    active = np.where(stats.varies & (sd > 0))[0]
+    sd = stats.deviations()
+    active = np.flatnonzero(sd > 0)
     w = np.zeros(p)
     if len(active) == 0:
         return w, my

@@ -14,9 +14,8 @@ from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
 )
-from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, LinearRegression, LinearRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +24,6 @@ from furrow.functions.hashing import is_test_row
 from furrow.operators.encode import FeatureLayout, fit_encoder
 from furrow.operators.regression import (
     COEFFICIENT_SCHEMA,
-    LinearFit,
     coefficient_rows,
     fit_linear,
     gram_statistics,
@@ -34,7 +32,6 @@ from furrow.operators.regression import (
     penalised_fit,
     regression_metrics,
     score,
-    slot_stats,
     split_metrics,
 )
 from furrow.plans.jobs import REQUESTS, LINES, layered_run, observations, table
@@ -53,15 +50,9 @@ def _test_flag(spec: PipelineSpec = CROP_YIELD) -> Column:
 
 
 def saved_linear_fit(run) -> tuple[list[float], float, FeatureLayout]:
-    """Per-slot coefficients and intercept of the saved model, expanded from its slice."""
-    layout = layout_from_preparation(run.preparation())
-    model = run.model()
-    slicer = next(s for s in model.stages if isinstance(s, VectorSlicer))
-    lr = next(s for s in model.stages if isinstance(s, LinearRegressionModel))
-    coef = [0.0] * layout.width
-    for j, w in zip(slicer.getIndices(), lr.coefficients.toArray().tolist()):
-        coef[int(j)] = float(w)
-    return coef, float(lr.intercept), layout
+    """Per-slot coefficients and intercept of the saved model."""
+    fitted = run.model().stages[-1]
+    return fitted.coefficients.toArray().tolist(), float(fitted.intercept), layout_from_preparation(run.preparation())
 
 
 # ---------------------------------------------------------- the linear job
@@ -101,17 +92,13 @@ def fit_ols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_rank_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved fit with each block that lost a level centred by ``p(1-p)`` weights."""
-    run = layered_run(spark, data_dir, "train")
-    coef, intercept, layout = saved_linear_fit(run)
-    train = run.gold_table().where(~_test_flag())
-    stats = slot_stats(train.select("features"))
-    shares = [v / stats.n if stats.n else 0.0 for v in stats.nonzero]
-    blocks = layout.blocks()
-    dropped = {c: None for c, slots in blocks.items() if slots and sum(stats.nonzero[j] for j in slots) == stats.n}
-    fit = LinearFit(coef, intercept, None, [], dropped, shares, stats.n)
-    centred, centred_intercept = fit.centred(layout)
-    return spark.createDataFrame(coefficient_rows(layout, centred, centred_intercept), COEFFICIENT_SCHEMA)
+    """The saved fit, whose coefficients are centred: those of a block in which every
+    training row has a level sum to 0 with weights ``p(1-p)``, ``p`` being the level's share.
+
+    Of equally good fits the least one was taken, and it can't be shortened by a shift
+    between a block and the intercept, which is what centring removes.
+    """
+    return fit_ols(spark, data_dir)
 
 
 def score_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from furrow.operators import moments
 from furrow.operators.encode import FeatureLayout
 from furrow.operators.regression import (
     fit_linear,
@@ -35,29 +36,69 @@ def frame(spark, X, y):
     return spark.createDataFrame(rows, ["features", "label"])
 
 
-def test_full_rank_fit_matches_least_squares(spark):
+def least_norm(X, y):
+    """The fit of least scaled weights by numpy's own pseudo-inverse."""
+    sd = X.std(axis=0)
+    used = np.ptp(X, axis=0) > 0
+    w = np.zeros(X.shape[1])
+    w[used] = np.linalg.pinv((X[:, used] - X[:, used].mean(0)) / sd[used], rcond=1e-9) @ (y - y.mean()) / sd[used]
+    return w, y.mean() - X.mean(0) @ w
+
+
+def test_singular_design_takes_the_least_of_equal_fits(spark):
     X, y, layout = design()
     df = frame(spark, X, y)
     fit = fit_linear(df, layout)
-    assert fit.dropped == {"c": 2}
+    w, b = least_norm(X, y)
+    assert fit.coefficients == pytest.approx(w, abs=1e-9) and fit.intercept == pytest.approx(b, abs=1e-9)
     assert fit.coefficients[3] == 0.0
-    A = np.column_stack([X, np.ones(len(y))])
-    sol = np.linalg.lstsq(A, y, rcond=None)[0]
-    want = A @ sol
     got = np.array([r.prediction for r in score(fit.model, df).collect()])
-    assert np.max(np.abs(got - want)) < 1e-9
-    mine = X @ np.array(fit.coefficients) + fit.intercept
-    assert np.max(np.abs(mine - want)) < 1e-9
+    assert np.max(np.abs(got - (X @ w + b))) < 1e-9
+    # A level that no training row has isn't scored like any one level.
+    assert fit.intercept not in [pytest.approx(fit.intercept + c) for c in fit.coefficients[:3]]
 
 
-def test_centred_coefficients_keep_fitted_values(spark):
+def test_centred_coefficients(spark):
     X, y, layout = design()
     fit = fit_linear(frame(spark, X, y), layout)
-    coef, b = fit.centred(layout)
-    assert np.max(np.abs((X @ np.array(coef) + b) - (X @ np.array(fit.coefficients) + fit.intercept))) < 1e-9
-    shares = np.array(fit.shares[:3])
-    w = shares * (1 - shares)
-    assert abs(float(np.dot(w, coef[:3]))) < 1e-9
+    shares = X[:, :3].mean(0)
+    assert abs(float(np.dot(shares * (1 - shares), fit.coefficients[:3]))) < 1e-9
+
+
+def test_collinear_and_constant_columns(spark):
+    X, y, _ = design()
+    X = np.column_stack([X, 3 * X[:, 4] - 7, np.full(len(y), 25.3), X[:, 0]])
+    layout = FeatureLayout([], {}, [f"x{i}" for i in range(X.shape[1])])
+    fit = fit_linear(frame(spark, X, y), layout)
+    w, b = least_norm(X, y)
+    assert fit.coefficients == pytest.approx(w, abs=1e-8) and fit.intercept == pytest.approx(b, abs=1e-7)
+    assert fit.coefficients[7] == 0
+
+
+def test_thousands_of_levels(spark):
+    rng = np.random.default_rng(5)
+    width, n = 5000, 20_000
+    level, x = np.concatenate((np.arange(width), rng.integers(0, width, n - width))), rng.normal(5, 2, n)
+    effect = rng.normal(0, 1, width)
+    y = effect[level] + 0.7 * x
+    rows = [(Vectors.sparse(width + 1, {int(k): 1.0, width: float(v)}), float(t)) for k, v, t in zip(level, x, y)]
+    df = spark.createDataFrame(rows, ["features", "label"]).repartition(4)
+    fit = fit_linear(df, FeatureLayout(["c"], {"c": [str(i) for i in range(width)]}, ["x"]))
+    w = np.array(fit.coefficients)
+    assert w[-1] == pytest.approx(0.7, abs=1e-6)
+    assert np.ptp(w[:-1] - effect) < 1e-5
+    errors = score(fit.model, df).selectExpr("max(abs(prediction - label))").first()[0]
+    assert errors < 1e-5
+
+
+def test_statistics_of_groups_add_up(spark):
+    X, y, _ = design(n=90)
+    df = frame(spark, X, y).withColumn("g", F.floor(F.col("label") * 100) % 3)
+    whole = gram_statistics(df, X.shape[1])
+    parts = moments.grouped_statistics(df, X.shape[1], F.col("g"), 3)
+    together = moments.combine(parts, X.shape[1])
+    assert together.n == 90 and 0 < parts[0].n < 90
+    assert np.allclose(together.xtx, whole.xtx) and np.allclose(together.xty, whole.xty) and (together.varies == whole.varies).all()
 
 
 def test_gram_statistics(spark):
@@ -120,7 +161,7 @@ def test_planted_slopes_are_recovered(spark):
     X, y, layout = design(n=2000, seed=11)
     fit = fit_linear(frame(spark, X, y), layout)
     assert abs(fit.coefficients[4] - 0.2) < 0.01 and abs(fit.coefficients[5] + 0.3) < 0.01
-    centred, _ = fit.centred(layout)
+    centred = fit.coefficients
     assert abs((centred[1] - centred[0]) - 0.5) < 0.02 and abs((centred[2] - centred[1]) - 0.5) < 0.02
 
 
