@@ -1,25 +1,28 @@
 """Run the layered jobs in one session, persisting every layer.
 
-Layout of a run folder::
-
-    bronze/        Parquet, unpartitioned
-    silver/        Parquet, partitioned by the spec's partition columns
-    means/         the fitted imputation means (a one-line JSON text table)
-    gold/          Parquet with the feature vector
-    preparation/   placeholders, means, derivations and category levels as
-                   one JSON document; the stages are rebuilt from it
-    model/         PipelineModel: full-rank slice and linear regression
-    metrics/       the model's row counts, RMSE and R^2 on hold-out rows
-    predictions/   Parquet
+Layout of a run folder, where every run of a stage writes a new version::
+
+    bronze/<version>        Parquet, unpartitioned
+    silver/<version>        Parquet, partitioned by the spec's partition columns
+    means/<version>         the fitted imputation means as JSON
+    gold/<version>          Parquet with the feature vector
+    preparation/<version>   placeholders, means, derivations and category levels as
+                            one JSON document; the stages are rebuilt from it
+    model/<version>         PipelineModel with the linear regression
+    metrics/<version>       the model's row counts, RMSE and R^2 on hold-out rows
+    predictions/<version>   Parquet
+    chain/<number>          which version of each stage counts, and what it was built from
 
 The scoring unit (preparation followed by the model) is assembled from the
 two saved models when it is loaded.
 
+A new version counts from the moment the next ``chain`` document is complete, so a
+stage that fails leaves the previous one in place, and a DataFrame read before a rerun
+stays readable.  :meth:`LayeredRun.drop_replaced` deletes the versions that it replaced.
+
 Each stage reads only the persisted output of earlier stages, so a stopped
-run restarts from any stage.  A layer counts as complete when its job
-committed (``_SUCCESS``); a restarted stage overwrites whatever a stopped run
-left behind.  Row counts come from ``df.observe`` during the write, not from
-extra passes.
+run restarts from any stage.  Row counts come from ``df.observe`` during the
+write, not from extra passes.
 """
 
 from __future__ import annotations
@@ -48,7 +51,7 @@ from furrow.plans.layers import (
     write_silver,
 )
 from furrow.plans.preparation import Derivations, MeanFill, PlaceholderColumns, load_model, save_model
-from furrow.session import is_complete, read_text, spread, write_text
+from furrow.session import delete_folder, is_complete, latest_version, read_text, spread, write_text
 from furrow.sources.tables import read_table, write_table
 from furrow.spec import PipelineSpec
 
@@ -64,13 +67,27 @@ REPORT_SCHEMA = StructType(
 )
 
 
+#: The tables and documents that each stage writes.
+OUTPUTS = {
+    "bronze": ("bronze",),
+    "silver": ("silver", "means"),
+    "gold": ("gold", "preparation"),
+    "train": ("model", "metrics"),
+    "predict": ("predictions",),
+}
+_STAGE_OF = {name: stage for stage, names in OUTPUTS.items() for name in names}
+
+
 @dataclass
 class RunFolder:
+    """Paths of a run's outputs, in the version of their stage that ``versions`` names."""
+
     root: str
+    versions: dict[str, str] = field(default_factory=dict)
 
     def __getattr__(self, name: str) -> str:
-        if name in ("bronze", "silver", "means", "gold", "preparation", "model", "metrics", "predictions", "chain"):
-            return f"{self.root.rstrip('/')}/{name}"
+        if name in _STAGE_OF:
+            return f"{self.root.rstrip('/')}/{name}/{self.versions.get(_STAGE_OF[name], 'unfinished')}"
         raise AttributeError(name)
 
     def done(self, spark: SparkSession, stage: str) -> bool:
@@ -144,6 +161,9 @@ class LayeredRun:
 
     def __post_init__(self):
         self.paths = RunFolder(self.root)
+        self.paths.versions = {stage: version for stage, (version, _) in self.chain().items()}
+        self.replaced: list[str] = []
+        self._written: set[str] = set()
 
     # ------------------------------------------------------------- stages
     def bronze(self) -> StageReport:
@@ -228,34 +248,45 @@ class LayeredRun:
 
     # ------------------------------------------------------------ running
     def chain(self) -> dict[str, list[str]]:
-        """For each finished stage, the id of its output and of the output it was built from."""
-        if not is_complete(self.spark, self.paths.chain):
-            return {}
-        return json.loads(read_text(self.spark, self.paths.chain))
+        """For each finished stage, its version and the version it was built from."""
+        folder = f"{self.root.rstrip('/')}/chain"
+        latest = latest_version(self.spark, folder)
+        return json.loads(read_text(self.spark, f"{folder}/{latest}")) if latest else {}
 
-    def _link(self, stage: str, finished: bool) -> None:
-        """Record that ``stage`` finished or, before it writes, that its output is void.
+    def _run_stage(self, stage: str) -> StageReport:
+        """Run a stage into a new version and let it count once it is complete.
 
-        Either way later stages no longer match: their outputs stem from another one.
+        Later stages then no longer match: their outputs stem from another version.
         """
-        chain = self.chain()
-        before = STAGES[: STAGES.index(stage)]
-        chain.pop(stage, None)
-        if finished:
-            chain[stage] = [uuid.uuid4().hex, chain[before[-1]][0] if before and before[-1] in chain else ""]
-        write_text(self.spark, self.paths.chain, json.dumps(chain))
+        before, version = self.paths.versions.get(stage), uuid.uuid4().hex
+        self.paths.versions[stage] = version
+        try:
+            report = self.train()[0] if stage == "train" else getattr(self, stage)()
+            chain, earlier = self.chain(), STAGES[: STAGES.index(stage)]
+            chain[stage] = [version, chain[earlier[-1]][0] if earlier and earlier[-1] in chain else ""]
+            folder = f"{self.root.rstrip('/')}/chain"
+            write_text(self.spark, f"{folder}/{latest_version(self.spark, folder) + 1}", json.dumps(chain))
+        except Exception:
+            self.paths.versions.pop(stage)
+            if before:
+                self.paths.versions[stage] = before
+            raise
+        if before in self._written:
+            self.replaced += [f"{self.root.rstrip('/')}/{name}/{before}" for name in OUTPUTS[stage]]
+        self._written.add(version)
+        return report
+
+    def drop_replaced(self) -> None:
+        """Delete the versions that this run wrote and replaced; frames read from them end."""
+        while self.replaced:
+            delete_folder(self.spark, self.replaced.pop())
 
     def run(self, stages=STAGES) -> list[StageReport]:
         """Run the named stages in order; stop at the first failure."""
         reports = []
         for stage in stages:
             try:
-                self._link(stage, finished=False)
-                if stage == "train":
-                    report, _ = self.train()
-                else:
-                    report = getattr(self, stage)()
-                self._link(stage, finished=True)
+                report = self._run_stage(stage)
             except Exception as exc:
                 reports.append(StageReport(stage, None, None, f"FAILED: {type(exc).__name__}: {exc}"))
                 break

@@ -79,18 +79,34 @@ def spread(df):
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small one-line document as a text table, replacing an earlier one.
-
-    The write commits like any other layer: readers see the previous content
-    or the whole new one, and ``_SUCCESS`` marks it complete.
-    """
-    if "\n" in text:
-        raise ValueError("a document must be a single line")
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    """Write a small document to a new folder; ``_SUCCESS`` marks it complete."""
+    fs, folder = _fs_path(spark, path)
+    for name, content in (("text", text), ("_SUCCESS", "")):
+        stream = fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, name), False)
+        stream.write(bytearray(content.encode()))
+        stream.close()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    rows = spark.read.text(path).collect()
-    if len(rows) != 1:
-        raise ValueError(f"{path} holds {len(rows)} lines, not one document")
-    return rows[0]["value"]
+    """The document that :func:`write_text` wrote."""
+    fs, file = _fs_path(spark, f"{path.rstrip('/')}/text")
+    stream = fs.open(file)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def latest_version(spark: SparkSession, path: str) -> int:
+    """The highest numbered complete folder below ``path``, or 0."""
+    fs, folder = _fs_path(spark, path)
+    if not fs.exists(folder):
+        return 0
+    numbers = [int(status.getPath().getName()) for status in fs.listStatus(folder) if status.isDirectory()]
+    return next((n for n in sorted(numbers, reverse=True) if is_complete(spark, f"{path.rstrip('/')}/{n}")), 0)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself."""
+    fs, folder = _fs_path(spark, path)
+    fs.delete(folder, True)

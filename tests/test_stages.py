@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from furrow.plans import jobs
+from furrow.plans import jobs, modelling
 from furrow.plans.stages import LayeredRun
 from furrow.session import is_complete
 from furrow.spec import CROP_YIELD
@@ -101,7 +101,7 @@ def test_few_files_per_silver_partition(spark, small_dir, scratch):
 
 
 def test_single_file_write_replaces_earlier_content(spark, small_dir):
-    from furrow.plans import jobs
+    from furrow.plans import jobs, modelling
 
     back = jobs.write_single_file(spark, small_dir)
     assert back.count() == raw(spark, small_dir).count()
@@ -127,3 +127,30 @@ def test_layers_follow_a_folder_table_that_gains_a_file(spark, small_dir, scratc
     assert jobs.bronze_layer(spark, scratch).count() == table.count()
     table.write.parquet(f"{path}/day=2")
     assert jobs.bronze_layer(spark, scratch).count() == 2 * table.count()
+
+
+def test_results_stay_readable_after_a_rerun(spark, small_dir):
+    n = raw(spark, small_dir).count()
+    for job in (jobs.bronze_layer, jobs.silver_layer, jobs.gold_layer, modelling.predict_gold):
+        first = job(spark, small_dir)
+        second = job(spark, small_dir)
+        assert first.count() == second.count() == n
+        assert set(first.inputFiles()).isdisjoint(second.inputFiles())
+
+
+def test_a_failed_rerun_leaves_the_earlier_version(spark, small_dir, scratch):
+    table = raw(spark, small_dir)
+    LayeredRun(spark, table, scratch, CROP_YIELD).run(("bronze", "silver"))
+    broken = LayeredRun(spark, table.drop("Crop"), scratch, CROP_YIELD)
+    assert broken.run(("bronze",))[0].skipped.startswith("FAILED")
+    assert broken.complete_stages() == ["bronze", "silver"]
+    assert broken.bronze_table().count() == table.count()
+
+
+def test_only_replaced_versions_are_dropped(spark, small_dir, scratch):
+    run = LayeredRun(spark, raw(spark, small_dir), scratch, CROP_YIELD)
+    run.run(("bronze",))
+    first = run.paths.bronze
+    run.run(("bronze",))
+    run.drop_replaced()
+    assert not is_complete(spark, first) and run.bronze_table().count() == run.raw.count()
