@@ -558,6 +558,16 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, f"{root}/scored")
 
 
+def stream_yield_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observations read as a stream; mean yields per year, crop and region."""
+    from furrow.streaming.seasons import season_yields, stream_season_yields
+
+    path, root = f"{data_dir.rstrip('/')}/{OBSERVATIONS_FILE}", new_run_root(spark, "stream-seasons")
+    stream = spark.readStream.schema(spark.read.parquet(path).schema).parquet(single_file_glob(path))
+    stream_season_yields(stream, CROP_YIELD.key, CROP_YIELD.target, f"{root}/seasons", f"{root}/checkpoint").awaitTermination()
+    return season_yields(spark, f"{root}/seasons")
+
+
 def landed_stream_valid(spark: SparkSession, landing: str) -> DataFrame:
     """Stream every landed CSV file under ``landing`` and return the valid records."""
     from furrow.sources.landing import OBSERVATION_CSV_SCHEMA

@@ -97,13 +97,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def latest_version(spark: SparkSession, path: str) -> int:
-    """The highest numbered complete folder below ``path``, or 0."""
+def latest_version(spark: SparkSession, path: str, before: float = float("inf")) -> int:
+    """The highest numbered complete folder below ``path`` (and below ``before``), or 0."""
     fs, folder = _fs_path(spark, path)
     if not fs.exists(folder):
         return 0
     numbers = [int(status.getPath().getName()) for status in fs.listStatus(folder) if status.isDirectory()]
-    return next((n for n in sorted(numbers, reverse=True) if is_complete(spark, f"{path.rstrip('/')}/{n}")), 0)
+    return next((n for n in sorted(numbers, reverse=True) if n < before and is_complete(spark, f"{path.rstrip('/')}/{n}")), 0)
 
 
 def delete_folder(spark: SparkSession, path: str) -> None:
