@@ -76,6 +76,8 @@ def derivation_expr(step: Derivation) -> Column:
         return deviation(step.inputs[0], step.inputs[1])
     if step.kind == "mean":
         return row_mean(step.inputs)
+    if step.kind == "text":
+        return F.col(step.inputs[0]).cast("string")
     raise ValueError(f"not an expression step: {step.kind}")
 
 

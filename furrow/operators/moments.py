@@ -12,7 +12,7 @@ groups add up and subtract, so that fits on many subsets need one pass over the
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +72,31 @@ class GramStats:
         return self.xtx / self.n - np.outer(mx, mx), self.xty / self.n - mx * my, mx, my
 
 
+def with_slots(stats: GramStats, slots: Iterable[int]) -> GramStats:
+    """The same statistics for a fit that uses only some of the slots."""
+    chosen = np.zeros(stats.width, bool)
+    chosen[list(slots)] = True
+    return replace(stats, nonzero=np.where(chosen, stats.nonzero, 0))
+
+
+def squared_error(stats: GramStats, weights: np.ndarray, intercept: float) -> float:
+    """Sum of ``(y - w.x - b)^2`` over the rows, without another pass over them."""
+    twice = np.where(stats.row < stats.column, 2.0, 1.0)
+    squares = (twice * stats.value * weights[stats.row]) @ weights[stats.column]
+    cross = weights @ stats.xty + intercept * stats.sum_y - intercept * (weights @ stats.sum_x)
+    return max(0.0, float(stats.sum_yy - 2 * cross + squares + stats.n * intercept**2))
+
+
+def mapped(stats: GramStats, matrix: np.ndarray) -> GramStats:
+    """Statistics of the features ``x @ matrix`` of the same rows."""
+    xtx, sum_x = matrix.T @ stats.xtx @ matrix, stats.sum_x @ matrix
+    squares = np.diag(xtx)
+    # Constant features are told from varying ones by their variance here.
+    varies = squares * stats.n - sum_x**2 > 1e-12 * squares * stats.n
+    row, column = np.triu_indices(len(sum_x))
+    return replace(stats, sum_x=sum_x, xty=stats.xty @ matrix, row=row, column=column, value=xtx[row, column], low=np.zeros(len(sum_x)), high=varies.astype(float), nonzero=varies * stats.n)
+
+
 def combine(parts: Iterable[GramStats], width: int) -> GramStats:
     """The statistics of all rows of ``parts`` together."""
     parts = list(parts)

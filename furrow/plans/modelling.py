@@ -7,6 +7,8 @@ and saved; reports re-read it rather than refitting.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.derive import add_random_uniform
 from furrow.functions.hashing import is_test_row
+from furrow.operators.clean import ColumnMean
 from furrow.operators.encode import FeatureLayout, fit_encoder
 from furrow.operators.regression import (
     COEFFICIENT_SCHEMA,
@@ -349,31 +352,53 @@ def train_without_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_without_leakage(spark, observations(spark, data_dir), new_run_root(spark, "no-leakage"))
 
 
-def fit_without_leakage(spark: SparkSession, raw: DataFrame, root: str, spec: PipelineSpec = CROP_YIELD) -> DataFrame:
-    """Split first; means and category numbering from training rows only; the
-    label never imputed and unlabelled rows left out of fitting and metrics.
+@dataclass
+class Prepared:
+    """Labelled rows (key, ``is_test``, ``features``, ``label``) and what prepared them."""
 
-    The preparation and model are saved as ``root/unit``, which scores raw rows.
-    """
+    rows: DataFrame
+    means: dict[str, ColumnMean]
+    encoder: PipelineModel
+    layout: FeatureLayout
+
+
+def prepare_without_leakage(spark: SparkSession, raw: DataFrame, root: str, spec: PipelineSpec = CROP_YIELD) -> Prepared:
+    """Split first; means and category numbering from training rows only, labelled or not;
+    the label is never imputed and unlabelled rows are left out of the result."""
     staged = bronze_layer(spread(raw), spec).withColumn("is_test", _test_flag(spec))
     inputs = {c for d in spec.derivations for c in d.inputs}
     used = {spec.key, spec.target, "is_test", *spec.categoricals, *spec.numerics, *inputs}
     # every fit below makes a pass: read a written bronze, not its lineage
     write_table(staged.select(*(c for c in staged.columns if c in used)), f"{root}/bronze")
     bronze = read_table(spark, f"{root}/bronze")
-    train_raw = bronze.where(~F.col("is_test"))
-    means = fit_silver_means(train_raw, spec, impute_target=False)
+    means = fit_silver_means(bronze.where(~F.col("is_test")), spec, impute_target=False)
     prepared, _ = silver_layer(bronze, spec, means)
     cats = [c for c in spec.categoricals if c in prepared.columns]
-    nums = [c for c in spec.numerics if c in prepared.columns]
+    nums = [c for c in spec.numerics if c in prepared.columns and not _always_null(means, spec, c)]
     encoder, layout = fit_encoder(prepared.where(~F.col("is_test")), cats, nums)
     y = F.col(spec.target)
     labelled = prepared.where(y.isNotNull() & ~F.isnan(y))
-    encoded = encoder.transform(labelled).select(spec.key, "is_test", "features", y.cast("double").alias("label"))
-    train = encoded.where(~F.col("is_test"))
-    fit = fit_linear(train, layout)
-    save_model(scoring_unit(spec, means, encoder, fit.model), f"{root}/unit")
-    return split_metrics(score(fit.model, encoded), F.col("is_test"))
+    rows = encoder.transform(labelled).select(spec.key, "is_test", "features", y.cast("double").alias("label"))
+    return Prepared(rows, means, encoder, layout)
+
+
+def _always_null(means: dict[str, ColumnMean], spec: PipelineSpec, column: str) -> bool:
+    """Whether an input has no known training value to be filled with."""
+    sources = next((d.inputs for d in spec.derivations if d.name == column), (column,))
+    return any(c in means and means[c].fill_value is None for c in sources)
+
+
+def fit_without_leakage(spark: SparkSession, raw: DataFrame, root: str, spec: PipelineSpec = CROP_YIELD) -> DataFrame:
+    """Hold-out metrics of a fit on :func:`prepare_without_leakage`.
+
+    The preparation and model are saved as ``root/unit``, which scores raw rows, and the
+    metrics beside it.
+    """
+    ready = prepare_without_leakage(spark, raw, root, spec)
+    fit = fit_linear(ready.rows.where(~F.col("is_test")), ready.layout)
+    save_model(scoring_unit(spec, ready.means, ready.encoder, fit.model), f"{root}/unit")
+    write_table(split_metrics(score(fit.model, ready.rows), F.col("is_test")), f"{root}/metrics")
+    return read_table(spark, f"{root}/metrics")
 
 
 # --------------------------------------------------------------- scoring
@@ -384,9 +409,20 @@ def _scoring_unit(spark: SparkSession, data_dir: str) -> PipelineModel:
 
 
 def score_new_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw requests prepared with the training means and numbering, then scored;
+    """Requests scored with the trained unit."""
+    return scored_requests(spark, data_dir, _scoring_unit(spark, data_dir))
+
+
+def score_with_leak_free_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests scored with the unit of the leak-free training, as it was saved."""
+    root = new_run_root(spark, "no-leakage")
+    fit_without_leakage(spark, observations(spark, data_dir), root)
+    return scored_requests(spark, data_dir, load_model(f"{root}/unit"))
+
+
+def scored_requests(spark: SparkSession, data_dir: str, unit: PipelineModel) -> DataFrame:
+    """Raw requests prepared with the unit's means and numbering, then scored;
     the scored rows are written and read back."""
-    unit = _scoring_unit(spark, data_dir)
     requests = spread(table(spark, data_dir, REQUESTS))
     scored = score_raw(unit, requests, key="request_id").select(
         "request_id", "requested_at", "received_at", "prediction"
@@ -510,9 +546,21 @@ def train_from_raw(spark: SparkSession, raw: DataFrame, spec: PipelineSpec = CRO
     return split_metrics(score(run.model(), run.gold_table()), _test_flag(spec))
 
 
+def landed_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid landed records as raw observations.
+
+    Records without an ``obs_id``, which the layers need as their key, are written to a
+    quarantine with their reason.
+    """
+    valid = valid_records(_parsed_landing(spark, data_dir))
+    nameless = valid.where(F.col(CROP_YIELD.key).isNull()).withColumn("reason", F.lit(f"missing {CROP_YIELD.key}"))
+    write_table(nameless, f"{new_run_root(spark, 'landing')}/quarantine")
+    return valid.where(F.col(CROP_YIELD.key).isNotNull()).drop("file_name", "line_no")
+
+
 def train_from_landed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layered run with the valid landed CSV records as its raw table."""
-    return train_from_raw(spark, valid_records(_parsed_landing(spark, data_dir)).drop("file_name", "line_no"))
+    return train_from_raw(spark, landed_observations(spark, data_dir))
 
 
 def restart_from(spark: SparkSession, raw: DataFrame, root: str, start: str, spec: PipelineSpec = CROP_YIELD) -> DataFrame:

@@ -16,7 +16,8 @@ class Derivation:
 
     ``kind`` is one of ``divide`` (``inputs[0] / factor``), ``rename``
     (``inputs[0]`` renamed to ``name`` in place), ``subtract``
-    (``inputs[0] - inputs[1]``) or ``mean`` (arithmetic mean of ``inputs``).
+    (``inputs[0] - inputs[1]``), ``mean`` (arithmetic mean of ``inputs``) or
+    ``text`` (``inputs[0]`` as a string, so that a flag can be a category).
     A derivation applies only when all of its inputs exist, matched exactly.
     """
 
