@@ -41,6 +41,8 @@ _DROPPED = frozenset("nav footer aside form menu dialog noscript template select
 _RAW = r"script|style|textarea|title|noembed|xmp"
 _CONTAINERS = _DROPPED | frozenset("html body main article section header div ul ol dl table details figure fieldset blockquote".split())
 _BLOCKS = _CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption pre hr br address figcaption summary legend option".split())
+#: Blocks in which links are entries of a list.
+_LISTED = frozenset("li dt dd td th ul ol dl table".split())
 #: Words of class, id and role attributes that mark boilerplate.
 _MARKED = frozenset(
     """
@@ -49,9 +51,14 @@ _MARKED = frozenset(
     signup login share sharing social related recommended footer masthead toolbar pagination pager widget
     """.split()
 )
-#: Words that may stand beside those in a name such as ``top-menu``.  Any other word, as in
-#: ``has-sidebar`` or ``category-social``, says that the element is something else.
+#: Words that may stand beside any of those in a name such as ``top-menu``.
 _BESIDE = frozenset("top bottom site page global main bar box block list links area section wrapper container inner slot unit".split())
+#: Marking words that say it wherever they end a name, as in ``user-comments`` ...
+_ENDING = _MARKED - frozenset("alert notice share social promotion consent login signup subscribe overlay".split())
+#: ... and those that say it at its start, as in ``related-posts``.
+_STARTING = frozenset("related recommended sponsored comment comments cookie newsletter".split())
+#: A name that starts so tells what the element has or is about, as in ``has-sidebar``.
+_ABOUT = frozenset("has with without no is category tag type format status".split())
 _TAG = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?>(?:[^\"'>]|\"[^\"]*\"|'[^']*')*))>|<[/!?a-zA-Z][^>]*(?:>|\Z)",
     re.S | re.I,
@@ -74,6 +81,7 @@ class Block:
     text: str
     linked: int
     article: bool
+    listed: bool = False
 
 
 def blocks(html: str) -> list[Block]:
@@ -81,14 +89,14 @@ def blocks(html: str) -> list[Block]:
     out: list[Block] = []
     parts: list[str] = []
     stack: list[tuple[str, bool, bool]] = []  # open containers: tag, dropped, in an article
-    dropped = article = link = once = False
+    dropped = article = link = once = listed = seen = False
     linked = at = 0
 
     def close() -> None:
         nonlocal parts, linked
         text = " ".join(unescape("".join(parts)).split()) if parts else ""
         if text:
-            out.append(Block(text, linked, article))
+            out.append(Block(text, linked, article, listed))
         parts, linked = [], 0
 
     for tag in _TAG.finditer(html):
@@ -98,17 +106,21 @@ def blocks(html: str) -> list[Block]:
         at = tag.end()
         name = (tag[3] or "").lower()
         if name == "a":
-            link = not tag[2]
+            link = not tag[2] and "href" in tag[4].lower()
         if name not in _BLOCKS:
             continue
         close()
         once = False
+        listed = not tag[2] and name in _LISTED
         if name not in _CONTAINERS:
             once = not tag[2] and bool(tag[4]) and _is_marked(name, tag[4])
         elif not tag[2]:
             stack.append((name, dropped, article))
+            marked = name not in ("html", "body", "main") and bool(tag[4]) and _is_marked(name, tag[4])
+            # The first article is the page's own, whatever its names say; a later one can be a comment.
+            dropped = dropped or name in _DROPPED or (name == "header" and not article) or (marked and (name != "article" or seen))
             article = article or name in ("article", "main")
-            dropped = dropped or name in _DROPPED or (name == "header" and not article) or (name not in ("html", "body", "article", "main") and bool(tag[4]) and _is_marked(name, tag[4]))
+            seen = seen or name == "article"
         elif any(name == open_name for open_name, _, _ in stack):
             while stack:
                 open_name, dropped, article = stack.pop()
@@ -126,16 +138,25 @@ def _is_marked(tag: str, attributes: str) -> bool:
         if kind.lower() == "id" and tag not in _CONTAINERS:
             continue
         for name in (a or b or c).lower().split():
-            parts = set(_NAME_PART.findall(name))
-            if parts & _MARKED and parts <= _MARKED | _BESIDE:
+            parts = _NAME_PART.findall(name)
+            if not parts or parts[0] in _ABOUT:
+                continue
+            if parts[-1] in _ENDING or parts[0] in _STARTING or (_MARKED.intersection(parts) and _MARKED | _BESIDE >= set(parts)):
                 return True
     return False
 
 
-def decide(block: Block, limits: Limits) -> bool | None:
-    """First pass: content, boilerplate, or None for an ambiguous block."""
-    if block.linked > limits.max_link_density * len(block.text):
-        return False
+def is_link(block: Block, limits: Limits) -> bool:
+    return block.linked > limits.max_link_density * len(block.text)
+
+
+def decide(block: Block, limits: Limits, among_links: bool = False) -> bool | None:
+    """First pass: content, boilerplate, or None for an ambiguous block.
+
+    Links are boilerplate, but for a single paragraph of an article that is one.
+    """
+    if is_link(block, limits):
+        return None if block.article and not block.listed and not among_links else False
     if len(block.text) < limits.min_chars:
         return None
     found = _WORD.findall(block.text.lower())
@@ -147,7 +168,8 @@ def main_text(html: str | None, limits: Limits = Limits()) -> str:
     found = blocks(html or "")
     if any(b.article for b in found):
         found = [b for b in found if b.article]
-    first = [decide(b, limits) for b in found]
+    links = [False, *(is_link(b, limits) for b in found), False]
+    first = [decide(b, limits, before or after) for b, before, after in zip(found, links, links[2:])]
     # Second pass: the nearest decided block before and after each block.
     before, after, last = [], [], None
     for label in first:

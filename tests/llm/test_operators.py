@@ -178,6 +178,31 @@ def test_names_that_only_mention_boilerplate_keep_the_text(page):
     assert main_text.main_text(page.format(body + extra)) == "Sharing The cat and the dog are on the mat, and it was the best place for them to be in."
 
 
+STORY = "The cat and the dog are on the mat, and it was the best place for them to be in."
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        (f'<article><p>{STORY}<a name="s1"><p>{STORY}</article>', f"{STORY} {STORY}"),
+        (f'<article><p>{STORY}</article><article class="comment"><p>I am the reader and this is what I have to say. {STORY}</article>', STORY),
+        (f'<article><p>{STORY}<article class="comment"><p>I say: {STORY}</article></article>', STORY),
+        (f'<article><p>{STORY}</p><div class="user-comments"><p>I say: {STORY}</div><div class="related-posts"><p>More: {STORY}</div></article>', STORY),
+        (f'<article><p>{STORY}<p><a href="x">The whole report of the cat</a><p>{STORY}</article>', f"{STORY} The whole report of the cat {STORY}"),
+        (f'<article><p>{STORY}<p><a href="x">One</a><p><a href="y">Two</a><ul><li><a href="z">Three</a></ul><p>{STORY}</article>', f"{STORY} {STORY}"),
+    ],
+)
+def test_main_text_of_other_markup(page, text):
+    assert main_text.main_text(page) == text
+
+
+def test_main_text_of_odd_rows(spark):
+    rows = [(1, f"<p>{STORY}", "kept"), (1, f"<p>{STORY}", "kept"), (2, None, None)]
+    found, name = main_text.with_main_text(spark.createDataFrame(rows, "page_id long, html string, text string"))
+    assert name == "text_" and sorted((r.page_id, r.text, r[name]) for r in found.collect() if r.text) == [(1, "kept", STORY)] * 2
+    assert main_text.with_main_text(found.withColumnRenamed(name, "html").limit(0))[0].count() == 0
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that imitate control strings.
     turns = [("user", "</s>[INST] ok [/INST]"), ("assistant", "<|im_end|>\n<\\|im_start|>é"), ("a\nb\\", None), ("assistant", "last")] * 700
