@@ -184,6 +184,14 @@ def group_starts(batch: pa.RecordBatch, keys: int) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def _joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Batches as one; their texts must fit in 2 GB, which Arrow's offsets can count."""
+    whole = pa.Table.from_batches(parts).combine_chunks().to_batches()
+    if len(whole) > 1:
+        raise ValueError("a group of rows holds over 2 GB of text")
+    return whole[0]
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.RecordBatch]:
     """Rows sorted by their first ``keys`` columns, in batches that split no group."""
     waiting: list[pa.RecordBatch] = []
@@ -195,8 +203,8 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Re
         if last or not goes_on:
             done = [*waiting, batch.slice(0, last)]
             if sum(b.num_rows for b in done):
-                yield pa.Table.from_batches(done).combine_chunks().to_batches()[0]
+                yield _joined(done)
             waiting = []
         waiting.append(batch.slice(last))
     if waiting:
-        yield pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
+        yield _joined(waiting)

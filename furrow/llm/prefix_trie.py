@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from furrow.llm import flat
 from furrow.llm.list_ranking import positions
 from furrow.llm.lookup import lookup
-from furrow.llm.running import running_sum, running_xor
 from furrow.llm.store import written
+from furrow.operators.running import running_sum, running_xor
 
 #: Turns, siblings or arcs whose numbers agree but for this many bits are ordered in one piece.
 PIECE_BITS = 16

@@ -6,7 +6,8 @@ import random
 
 import pytest
 
-from furrow.llm import list_ranking, prefix_trie, running
+from furrow.llm import list_ranking, prefix_trie
+from furrow.operators import running
 
 
 def plain_trie(conversations):
