@@ -9,9 +9,9 @@ Documents link when their sets of distinct five-word shingles overlap by at leas
    fixed number of hash buckets.  Two similar sets must share one of the first
    ``n - ceil(percent * n) + 1`` shingles of that order (the prefix), so a shared
    prefix shingle is a root under which a pair can meet.
-3. Compare each member of a root with one of them, by bitmaps of their sets, and repeat
-   that with other ones for the members still apart.  Large groups of near copies shrink
-   to few components with about as many comparisons as they have members.
+3. Compare each member of a root with a few of them, its pivots, by bitmaps of their
+   sets.  Large groups of near copies shrink to few components with a few comparisons
+   for each member.
 4. Roots whose members are still in several components are searched with a signature
    tree (:mod:`furrow.llm.signature_tree`).  Roots with the same members are searched
    once, and a root with very many members is cut into blocks, each pair of which is
@@ -38,8 +38,8 @@ from furrow.llm.store import free_name, key_filter, may_hold, written
 LOAD_BITS = 18
 #: Members of a root that one search task takes; larger roots are cut into blocks.
 BLOCK = 4096
-#: The most turns in which members are compared with a pivot before trees search the rest.
-TURNS = 8
+#: Members of a large root that all its members are compared with before trees search the rest.
+PIVOTS = 6
 
 
 def set_key(members: np.ndarray) -> int:
@@ -172,26 +172,17 @@ def _size_fits(percent: int):
     return F.expr(f"100 * least(n, m) >= {percent} * greatest(n, m)")
 
 
-def _labelled(members: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """``members`` with the component that each class is in so far, at first its own."""
-    if labels is None:
-        return members.withColumn("component", F.col("key"))
-    return members.join(labels.toDF("key", "component"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-
-
-def _pivot_links(members: DataFrame, sets: DataFrame, labels: DataFrame | None, turn: int, percent: int) -> DataFrame:
-    """Each member of a root next to one of them, the root's pivot, if they are still apart
-    and their bitmaps allow a link.  Every turn has other pivots; later turns leave out
-    roots with few members apart."""
-    labelled = _labelled(members, labels)
-    order = F.xxhash64(F.lit(turn), "key")
-    pivots = labelled.groupBy("token").agg(F.min(F.struct(order, "key", "n", "component")).alias("pivot"))
-    pairs = labelled.join(pivots, "token").where("component <> pivot.component")
-    if labels is not None:
-        many = pairs.groupBy("token").count().where(F.col("count") > signature_tree.FEW)
-        pairs = pairs.join(many.select("token"), "token", "left_semi")
-    pairs = pairs.select(F.col("key").alias("a"), "n", F.col("pivot.key").alias("b"), F.col("pivot.n").alias("m"))
-    pairs = pairs.where(_size_fits(percent)).groupBy("a", "b").agg(F.first("n").alias("n"), F.first("m").alias("m"))
+def _pivot_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Each member of a root next to the root's pivots, if their bitmaps allow a link.
+
+    Pivots are the first members in several hashed orders, so roots with the same members
+    have the same ones; a root with few members has a single pivot.
+    """
+    first = [F.min(F.struct(F.xxhash64(F.lit(i), "key"), "key", "n")) for i in range(PIVOTS)]
+    pivots = members.groupBy("token").agg(F.count("*").alias("count"), F.array(*first).alias("pivots"))
+    pivots = pivots.select("token", F.explode(F.when(F.col("count") > signature_tree.FEW, F.col("pivots")).otherwise(F.slice("pivots", 1, 1))).alias("pivot"))
+    pairs = members.join(pivots, "token").select(F.col("key").alias("a"), "n", F.col("pivot.key").alias("b"), F.col("pivot.n").alias("m"))
+    pairs = pairs.where("a <> b").where(_size_fits(percent)).groupBy("a", "b").agg(F.first("n").alias("n"), F.first("m").alias("m"))
     both = pairs.join(sets.select(F.col("key").alias("a"), F.col("bits").alias("x")), "a").join(sets.select(F.col("key").alias("b"), F.col("bits").alias("y")), "b")
 
     def run(batches):
@@ -205,7 +196,7 @@ def _pivot_links(members: DataFrame, sets: DataFrame, labels: DataFrame | None,
 
 def _tree_links(members: DataFrame, sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """Candidates between the components that still meet under a root."""
-    labelled = _labelled(members, labels)
+    labelled = members.join(labels.toDF("key", "component"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     # Roots with equal members: equal in count, extremes and sum of their keys' halves.
     alike = F.struct(F.count("*").alias("count"), F.min("key"), F.max("key"), F.sum(F.col("key").bitwiseAND(0xFFFFFFFF)))
     roots = labelled.groupBy("token").agg(alike.alias("alike"), F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
@@ -235,14 +226,7 @@ def _class_components(docs: DataFrame, sets: DataFrame, text: str, percent: int)
     marks = written(sets.where("n > 0").groupBy("key").agg(F.min("mark").alias("mark")), "marks")
     members = _root_members(docs, text, percent, ranks)
     sets = _signatures(docs, text, ranks, marks, members.select("key").distinct())
-    labels = None
-    for turn in range(TURNS):
-        links = written(_verified(_pivot_links(members, sets, labels, turn, percent), docs, text, ranks, marks, percent), "links")
-        if links.isEmpty():
-            break
-        labels = components(links if labels is None else labels.toDF("a", "b").unionByName(links))
-    if labels is None:
-        labels = links.toDF("node", "component")
+    labels = components(_verified(_pivot_links(members, sets, percent), docs, text, ranks, marks, percent))
     more = _verified(_tree_links(members, sets, labels, percent), docs, text, ranks, marks, percent)
     return components(written(labels.toDF("a", "b").unionByName(more), "links"))
 
