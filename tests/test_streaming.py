@@ -102,3 +102,26 @@ def test_landed_csv_stream_over_many_splits(spark, small_dir, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert rows == multiset(csv_landing_load(spark, small_dir))
+
+
+def test_records_may_hold_several_fields_with_line_breaks(spark):
+    from furrow.streaming.jobs import number_lines
+
+    # made-up records of four fields; those marked as bad are one broken line each
+    records = [
+        "a,b,c,d",
+        '1,"x\ny",2,"z\n\nw"',
+        '2,"one\ntwo","three\nfour","five\nsix, ""seven""\neight"',
+        "# a remark",
+        '3,"never closed',  # bad
+        "4,5,6,7",
+        '8,"p\nq","r\ns",9',
+        '10,"open, but too short',  # bad
+        '11,"t\nu",12,13',
+        '14,15,"v\nw,","\n"',
+        '16,"x","y\nz",17',
+    ]
+    texts = "\n".join(records).split("\n")
+    for split in (1, 3, 100):
+        lines = spark.createDataFrame([("f", i // split, i, t) for i, t in enumerate(texts)], "file_name string, block long, mono long, text string")
+        assert [r.line for r in number_lines(lines).orderBy("line_no").collect()] == records
