@@ -16,7 +16,10 @@ Documents link when their sets of distinct five-word shingles overlap by at leas
    tree (:mod:`furrow.llm.signature_tree`).  Roots with the same members are searched
    once, and a root with very many members is cut into blocks, each pair of which is
    a task of its own.
-5. Verify candidates on the whole sets; contract links to components.
+   A pair that meets under several roots is returned by the first of them that both
+   members list, so candidates don't multiply with the shingles that a pair shares.
+5. Verify candidates, first on bitmaps as long as the sets need, then on the whole sets;
+   contract links to components.
 
 Defined results for odd rows: a text without words (or null) has size 0 and links with
 nothing; fewer than five words are one shingle; repeated rows link with each other.
@@ -40,6 +43,8 @@ LOAD_BITS = 18
 BLOCK = 4096
 #: Members of a large root that all its members are compared with before trees search the rest.
 PIVOTS = 6
+#: Roots that each member lists, the first ones in a hashed order, to tell where a pair met before.
+LISTED = 16
 
 
 def set_key(members: np.ndarray) -> int:
@@ -147,6 +152,27 @@ def _signatures(docs: DataFrame, text: str, ranks, marks: DataFrame, keys: DataF
     return written(texts.mapInArrow(run, "key long, n long, bits binary").dropDuplicates(["key"]), "signatures")
 
 
+def _outlined(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose outlines allow a link; long sets needn't travel for the others."""
+
+    def outline(batches):
+        for batch in batches:
+            members = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("bits")]
+            columns = pa.array([len(m) for m in members], pa.int64()), pa.array([signature_tree.outline(m) for m in members], pa.binary())
+            yield pa.record_batch([batch.column("key"), *columns], ["key", "n", "bits"])
+
+    def run(batches):
+        for batch in batches:
+            x, y = ([np.frombuffer(b.as_buffer(), np.uint64) for b in batch.column(c)] for c in "xy")
+            sizes = batch.column("n").to_pylist(), batch.column("m").to_pylist()
+            keep = [signature_tree.outlines_may_link(*pair, percent) for pair in zip(x, sizes[0], y, sizes[1])]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    outlines = sets.mapInArrow(outline, "key long, n long, bits binary")
+    both = pairs.join(outlines.toDF("a", "n", "x"), "a").join(outlines.toDF("b", "m", "y"), "b")
+    return both.select("a", "b", "n", "m", "x", "y").mapInArrow(run, "a long, b long")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, text: str, ranks, marks: DataFrame, percent: int) -> DataFrame:
     """The pairs of classes whose whole sets are similar enough."""
 
@@ -158,6 +184,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, text: str, ranks, marks: DataFr
     pairs = written(pairs, "candidates")
     keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     sets = _signatures(docs, text, ranks, marks, keys, whole=True).select("key", "bits")
+    pairs = _outlined(pairs, sets, percent)
     both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
 
     def run(batches):
@@ -201,24 +228,49 @@ def _tree_links(members: DataFrame, sets: DataFrame, labels: DataFrame, percent:
     alike = F.struct(F.count("*").alias("count"), F.min("key"), F.max("key"), F.sum(F.col("key").bitwiseAND(0xFFFFFFFF)))
     roots = labelled.groupBy("token").agg(alike.alias("alike"), F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     roots = roots.groupBy("alike").agg(F.min("token").alias("token")).select("token", F.ceil(F.col("alike.count") / BLOCK).alias("blocks"))
+    met = labelled.join(roots, "token").withColumn("root", F.xxhash64("token"))
+    listed = met.groupBy("key").agg(F.slice(F.array_sort(F.collect_set("root")), 1, LISTED).alias("listed"))
     own = F.pmod(F.xxhash64("key"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    placed = labelled.join(roots, "token").withColumn("own", own).withColumn("other", other)
-    placed = placed.select("token", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "key", "component")
-    rows = placed.join(sets.select("key", "n", "bits"), "key").select("token", "i", "j", "key", "component", "n", "bits")
+    placed = met.withColumn("own", own).withColumn("other", other)
+    placed = placed.select("token", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "key", "component", "own", "root")
+    rows = placed.join(sets.select("key", "n", "bits").join(listed, "key"), "key")
+    rows = rows.select("token", "i", "j", "key", "component", "own", "root", "n", "bits", "listed")
     rows = rows.repartition("token", "i", "j").sortWithinPartitions("token", "i", "j", "n", "component")
 
     def run(batches):
         for batch in flat.whole_groups(batches, 3):
-            key, component, n = (batch.column(c).to_numpy() for c in ("key", "component", "n"))
+            key, component, n, own, root = (batch.column(c).to_numpy() for c in ("key", "component", "n", "own", "root"))
+            one_block = batch.column("i").to_numpy() == batch.column("j").to_numpy()
             bits = np.frombuffer(b"".join(batch.column("bits").to_pylist()), np.uint64).reshape(len(key), -1)
             i, j = signature_tree.similar_pairs_in_groups(bits, n, np.append(flat.group_starts(batch, 3), len(key)), percent)
-            apart = component[i] != component[j]
-            yield pa.record_batch([pa.array(key[i[apart]]), pa.array(key[j[apart]])], ["a", "b"])
+            new = (component[i] != component[j]) & (one_block[i] | (own[i] != own[j]))
+            i, j = i[new], j[new]
+            new = ~_met_before(_listed_roots(batch.column("listed")), root, i, j)
+            yield pa.record_batch([pa.array(key[i[new]]), pa.array(key[j[new]])], ["a", "b"])
 
     return rows.mapInArrow(run, "a long, b long").distinct()
 
 
+def _listed_roots(column: pa.Array) -> np.ndarray:
+    """The lists as rows of a matrix, filled up with a value that precedes no root."""
+    out = np.full((len(column), LISTED), np.iinfo(np.int64).max)
+    lengths = column.value_lengths().to_numpy()
+    out[np.arange(LISTED) < lengths[:, None]] = column.flatten().to_numpy()
+    return out
+
+
+def _met_before(listed: np.ndarray, root: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Whether rows i and j both list a root that precedes the one they meet under."""
+    before = np.zeros(len(i), bool)
+    for a in range(0, len(i), signature_tree.STEP):
+        x, y = listed[i[a : a + signature_tree.STEP]], listed[j[a : a + signature_tree.STEP]]
+        earlier = x < root[i[a : a + signature_tree.STEP], None]
+        for k in range(LISTED):
+            before[a : a + len(x)] |= ((x == y[:, k, None]) & earlier).any(1)
+    return before
+
+
 def _class_components(docs: DataFrame, sets: DataFrame, text: str, percent: int) -> DataFrame:
     """Rows (node, component) of set keys, for classes linked with another class."""
     context = docs.sparkSession.sparkContext

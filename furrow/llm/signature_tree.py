@@ -23,9 +23,9 @@ STEP = 1 << 15
 FEW = 32
 
 
-def bitmap(members: np.ndarray) -> bytes:
+def bitmap(members: np.ndarray, words: int = WORDS) -> bytes:
     """The bitmap of a set of 64-bit hashes."""
-    bits = np.zeros(WORDS * 64, np.uint8)
+    bits = np.zeros(words * 64, np.uint8)
     bits[(members >> np.uint64(17)).astype(np.int64) % len(bits)] = 1
     return np.packbits(bits).tobytes()
 
@@ -60,6 +60,18 @@ def may_link(x: np.ndarray, size_x: np.ndarray, y: np.ndarray, size_y: np.ndarra
     return _possible(_leaves(x, size_x), _leaves(y, size_y), percent)
 
 
+def outline(members: np.ndarray) -> bytes:
+    """A bitmap with 4 to 8 bits for each member, so that it stays sparse for long texts."""
+    return bitmap(members, max(WORDS, 1 << (len(members) // 16).bit_length()))
+
+
+def outlines_may_link(x: np.ndarray, size_x: int, y: np.ndarray, size_y: int, percent: int) -> bool:
+    """The test of two outlines; the longer one is folded to the length of the shorter."""
+    words = min(len(x), len(y))
+    x, y = (np.bitwise_or.reduce(bits.reshape(-1, words), keepdims=True) for bits in (x, y))
+    return bool(may_link(x, np.array([size_x]), y, np.array([size_y]), percent)[0])
+
+
 def similar_pairs(bits: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions (i, j) of all pairs whose bitmaps allow a Jaccard similarity of ``percent``.
 

@@ -296,3 +296,25 @@ def test_empty_tables(docs):
         chat.conversation_digests(chat.format_conversations(none, "doc_id", "set_key", "lang", "text")),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_outlines_keep_similar_sets_apart_from_others():
+    rng = np.random.default_rng(4)
+    for n in (3, 500, 5000, 70_000):
+        a, b = (np.unique(rng.integers(0, 1 << 62, n, dtype=np.uint64)) for _ in range(2))
+        near = np.unique(np.concatenate((a[: int(n * 0.93)], b[: n // 20])))
+        x, y, z = (np.frombuffer(signature_tree.outline(s), np.uint64) for s in (a, near, b))
+        common = len(np.intersect1d(a, near))
+        assert signature_tree.outlines_may_link(x, n, y, len(near), 80) or 100 * common < 80 * (n + len(near) - common)
+        assert not signature_tree.outlines_may_link(x, n, z, len(b), 80)
+
+
+def test_pairs_that_meet_under_many_roots_are_all_returned(spark):
+    # 40 made-up sets, in one component each, that all meet under the same 200 roots but one
+    sets = [np.arange(1000 + 2 * k, 1400 + 2 * k, dtype=np.uint64) << np.uint64(17) for k in range(40)]
+    bits = spark.createDataFrame([(k, len(s), signature_tree.bitmap(s)) for k, s in enumerate(sets)], "key long, n long, bits binary")
+    members = spark.createDataFrame([(t, k, 400) for t in range(200) for k in range(40) if k != t % 40], "token long, key long, n long")
+    labels = spark.createDataFrame([], "node long, component long")
+    found = near_copies._tree_links(members, bits, labels, 80)
+    pairs = {tuple(sorted(r)) for r in found.collect()}
+    assert pairs == {(i, j) for i in range(40) for j in range(i + 1, 40) if 100 * (400 - 2 * (j - i)) >= 80 * (400 + 2 * (j - i))}
