@@ -9,9 +9,10 @@ training didn't have.
   head of that table is broadcast; the long tail is joined.
 * The unit model is log-bilinear: embeddings of the two context units add up to a
   prediction that is multiplied with the embedding of every unit.  Every position of every
-  training text trains it, with noise-contrastive estimation in numpy: each task trains a
-  copy on its own texts, and the copies are averaged after each round.  It is normalised
-  over all units when it scores.
+  training text trains it, with noise-contrastive estimation in numpy.  Texts are dealt to
+  copies of the model by a hash of their rows, and the copies are averaged after each round,
+  so scores don't depend on how the table is partitioned.  The model is normalised over all
+  units when it scores.
 
 Tokens are words with ``A-Z`` lower-cased, and one end for each text.  Defined results for
 odd rows: a null or empty text is its end alone; repeated rows are each scored; without
@@ -38,7 +39,9 @@ UNITS = FREQUENT + ENDINGS
 HEAD = 500_000
 #: Numbers in the embedding of a unit.
 SIZE = 24
-#: Tasks that add up the trained copies; as many sums are collected.
+#: Training tokens for each copy of the unit model, and tokens that it shuffles at a time.
+COPY, CHUNK = 1_000_000, 150_000
+#: Copies that are added up at a time; at most as many sums are collected.
 SUMS = 16
 #: The key of the end of a text.
 END = 0
@@ -185,41 +188,103 @@ def learn(state: np.ndarray, windows: np.ndarray, share: np.ndarray, rng: np.ran
         values += rate * step / np.sqrt(squares)
 
 
+def dealt_units(docs: DataFrame, text: str, words, copies: int) -> DataFrame:
+    """Rows (part, place, units): the 16-bit units of each text, and the copy they train.
+
+    Rows that are equal in all columns go to the same copy, others are spread evenly.
+    """
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = flat.words(batch.column("text"))
+        tokens = _tokens(found, words.value)[0].astype(np.uint16)
+        bounds = 2 * (found.first + np.arange(len(found.first)))
+        units = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(tokens)])
+        return pa.record_batch([batch.column("part"), batch.column("place"), units], ["part", "place", "units"])
+
+    hashed = [f"`{f.name}`" for f in docs.schema if "map<" not in f.dataType.simpleString()]
+    rows = docs.select(F.xxhash64(*hashed).alias("place"), F.col(text).alias("text"))
+    rows = rows.withColumn("part", F.pmod("place", F.lit(copies)))
+    return written(flat.map_slices(rows, "text", run, "part long, place long, units binary"), "training-units")
+
+
+def _chunks(batches):
+    """The units of each part, in pieces that don't depend on the batches they came in."""
+    part, waiting = None, np.zeros(0, np.uint16)
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        starts = np.append(flat.group_starts(batch, 1), batch.num_rows).tolist()
+        for a, b in zip(starts, starts[1:]):
+            if (own := batch.column("part")[a].as_py()) != part:
+                if len(waiting):
+                    yield part, waiting
+                part, waiting = own, waiting[:0]
+            waiting = np.append(waiting, flat.text_buffer(batch.column("units").slice(a, b - a))[0].view(np.uint16))
+            while len(waiting) >= CHUNK:
+                yield part, waiting[:CHUNK]
+                waiting = waiting[CHUNK:]
+    if len(waiting):
+        yield part, waiting
+
+
+def _windows(tokens: np.ndarray) -> np.ndarray:
+    """Rows (second last, last, next) of units; a text starts after the end of the one before."""
+    out = np.zeros((len(tokens), 3), np.int64)
+    out[:, 2], out[1:, 1], out[2:, 0] = tokens, tokens[:-1], tokens[:-2]
+    out[out[:, 1] == 0, 0] = 0
+    return out
+
+
+def _state_row(part: int, n: int, total: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([pa.array([part]), pa.array([n]), pa.array([total.tobytes()])], ["part", "n", "state"])
+
+
+def _add_up(batches):
+    """The sums of every ``SUMS`` parts in a row; rows come in the order of their parts."""
+    group, n, total = None, 0, 0
+    for batch in batches:
+        for part, k, own in zip(batch.column("part").to_pylist(), batch.column("n").to_pylist(), batch.column("state")):
+            if part // SUMS != group:
+                if group is not None:
+                    yield _state_row(group, n, total)
+                group, n, total = part // SUMS, 0, 0
+            n, total = n + k, total + np.frombuffer(own.as_buffer(), np.float64)
+    if group is not None:
+        yield _state_row(group, n, total)
+
+
 def train_units(docs: DataFrame, text: str, words, rounds: int = 2) -> LogBilinear:
     """The unit model of all positions of ``docs``; ``words`` is their broadcast lexicon.
 
-    In each round every task trains a copy on its texts.  The next round starts from the
-    mean of the copies, weighted by their positions.
+    In each round every copy is trained on its texts in a fixed order.  The next round
+    starts from the mean of the copies, weighted by their positions.
     """
     start = np.random.default_rng(7).normal(0, 0.1, 3 * UNITS * SIZE)
     state = np.stack((np.append(start, np.log(words.value.share)), np.full(len(start) + UNITS, 1e-3))).astype(np.float32)
-    schema = "n long, state binary"
-
-    def add_up(batches):
-        n, total = 0, np.zeros(state.size)
-        for batch in batches:
-            for k, own in zip(batch.column("n").to_pylist(), batch.column("state")):
-                n, total = n + k, total + np.frombuffer(own.as_buffer(), np.float64)
-        if n:
-            yield pa.record_batch([pa.array([n]), pa.array([total.tobytes()])], ["n", "state"])
-
+    schema = "part long, n long, state binary"
+    copies = max(1, -(-words.value.total // COPY))
+    units = dealt_units(docs, text, words, copies)
     positions = 0
     for k in range(rounds):
         begin = docs.sparkSession.sparkContext.broadcast(state)
 
         def run(batches, begin=begin, k=k):
-            n, own = 0, begin.value.copy()
-            for batch in flat.slices(batches, text):
-                found = flat.words(batch.column(text))
-                tokens, before, second, *_ = _tokens(found, words.value)
-                seed = int(np.bitwise_xor.reduce(found.key)) if len(found.key) else 0
-                learn(own, np.stack((second, before, tokens), 1), words.value.share, np.random.default_rng([seed, k]))
+            part, n, own = None, 0, None
+            for at, tokens in _chunks(batches):
+                if at != part:
+                    if part is not None:
+                        yield _state_row(part, n, own.ravel() * np.float64(n))
+                    part, n, own, rng = at, 0, begin.value.copy(), np.random.default_rng([at, k])
+                learn(own, _windows(tokens), words.value.share, rng)
                 n += len(tokens)
-            if n:
-                yield pa.record_batch([pa.array([n]), pa.array([(own.ravel() * np.float64(n)).tobytes()])], ["n", "state"])
-
-        copies = docs.select(text).mapInArrow(run, schema).repartition(SUMS).mapInArrow(add_up, schema)
-        for total in add_up(copies.toArrow().to_batches()):
+            if part is not None:
+                yield _state_row(part, n, own.ravel() * np.float64(n))
+
+        sums, left = units.repartition("part").sortWithinPartitions("part", "place", "units").mapInArrow(run, schema), copies
+        while left > SUMS:
+            left = -(-left // SUMS)
+            sums = sums.repartition(left, F.expr(f"part div {SUMS}")).sortWithinPartitions("part").mapInArrow(_add_up, schema)
+        for total in _add_up(sums.toArrow().sort_by("part").to_batches()):
             positions = total.column("n")[0].as_py()
             state = (np.frombuffer(total.column("state")[0].as_buffer(), np.float64) / positions).reshape(state.shape).astype(np.float32)
     model = LogBilinear.of(state[0])

@@ -318,3 +318,14 @@ def test_pairs_that_meet_under_many_roots_are_all_returned(spark):
     found = near_copies._tree_links(members, bits, labels, 80)
     pairs = {tuple(sorted(r)) for r in found.collect()}
     assert pairs == {(i, j) for i in range(40) for j in range(i + 1, 40) if 100 * (400 - 2 * (j - i)) >= 80 * (400 + 2 * (j - i))}
+
+
+def test_scores_do_not_depend_on_partitions(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "COPY", 200)
+    monkeypatch.setattr(scoring, "CHUNK", 90)
+    rng = np.random.default_rng(6)
+    rows = [(i, " ".join(rng.choice(["the", "cat", "dog", "sat", "ran", "far", "Away"], rng.integers(0, 40)))) for i in range(300)] + [(300, None), (7, "the cat")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [{(r.doc_id, r.n_tokens): r.score for r in scoring.score_texts(d, d).collect()} for d in (docs.repartition(2), docs.orderBy("text").repartition(7))]
+    assert found[0].keys() == found[1].keys()
+    assert all(abs(found[0][k] - found[1][k]) < 1e-3 for k in found[0])
