@@ -1,35 +1,34 @@
 """Mean yields per season that stay right while reports stream in.
 
-A correction replaces an earlier report, even one that counted in another group, so the
-stream remembers what each observation last contributed.  Every change takes back the old
-contribution and adds the new one.  Sums are decimals, so what was added comes off exactly.
+A correction replaces an earlier report, even one that counted in another group, so every
+batch keeps the latest report of each observation that it names.  The next batches look up
+there what their observations last contributed, take it back and add the new contribution.
+Sums are decimals, so what was added comes off exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from furrow.session import latest_version
 from furrow.sources.tables import read_table, write_table
 
 GROUP = ["year", "Crop", "Region"]
-CHANGES = "year int, Crop string, Region string, n long, yield double"
-#: The latest report of an observation; ``clashes`` if different reports share its time.
-REPORT = "at long, fingerprint long, clashes boolean, year int, Crop string, Region string, yield double"
 
 
 def _reports(observations: DataFrame, key: str, target: str) -> DataFrame:
-    """What the running figures need of each report; a missing yield is null."""
+    """What the running figures need of each report; a missing yield is null.
+
+    ``clashes`` marks an observation with different reports of the same time.
+    """
     names = sorted(observations.columns)
     return observations.select(
         F.col(key).alias("key"),
         F.unix_micros("recorded_at").alias("at"),
+        F.lit(False).alias("clashes"),
         F.xxhash64(*names).alias("fingerprint"),
         F.year(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("harvested_at").cast("timestamp_ntz"))).alias("year"),
         "Crop",
@@ -38,28 +37,23 @@ def _reports(observations: DataFrame, key: str, target: str) -> DataFrame:
     )
 
 
-def _contribution(report: tuple | None) -> tuple | None:
-    if report is None or report[2] or report[6] is None:
-        return None
-    return report[3:]
+def latest_reports(reports: DataFrame) -> DataFrame:
+    """The latest report of each observation, marked if others of that time differ from it."""
+    fields = [c for c in reports.columns if c != "key"]
+    latest = reports.repartition("key").groupBy("key").agg(
+        F.max(F.struct(*fields)).alias("latest"),
+        # Among equal times, the complement is greatest for the least fingerprint.
+        F.max(F.struct("at", F.bitwise_not("fingerprint").alias("least"))).alias("other"),
+    )
+    clashes = F.col("latest.clashes") | (F.col("latest.fingerprint") != F.bitwise_not("other.least"))
+    return latest.select("key", *(clashes.alias(c) if c == "clashes" else f"latest.{c}" for c in fields))
 
 
-def changes_of_report(_, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Takes in the new rows of one observation and yields what they change."""
-    latest = tuple(state.get) if state.exists else None
-    before = _contribution(latest)
-    for batch in batches:
-        for row in batch.astype(object).where(batch.notna(), None).itertuples(index=False):
-            at, fingerprint = int(row.at), int(row.fingerprint)
-            if latest is None or at > latest[0]:
-                latest = (at, fingerprint, False, None if row.year is None else int(row.year), row.Crop, row.Region, row[-1])
-            elif at == latest[0] and fingerprint != latest[1]:
-                latest = (*latest[:2], True, *latest[3:])
-    state.update(latest)
-    after = _contribution(latest)
-    if after != before:
-        changed = [(*c[:3], sign, c[3]) for c, sign in ((before, -1), (after, 1)) if c]
-        yield pd.DataFrame(changed, columns=[*GROUP, "n", "yield"])
+def _contributions(reports: DataFrame, sign: int) -> DataFrame:
+    """What latest reports add to the figures of their groups, or take from them."""
+    counting = reports.where(~F.col("clashes") & F.col("yield").isNotNull())
+    total = F.col("yield").cast("decimal(38,12)") * F.lit(sign).cast("decimal(1,0)")
+    return counting.select(*GROUP, F.lit(sign).cast("long").alias("n"), total.cast("decimal(38,12)").alias("total"))
 
 
 def stream_season_yields(
@@ -69,21 +63,30 @@ def stream_season_yields(
 
     ``observations`` is a streaming frame.  Every batch writes a new version of the table,
     numbered like the batch, from the version before it: a batch that is repeated after a
-    stop writes the same version again.  :func:`season_yields` reads the latest one.
+    stop writes the same version again.  :func:`season_yields` reads the latest one.  The
+    reports that later batches may take back are kept below ``checkpoint``.
     """
-    changes = _reports(observations, key, target).groupBy("key").applyInPandasWithState(changes_of_report, CHANGES, REPORT, "update", GroupStateTimeout.NoTimeout)
+    arriving, kept = _reports(observations, key, target), f"{checkpoint.rstrip('/')}/reports"
+    schema = StructType([*arriving.schema, StructField("version", IntegerType())])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark, version = batch.sparkSession, batch_id + 1
-        amount = F.col("yield").cast("decimal(38,12)") * F.col("n").cast("decimal(1,0)")
-        parts = batch.select(*GROUP, "n", amount.cast("decimal(38,12)").alias("total"))
+        write_table(latest_reports(batch), f"{kept}/version={version}")
+        reports = read_table(spark, kept, schema)
+        new = reports.where(F.col("version") == version).drop("version")
+        parts = _contributions(new, 1)
+        if batch_id:
+            named = new.select(F.col("key").alias("named"))
+            before = reports.where(F.col("version") < version).drop("version")
+            before = latest_reports(before.join(named, F.col("key").eqNullSafe(F.col("named")), "left_semi"))
+            parts = _contributions(before, -1).unionByName(_contributions(latest_reports(before.unionByName(new)), 1))
         earlier = latest_version(spark, seasons_path, before=version)
         if earlier:
             parts = parts.unionByName(read_table(spark, f"{seasons_path}/{earlier}"))
         seasons = parts.groupBy(*GROUP).agg(F.sum("n").alias("n"), F.sum("total").cast("decimal(38,12)").alias("total"))
         write_table(seasons.where("n > 0"), f"{seasons_path}/{version}")
 
-    writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
+    writer = arriving.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from furrow.plans import modelling
-from furrow.streaming.seasons import season_yields, stream_season_yields
+from furrow.streaming.seasons import latest_reports, season_yields, stream_season_yields
 
 
 def expected(rows):
@@ -55,3 +55,16 @@ def test_any_order_and_a_restart_give_the_batch_result(spark, small_dir, scratch
 def test_job_over_the_observations(spark, small_dir):
     raw = spark.read.parquet(f"{small_dir}/crop_observations.parquet")
     assert figures(modelling.stream_yield_by_season(spark, small_dir)) == expected(raw.collect())
+
+
+def test_latest_reports_can_be_taken_in_parts(spark):
+    # Made-up reports: 1 is corrected, 2 contradicts itself, 3 did so before its correction, 4 is copied.
+    rows = [(1, 10, 5, 1.0), (1, 20, 6, 2.0), (2, 10, -7, 1.0), (2, 10, 8, 2.0), (2, 10, -7, 1.0), (3, 10, 1, 1.0), (3, 10, 2, 3.0), (3, 30, 3, None), (4, 10, 9, 4.0), (4, 10, 9, 4.0)]
+    reports = spark.createDataFrame([(k, at, False, f, y) for k, at, f, y in rows], "key long, at long, clashes boolean, fingerprint long, yield double")
+    want = {1: (20, False, 2.0), 3: (30, False, None), 4: (10, False, 4.0)}
+    parts = [latest_reports(reports.where(F.col("fingerprint") % 2 == odd)) for odd in (0, 1)]
+    parts.append(latest_reports(reports.where("fingerprint = -7")))
+    for found in (latest_reports(reports), latest_reports(parts[0].unionByName(parts[1]).unionByName(parts[2])), latest_reports(latest_reports(reports).unionByName(parts[2]))):
+        found = {r.key: (r.at, r.clashes, r["yield"]) for r in found.collect()}
+        assert found.pop(2)[:2] == (10, True)
+        assert found == want
