@@ -125,3 +125,10 @@ def test_records_may_hold_several_fields_with_line_breaks(spark):
     for split in (1, 3, 100):
         lines = spark.createDataFrame([("f", i // split, i, t) for i, t in enumerate(texts)], "file_name string, block long, mono long, text string")
         assert [r.line for r in number_lines(lines).orderBy("line_no").collect()] == records
+
+
+def test_numbering_lines_reads_its_input_a_few_times(spark):
+    from furrow.streaming.jobs import number_lines
+
+    lines = spark.createDataFrame([("f", 0, 0, "a,b")], "file_name string, block long, mono long, text string")
+    assert number_lines(lines)._jdf.queryExecution().optimizedPlan().collectLeaves().size() <= 24
