@@ -269,6 +269,18 @@ def test_range_coder_round_trip_and_damage():
         range_coder.decode([blocks[0][:40] + b"\x01\x02" + blocks[0][42:]])
 
 
+def test_coded_ids_are_smaller_than_compressed_ones_and_blocks_stand_alone():
+    # made-up ids, some far more frequent than others
+    ids = np.minimum(np.random.default_rng(8).zipf(1.2, 50_000), 60_000).astype(np.int64)
+    table, *blocks = range_coder.encode(ids)
+    parts = [ids[i : i + range_coder.BLOCK] for i in range(0, len(ids), range_coder.BLOCK)]
+    assert len(table) + sum(map(len, blocks)) < 0.9 * sum(len(zlib.compress(p.astype("<u2").tobytes())) for p in parts)
+    for k in (0, 7, len(parts) - 1):
+        assert range_coder.decode([table, blocks[k]]).tolist() == parts[k].tolist()
+        with pytest.raises(ValueError):
+            range_coder.decode([table, blocks[k][:40] + bytes([blocks[k][40] ^ 1]) + blocks[k][41:]])
+
+
 def test_token_files_follow_document_ids(docs):
     reference = Tokenizer.from_file(bpe.vocabulary_file(None, "byte_bpe_50k.json"))
     rows = sorted(docs.select("doc_id", "text").collect(), key=lambda r: (r.doc_id is not None, r.doc_id))
