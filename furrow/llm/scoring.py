@@ -61,7 +61,7 @@ def word_counts(docs: DataFrame, text: str) -> DataFrame:
     """Rows (key, unit, n) of every distinct token of ``docs``."""
 
     def run(batches):
-        for batch in flat.slices(batches, text, 4 * flat.PIECE):
+        for batch in flat.slices(batches, text, 16 * flat.PIECE):
             found = flat.words(batch.column(text))
             keys, at, n = np.unique(found.key, return_index=True, return_counts=True)
             keys, unit, n = np.append(keys, np.uint64(END)).view(np.int64), np.append(endings(found)[at], 0), np.append(n, batch.num_rows)

@@ -3,6 +3,7 @@
 import collections
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -293,6 +294,19 @@ def test_token_files_follow_document_ids(docs):
     assert sorted(map(tuple, found.collect()), key=lambda r: r[1]) == expected
 
 
+def test_sets_of_many_texts_take_little_memory():
+    rng = random.Random(6)
+    batch = pa.record_batch([pa.array([made_up_text(rng, 400) for _ in range(1500)])], ["text"])
+    assert batch.nbytes > 3_000_000
+    tracemalloc.start()
+    for part in flat.slices([batch], "text"):
+        for _ in flat.shingle_sets(flat.words(part.column("text"))):
+            pass
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 16_000_000
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     results = [
