@@ -27,6 +27,8 @@ nothing; fewer than five words are one shingle; repeated rows link with each oth
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -136,31 +138,26 @@ def _root_members(docs: DataFrame, text: str, percent: int, ranks) -> DataFrame:
     return written(_prefixes(docs, text, percent, ranks, only).join(roots, "token").distinct(), "root-members")
 
 
-def _signatures(docs: DataFrame, text: str, ranks, marks: DataFrame, keys: DataFrame, whole: bool = False) -> DataFrame:
-    """Rows (key, n, bits) of the named classes and few others; ``bits`` is the bitmap of
-    the set or, if ``whole``, its sorted members.  Of each class, one text is read."""
+def _signatures(docs: DataFrame, text: str, ranks, marks: DataFrame, keys: DataFrame, **forms: Callable[[np.ndarray], bytes]) -> DataFrame:
+    """Rows (key, n) of the named classes and few others, with the set in each of the
+    ``forms``, which are functions of its sorted members.  Of each class, one text is read."""
     only = docs.sparkSession.sparkContext.broadcast(key_filter(marks.join(keys, "key"), F.col("mark")))
-    pack = np.ndarray.tobytes if whole else signature_tree.bitmap
 
     def run(batches):
         named = (batch.filter(pa.array(may_hold(only.value, batch.column("mark").to_numpy().view(np.uint64)))) for batch in batches)
         for classes in _classes(named, "text", ranks.value):
-            columns = zip(zip(*((key, len(members), pack(members)) for key, members in classes)), (pa.int64(), pa.int64(), pa.binary()))
-            yield pa.record_batch([pa.array(c, t) for c, t in columns], ["key", "n", "bits"])
+            numbers = [pa.array(c, pa.int64()) for c in zip(*((key, len(members)) for key, members in classes))]
+            packed = [pa.array([pack(members) for _, members in classes], pa.binary()) for pack in forms.values()]
+            yield pa.record_batch([*numbers, *packed], ["key", "n", *forms])
 
     texts = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("mark"))
-    return written(texts.mapInArrow(run, "key long, n long, bits binary").dropDuplicates(["key"]), "signatures")
+    schema = ", ".join(["key long", "n long", *(f"{name} binary" for name in forms)])
+    return written(texts.mapInArrow(run, schema).dropDuplicates(["key"]), "signatures")
 
 
 def _outlined(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose outlines allow a link; long sets needn't travel for the others."""
 
-    def outline(batches):
-        for batch in batches:
-            members = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("bits")]
-            columns = pa.array([len(m) for m in members], pa.int64()), pa.array([signature_tree.outline(m) for m in members], pa.binary())
-            yield pa.record_batch([batch.column("key"), *columns], ["key", "n", "bits"])
-
     def run(batches):
         for batch in batches:
             x, y = ([np.frombuffer(b.as_buffer(), np.uint64) for b in batch.column(c)] for c in "xy")
@@ -168,13 +165,17 @@ def _outlined(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             keep = [signature_tree.outlines_may_link(*pair, percent) for pair in zip(x, sizes[0], y, sizes[1])]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    outlines = sets.mapInArrow(outline, "key long, n long, bits binary")
+    outlines = sets.select("key", "n", "outline")
     both = pairs.join(outlines.toDF("a", "n", "x"), "a").join(outlines.toDF("b", "m", "y"), "b")
     return both.select("a", "b", "n", "m", "x", "y").mapInArrow(run, "a long, b long")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, text: str, ranks, marks: DataFrame, percent: int) -> DataFrame:
-    """The pairs of classes whose whole sets are similar enough."""
+    """The pairs of classes whose whole sets are similar enough.
+
+    Both tests write their result: were they one stage with the steps that follow, each
+    core would hold a Python worker for each test, and each reader would repeat them.
+    """
 
     def similar(x: np.ndarray, y: np.ndarray) -> bool:
         merged = np.sort(np.concatenate((x, y)))
@@ -183,8 +184,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, text: str, ranks, marks: DataFr
 
     pairs = written(pairs, "candidates")
     keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    sets = _signatures(docs, text, ranks, marks, keys, whole=True).select("key", "bits")
-    pairs = _outlined(pairs, sets, percent)
+    sets = _signatures(docs, text, ranks, marks, keys, members=np.ndarray.tobytes, outline=signature_tree.outline)
+    pairs, sets = written(_outlined(pairs, sets, percent), "outlined"), sets.select("key", "members")
     both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y")
 
     def run(batches):
@@ -192,7 +193,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, text: str, ranks, marks: DataFr
             keep = [similar(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)) for x, y in zip(batch.column("x"), batch.column("y"))]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return both.mapInArrow(run, "a long, b long")
+    return written(both.mapInArrow(run, "a long, b long"), "similar")
 
 
 def _size_fits(percent: int):
@@ -277,10 +278,10 @@ def _class_components(docs: DataFrame, sets: DataFrame, text: str, percent: int)
     ranks = context.broadcast(bucket_ranks(sets))
     marks = written(sets.where("n > 0").groupBy("key").agg(F.min("mark").alias("mark")), "marks")
     members = _root_members(docs, text, percent, ranks)
-    sets = _signatures(docs, text, ranks, marks, members.select("key").distinct())
+    sets = _signatures(docs, text, ranks, marks, members.select("key").distinct(), bits=signature_tree.bitmap)
     labels = components(_verified(_pivot_links(members, sets, percent), docs, text, ranks, marks, percent))
     more = _verified(_tree_links(members, sets, labels, percent), docs, text, ranks, marks, percent)
-    return components(written(labels.toDF("a", "b").unionByName(more), "links"))
+    return components(labels.toDF("a", "b").unionByName(more))
 
 
 def similarity_components(docs: DataFrame, id_column: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:

@@ -91,6 +91,22 @@ def test_similar_documents_equal_all_pairs(docs):
     assert kept.count() == sum(not s for s in sets) + len({g for g, s in zip(group, sets) if s})
 
 
+def test_similar_documents_have_one_python_step_a_stage(docs, monkeypatch):
+    steps = []
+
+    def counted(function):
+        def run(df, *args):
+            steps.append(df._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow"))
+            return function(df, *args)
+
+        return run
+
+    for name in ("written", "components"):
+        monkeypatch.setattr(near_copies, name, counted(getattr(near_copies, name)))
+    near_copies.similarity_components(docs)
+    assert len(steps) > 5 and max(steps) == 1
+
+
 def test_signature_tree_finds_every_similar_pair():
     rng = np.random.default_rng(2)
     sets = [np.unique(rng.integers(0, 1 << 62, n, dtype=np.uint64)) for n in rng.integers(1, 300, 150)]
