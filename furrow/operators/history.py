@@ -18,11 +18,13 @@ def values_known_before(moments: DataFrame, values: DataFrame) -> DataFrame:
     Values are first summed up for each member and time.  The sums then run within a day,
     and the days' totals after them, so a member with very many rows is split by days.
     """
-    values = values.where(F.col("member").isNotNull() & F.col("value").isNotNull() & ~F.isnan("value"))
-    facts = values.groupBy("member", F.col("known_at").alias("at")).agg(F.count("*").alias("n_known"), F.sum("value").alias("sum_known"))
-    asked = moments.where("member is not null and at is not null").select("member", "at").distinct()
-    none = asked.select("member", "at", F.lit(0).cast("long").alias("n_known"), F.lit(0.0).alias("sum_known"))
-    rows = none.withColumn("is_fact", F.lit(False)).unionByName(facts.withColumn("is_fact", F.lit(True)).where("at is not null"))
-    known = running_sum(rows, ["member"], F.unix_date(F.to_date("at")), [F.col("at"), F.col("is_fact")], ["n_known", "sum_known"])
+    day = F.unix_date(F.to_date("at"))
+    values = values.where(F.col("value").isNotNull() & ~F.isnan("value")).select("member", F.col("known_at").alias("at"), F.lit(True).alias("is_fact"), F.lit(1).cast("long").alias("n_known"), F.col("value").cast("double").alias("sum_known"))
+    asked = moments.select("member", "at", F.lit(False).alias("is_fact"), F.lit(0).cast("long").alias("n_known"), F.lit(0.0).alias("sum_known"))
+    # One aggregate for both, with the filters that the running sums would add to one of their
+    # two passes, so that its result is shuffled once for both.
+    rows = asked.unionByName(values).where(F.col("member").isNotNull() & F.col("at").isNotNull() & day.isNotNull())
+    rows = rows.groupBy("member", "at", "is_fact").agg(F.sum("n_known").alias("n_known"), F.sum("sum_known").alias("sum_known"))
+    known = running_sum(rows, ["member"], day, [F.col("at"), F.col("is_fact")], ["n_known", "sum_known"])
     mean = F.when(F.col("n_known") > 0, F.col("sum_known") / F.col("n_known"))
     return known.where(~F.col("is_fact")).select("member", "at", "n_known", mean.alias("mean_known"))

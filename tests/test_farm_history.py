@@ -47,3 +47,14 @@ def test_requests_see_only_earlier_yields(spark, small_dir):
         return sorted((r.request_id, r.n_history, round(r.farm_mean or 0, 9)) for r in df.select(columns).collect())
 
     assert rows(again) == rows(found)
+
+
+def test_history_is_worked_out_once_and_notes_stay_out_of_the_layers(spark, small_dir, monkeypatch):
+    calls, runs = [], []
+    plain, train = farm_history.values_known_before, farm_history.train_with_farm_history
+    monkeypatch.setattr(farm_history, "values_known_before", lambda *a: calls.append(a) or plain(*a))
+    monkeypatch.setattr(farm_history, "train_with_farm_history", lambda *a: runs.append(train(*a)) or runs[-1])
+    farm_history.score_with_farm_history(spark, small_dir)
+    bronze = runs[0].bronze_table()
+    assert len(calls) == 1 and "farm_mean" in bronze.columns and "notes" not in bronze.columns
+    assert bronze.count() == spark.read.parquet(f"{small_dir}/crop_observations.parquet").count()
